@@ -20,16 +20,20 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_feed")
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with each delivered line once."""
+    return bar_feed.unique_lines(feed(spark, data_dir))
+
+
 def parsed_bar_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed line once with its bar time as a zone-less wall-clock timestamp."""
-    lines = bar_feed.with_bar_time(bar_feed.unique_lines(feed(spark, data_dir)))
-    return lines.select("fetch_id", "line_no", "bar_ts")
+    return bar_feed.with_bar_time(lines(spark, data_dir)).select("fetch_id", "line_no", "bar_ts")
 
 
 def quarantined_bar_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines whose bar time is missing or not a real date-time."""
-    lines = bar_feed.with_bar_time(bar_feed.unique_lines(feed(spark, data_dir)))
-    return lines.where(F.col("bar_ts").isNull()).select("fetch_id", "line_no", "bar_time")
+    parsed = bar_feed.with_bar_time(lines(spark, data_dir))
+    return parsed.where(F.col("bar_ts").isNull()).select("fetch_id", "line_no", "bar_time")
 
 
 def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_bar_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed as one batch: the first valid bar per symbol and day in input
     order (fetch_id, then line_no)."""
-    bars = bar_feed.valid_bars(feed(spark, data_dir)).select(
+    bars = bar_feed.valid_bars(lines(spark, data_dir)).select(
         F.col("symbol_norm").alias("symbol"), "trade_date", "fetch_id", "line_no", "close"
     )
     return relational.keep_first(bars, ["symbol", "trade_date"], F.struct("fetch_id", "line_no"))
@@ -70,11 +74,9 @@ def first_bar_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch: distinct lines, distinct valid lines, and the valid date range."""
-    lines = bar_feed.with_bar_time(feed(spark, data_dir))
+    parsed = bar_feed.with_bar_time(lines(spark, data_dir))
     valid = F.col("bar_ts").isNotNull() & bar_feed.has_usable_close()
-    per_line = lines.groupBy("fetch_id", "line_no").agg(
-        F.max(valid).alias("valid"), F.max(F.when(valid, F.col("trade_date"))).alias("trade_date")
-    )
+    per_line = parsed.select("fetch_id", valid.alias("valid"), F.when(valid, F.col("trade_date")).alias("trade_date"))
     return per_line.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("valid").alias("valid_lines"),
@@ -85,7 +87,7 @@ def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days whose close differs between deliveries: spread and newest value."""
-    bars = bar_feed.valid_bars(feed(spark, data_dir))
+    bars = bar_feed.valid_bars(lines(spark, data_dir))
     per_day = bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(
         F.count_distinct("close").alias("_closes"),
         F.count_distinct("fetch_id").alias("fetches"),
@@ -98,7 +100,7 @@ def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_price_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days where the newest feed close differs from a stored close."""
-    newest = bar_feed.newest_bar_per_day(feed(spark, data_dir)).select(
+    newest = bar_feed.newest_bar_per_day(lines(spark, data_dir)).select(
         "symbol", "trade_date", F.col("close").alias("feed_close")
     )
     stored = (
@@ -114,7 +116,7 @@ def feed_price_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_without_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price rows whose (symbol, trade_date) has no bar in the feed."""
-    keys = bar_feed.feed_keys(feed(spark, data_dir))
+    keys = bar_feed.feed_keys(lines(spark, data_dir))
     return relational.anti_join(read_table(spark, data_dir, "prices"), keys, ["symbol", "trade_date"])
 
 
@@ -125,7 +127,7 @@ def price_feed_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
         .select("symbol", "trade_date")
     )
-    return relational.match_keys(target, bar_feed.feed_keys(feed(spark, data_dir)), ["symbol", "trade_date"])
+    return relational.match_keys(target, bar_feed.feed_keys(lines(spark, data_dir)), ["symbol", "trade_date"])
 
 
 # ---------------------------------------------------------------- applying the feed
@@ -138,7 +140,7 @@ def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS
     overwrites) and keep adj_close; new keys are inserted with a null adj_close;
     every written row gets ``load_ts = run_ts``. Rerunning gives the same table.
     """
-    batch = bar_feed.newest_bar_per_day(feed_rows).select(
+    batch = bar_feed.newest_bar_per_day(bar_feed.unique_lines(feed_rows)).select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume"
     )
     merged = maintenance.merge_upsert(
@@ -167,7 +169,7 @@ def recent_fetch_batches(feed_rows: DataFrame, keep: int = RECENT_BARS) -> tuple
     fetch (a fetch is bounded to a few hundred lines) and share one shuffle.
     """
     by_fetch = feed_rows.repartition("fetch_id")
-    line_once = Window.partitionBy("fetch_id", "line_no").orderBy("fetched_at")
+    line_once = Window.partitionBy("fetch_id", "line_no").orderBy(bar_feed.copy_order(feed_rows))
     lines = (
         by_fetch.withColumn("_copy", F.row_number().over(line_once))
         .where(F.col("_copy") == 1)
@@ -227,3 +229,124 @@ def recent_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay per-ticker fetches into the recent-bars table and publish it."""
     store = TableStore(spark, new_run_folder(spark, "recent_bars"))
     return store.replace("recent_bars", replay_recent_fetches(feed(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the jobs above return, as plain SQL over the stored tables (run on DuckDB
+# by the tests). FEED_CTES parse the feed: lines once, normalized symbol, the
+# wall-clock bar time, the valid bars and the newest valid line per symbol-day.
+
+FEED_CTES = r"""
+lines AS (SELECT * FROM bar_feed QUALIFY row_number() OVER (PARTITION BY fetch_id, line_no
+          ORDER BY symbol NULLS FIRST, bar_time NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
+                   close NULLS FIRST, volume NULLS FIRST, fetched_at NULLS FIRST) = 1),
+parsed AS (
+  SELECT *, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS sym,
+         CASE WHEN regexp_matches(bar_time, '^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$')
+              THEN TRY_CAST(replace(regexp_extract(bar_time, '^\s*(\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ')
+                            AS TIMESTAMP) END AS bar_ts
+  FROM lines),
+valid AS (SELECT *, CAST(bar_ts AS DATE) AS trade_date FROM parsed
+          WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sym, trade_date
+                                   ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) AS r FROM valid) WHERE r = 1)
+"""
+
+PARSED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, bar_ts FROM parsed"
+
+QUARANTINED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, bar_time FROM parsed WHERE bar_ts IS NULL"
+
+SYMBOL_SPELLINGS_SQL = r"""
+SELECT raw_symbol, upper(regexp_replace(raw_symbol, '^\s+|\s+$', '', 'g')) AS symbol FROM (
+  SELECT symbol AS raw_symbol FROM bar_feed UNION SELECT symbol FROM series_payloads) WHERE raw_symbol IS NOT NULL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT fetch_id, line_no, count(*) AS copies,
+       count(DISTINCT row(symbol, bar_time, open, high, low, close, volume, fetched_at)) = 1 AS identical
+FROM bar_feed GROUP BY fetch_id, line_no HAVING count(*) > 1
+"""
+
+FIRST_BAR_PER_DAY_SQL = "WITH " + FEED_CTES + """
+SELECT sym AS symbol, trade_date, fetch_id, line_no, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY sym, trade_date ORDER BY fetch_id, line_no) AS k FROM valid) WHERE k = 1
+"""
+
+FETCH_COUNTS_SQL = "WITH " + FEED_CTES + """
+SELECT fetch_id, count(*) AS lines,
+       count(line_no) FILTER (WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')) AS valid_lines,
+       min(CAST(bar_ts AS DATE)) FILTER (WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')) AS first_date,
+       max(CAST(bar_ts AS DATE)) FILTER (WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')) AS last_date
+FROM parsed GROUP BY fetch_id
+"""
+
+CLOSE_REVISIONS_SQL = "WITH " + FEED_CTES + """
+SELECT v.sym AS symbol, v.trade_date, count(DISTINCT v.fetch_id) AS fetches, min(v.close) AS min_close,
+       max(v.close) AS max_close, any_value(n.close) AS latest_close
+FROM valid v JOIN newest n ON v.sym = n.sym AND v.trade_date = n.trade_date
+GROUP BY v.sym, v.trade_date HAVING count(DISTINCT v.close) > 1
+"""
+
+FEED_PRICE_DISAGREEMENTS_SQL = "WITH " + FEED_CTES + """,
+stored AS (SELECT symbol, trade_date, min(close) AS lo, max(close) AS hi FROM prices WHERE close IS NOT NULL GROUP BY 1, 2)
+SELECT n.sym AS symbol, n.trade_date, n.close AS feed_close, s.lo AS prices_min_close, s.hi AS prices_max_close
+FROM newest n JOIN stored s ON s.symbol = n.sym AND s.trade_date = n.trade_date
+WHERE s.lo <> n.close OR s.hi <> n.close
+"""
+
+_FEED_KEYS_CTE = "feed_keys AS (SELECT DISTINCT sym AS symbol, CAST(bar_ts AS DATE) AS trade_date FROM parsed WHERE bar_ts IS NOT NULL)"
+
+PRICES_WITHOUT_FEED_SQL = "WITH " + FEED_CTES + ", " + _FEED_KEYS_CTE + """
+SELECT p.* FROM prices p WHERE NOT EXISTS (
+  SELECT 1 FROM feed_keys k WHERE k.symbol = p.symbol AND k.trade_date = p.trade_date)
+"""
+
+PRICE_FEED_KEY_STATUS_SQL = "WITH " + FEED_CTES + ", " + _FEED_KEYS_CTE + """,
+target AS (SELECT DISTINCT symbol, trade_date FROM prices WHERE symbol IS NOT NULL AND trade_date IS NOT NULL)
+SELECT coalesce(t.symbol, k.symbol) AS symbol, coalesce(t.trade_date, k.trade_date) AS trade_date,
+       CASE WHEN t.symbol IS NOT NULL AND k.symbol IS NOT NULL THEN 'matched'
+            WHEN k.symbol IS NOT NULL THEN 'source_only' ELSE 'target_only' END AS status
+FROM target t FULL OUTER JOIN feed_keys k ON t.symbol = k.symbol AND t.trade_date = k.trade_date
+"""
+
+_NEWEST_TYPED = """
+typed AS (SELECT sym AS symbol, trade_date,
+                 CASE WHEN (CAST(open AS VARCHAR) = 'nan') THEN NULL ELSE open END AS open,
+                 CASE WHEN (CAST(high AS VARCHAR) = 'nan') THEN NULL ELSE high END AS high,
+                 CASE WHEN (CAST(low AS VARCHAR) = 'nan') THEN NULL ELSE low END AS low, close,
+                 CASE WHEN (CAST(volume AS VARCHAR) = 'nan') THEN NULL ELSE CAST(trunc(volume) AS BIGINT) END AS volume,
+                 fetched_at, fetch_id FROM newest)
+"""
+
+FEED_MERGE_PRICES_SQL = "WITH " + FEED_CTES + ", " + _NEWEST_TYPED + """
+SELECT p.trade_date, p.symbol,
+       CASE WHEN t.symbol IS NULL THEN p.open ELSE t.open END AS open,
+       CASE WHEN t.symbol IS NULL THEN p.high ELSE t.high END AS high,
+       CASE WHEN t.symbol IS NULL THEN p.low ELSE t.low END AS low,
+       CASE WHEN t.symbol IS NULL THEN p.close ELSE t.close END AS close,
+       p.adj_close,
+       CASE WHEN t.symbol IS NULL THEN p.volume ELSE t.volume END AS volume,
+       CASE WHEN t.symbol IS NULL THEN p.load_ts ELSE TIMESTAMP '2026-07-01 00:00:00' END AS load_ts
+FROM prices p LEFT JOIN typed t ON p.symbol = t.symbol AND p.trade_date = t.trade_date
+UNION ALL
+SELECT t.trade_date, t.symbol, t.open, t.high, t.low, t.close, NULL, t.volume, TIMESTAMP '2026-07-01 00:00:00'
+FROM typed t WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.symbol = t.symbol AND p.trade_date = t.trade_date)
+"""
+
+NEWEST_BAR_TABLE_SQL = "WITH " + FEED_CTES + ", " + _NEWEST_TYPED + " SELECT * FROM typed"
+
+RECENT_BARS_SQL = "WITH " + FEED_CTES + """,
+bars AS (SELECT fetch_id, fetched_at, line_no, sym AS symbol, bar_ts AS trade_datetime, open, high, low, close, volume
+         FROM parsed WHERE bar_ts IS NOT NULL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY trade_datetime DESC, line_no DESC) AS k
+                       FROM bars) WHERE k <= 180),
+usable AS (SELECT * FROM top WHERE open IS NOT NULL AND NOT (CAST(open AS VARCHAR) = 'nan') AND high IS NOT NULL AND NOT (CAST(high AS VARCHAR) = 'nan')
+           AND low IS NOT NULL AND NOT (CAST(low AS VARCHAR) = 'nan') AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')
+           AND volume IS NOT NULL AND NOT (CAST(volume AS VARCHAR) = 'nan')),
+rejected AS (SELECT DISTINCT fetch_id FROM usable GROUP BY fetch_id, symbol, trade_datetime HAVING count(*) > 1),
+accepted AS (SELECT * FROM usable WHERE fetch_id NOT IN (SELECT fetch_id FROM rejected)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_datetime
+                                                     ORDER BY fetched_at DESC, fetch_id DESC) AS j FROM accepted) WHERE j = 1)
+SELECT symbol, trade_datetime, open, high, low, close, CAST(trunc(volume) AS BIGINT) AS volume,
+       TIMESTAMP '2026-07-01 00:00:00' AS load_ts FROM last
+"""

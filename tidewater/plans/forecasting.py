@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import ntz_literal
 from tidewater.operators import forecast, maintenance, relational
+from tidewater.plans import prices as prices_sql
 from tidewater.plans.settings import HORIZON_DAYS, LOOKBACK_DAYS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
 from tidewater.sources.tables import FORECASTS_SCHEMA, read_table
@@ -242,3 +243,135 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watchlist's symbol text expanded to one normalized symbol per row."""
     return symbols_table(read_table(spark, data_dir, "watchlists"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the jobs above return, as plain SQL over the stored tables (run on DuckDB
+# by the tests), for as_of 2026-07-01, run_ts 2026-07-01 00:00:00, lookback 365
+# days and horizon 14.
+
+_SERIES_CTES = """
+training AS (
+  SELECT symbol AS series, trade_date, close FROM prices
+  WHERE symbol IN (SELECT symbol FROM watched) AND trade_date >= DATE '2025-07-01' AND close IS NOT NULL),
+per_day AS (SELECT series, trade_date, count(*) AS n, max(close) AS close, count(*) FILTER (WHERE (CAST(close AS VARCHAR) = 'nan') OR (CAST(close AS VARCHAR) IN ('inf', '-inf'))) AS bad
+            FROM training GROUP BY series, trade_date),
+stats AS (SELECT series, count(*) AS n_dates, max(n) AS max_rows, sum(bad) AS n_bad, min(trade_date) AS first_date,
+                 max(trade_date) AS last_date, arg_min(close, trade_date) AS first_close, arg_max(close, trade_date) AS last_close,
+                 regr_slope(close, date_diff('day', DATE '1970-01-01', trade_date)) AS b,
+                 regr_intercept(close, date_diff('day', DATE '1970-01-01', trade_date)) AS a
+          FROM per_day GROUP BY series),
+fit AS (SELECT series, first_date, last_date, first_close, last_close, CAST(last_date - first_date AS INTEGER) AS days,
+               (last_close - first_close) / (last_date - first_date) AS slope, a, b
+        FROM stats WHERE n_dates >= 2 AND max_rows = 1 AND n_bad = 0),
+drift AS (SELECT series AS symbol, CAST(last_date + CAST(k AS INTEGER) AS DATE) AS ts, last_close + k * slope AS predicted_close,
+                 'drift' AS model_name, TIMESTAMP '2026-07-01 00:00:00' AS trained_at, 14 AS horizon_d
+          FROM fit, range(1, 15) AS steps(k))
+"""
+
+TRAINING_ROWS_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + """
+SELECT series, CAST(trade_date AS TIMESTAMP) AS ts, close FROM training
+"""
+
+DRIFT_FIT_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + """
+SELECT series, first_date, last_date, first_close, last_close, days, slope FROM fit
+"""
+
+UNFITTABLE_SERIES_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + """
+SELECT series, CASE WHEN n_bad > 0 THEN 'non_finite' WHEN max_rows > 1 THEN 'repeated_date' ELSE 'too_few_dates' END AS reason
+FROM stats WHERE n_bad > 0 OR max_rows > 1 OR n_dates < 2
+"""
+
+DRIFT_PREDICTIONS_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + """
+SELECT * FROM drift
+"""
+
+LINEAR_TREND_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + """
+SELECT series AS symbol, CAST(last_date + CAST(k AS INTEGER) AS DATE) AS ts,
+       a + b * date_diff('day', DATE '1970-01-01', CAST(last_date + CAST(k AS INTEGER) AS DATE)) AS predicted_close,
+       'linear_trend' AS model_name, 14 AS horizon_d
+FROM fit, range(1, 15) AS steps(k)
+"""
+
+FORECAST_ACCURACY_SQL = """
+WITH actual AS (SELECT symbol, trade_date AS ts, avg(close) AS actual FROM prices WHERE close IS NOT NULL GROUP BY 1, 2)
+SELECT f.symbol, f.model_name, count(*) AS n, avg(abs(f.predicted_close - a.actual)) AS mae,
+       avg(f.predicted_close - a.actual) AS bias
+FROM forecasts f JOIN actual a ON f.symbol = a.symbol AND f.ts = a.ts
+WHERE f.predicted_close IS NOT NULL GROUP BY f.symbol, f.model_name
+"""
+
+FORECAST_COLLISIONS_SQL = """
+SELECT 'merge_key' AS kind, symbol, ts, model_name, count(*) AS rows FROM forecasts
+GROUP BY symbol, ts, model_name HAVING count(*) > 1
+UNION ALL
+SELECT 'final_key', symbol, ts, NULL, count(*) FROM forecasts GROUP BY symbol, ts HAVING count(*) > 1
+"""
+
+UNKNOWN_WATCHLIST_SYMBOLS_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + """
+SELECT watchlist_id, symbol FROM watch_symbols
+WHERE symbol NOT IN (SELECT symbol FROM prices WHERE symbol IS NOT NULL)
+"""
+
+WATCHLIST_SYMBOLS_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + " SELECT watchlist_id, symbol FROM watch_symbols"
+
+TRAINING_READINESS_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + """,
+settings AS (SELECT watchlist_id, coalesce(max(lookback_days), 365) AS lookback FROM watchlists GROUP BY 1),
+counts AS (SELECT s.watchlist_id, count(*) AS n FROM watch_symbols s JOIN settings USING (watchlist_id)
+           JOIN prices p ON p.symbol = s.symbol
+           WHERE p.close IS NOT NULL AND p.trade_date >= DATE '2026-07-01' - settings.lookback GROUP BY 1)
+SELECT settings.watchlist_id, coalesce(n, 0) AS training_rows,
+       CASE WHEN coalesce(n, 0) = 0 THEN 'skipped' ELSE 'ready' END AS status
+FROM settings LEFT JOIN counts USING (watchlist_id)
+"""
+
+PER_WATCHLIST_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + """,
+settings AS (SELECT watchlist_id, coalesce(max(lookback_days), 365) AS lookback, coalesce(max(horizon_days), 14) AS horizon
+             FROM watchlists GROUP BY 1),
+training AS (SELECT s.watchlist_id, p.symbol AS series, p.trade_date, p.close, settings.horizon
+             FROM watch_symbols s JOIN settings USING (watchlist_id) JOIN prices p ON p.symbol = s.symbol
+             WHERE p.close IS NOT NULL AND p.trade_date >= DATE '2026-07-01' - settings.lookback),
+per_day AS (SELECT watchlist_id, series, trade_date, any_value(horizon) AS horizon, count(*) AS n, max(close) AS close
+            FROM training GROUP BY 1, 2, 3),
+fit AS (SELECT watchlist_id, series, any_value(horizon) AS horizon, max(trade_date) AS last_date,
+               arg_max(close, trade_date) AS last_close,
+               (arg_max(close, trade_date) - arg_min(close, trade_date)) / (max(trade_date) - min(trade_date)) AS slope
+        FROM per_day GROUP BY 1, 2 HAVING count(*) >= 2 AND max(n) = 1)
+SELECT watchlist_id, series AS symbol, CAST(last_date + CAST(k AS INTEGER) AS DATE) AS ts, last_close + k * slope AS predicted_close,
+       horizon AS horizon_d
+FROM fit, range(1, 400) AS steps(k) WHERE k <= horizon
+"""
+
+_MERGED_CTE = """
+merged AS (
+  SELECT f.symbol, f.ts,
+         CASE WHEN d.symbol IS NULL THEN f.predicted_close ELSE d.predicted_close END AS predicted_close,
+         f.model_name,
+         CASE WHEN d.symbol IS NULL THEN f.trained_at ELSE d.trained_at END AS trained_at,
+         CASE WHEN d.symbol IS NULL THEN f.horizon_d ELSE d.horizon_d END AS horizon_d,
+         CASE WHEN d.symbol IS NULL THEN f.load_ts ELSE TIMESTAMP '2026-07-01 00:00:00' END AS load_ts
+  FROM forecasts f LEFT JOIN drift d ON f.symbol = d.symbol AND f.ts = d.ts AND f.model_name = d.model_name
+  UNION ALL
+  SELECT d.*, TIMESTAMP '2026-07-01 00:00:00' FROM drift d
+  WHERE NOT EXISTS (SELECT 1 FROM forecasts f WHERE f.symbol = d.symbol AND f.ts = d.ts AND f.model_name = d.model_name))
+"""
+
+FORECAST_MERGE_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + ", " + _MERGED_CTE + """
+SELECT * FROM merged
+"""
+
+FINAL_PRICES_FORECAST_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + """
+SELECT symbol, trade_date AS ts, close, 'ACTUAL' AS source, NULL AS model_name, TIMESTAMP '2026-07-01 00:00:00' AS load_ts
+FROM prices WHERE symbol IN (SELECT symbol FROM watched)
+UNION ALL
+SELECT symbol, ts, predicted_close, 'FORECAST', model_name, TIMESTAMP '2026-07-01 00:00:00'
+FROM forecasts WHERE symbol IN (SELECT symbol FROM watched)
+"""
+
+PRICE_FORECAST_SQL = "WITH " + prices_sql.WATCHED_SYMBOLS_CTE + ", " + _SERIES_CTES + ", " + _MERGED_CTE + """
+SELECT symbol, trade_date AS ts, close, 'ACTUAL' AS source, NULL AS model_name, TIMESTAMP '2026-07-01 00:00:00' AS load_ts
+FROM prices WHERE symbol IN (SELECT symbol FROM watched)
+UNION ALL
+SELECT symbol, ts, predicted_close, 'FORECAST', model_name, TIMESTAMP '2026-07-01 00:00:00'
+FROM merged WHERE symbol IN (SELECT symbol FROM watched)
+"""

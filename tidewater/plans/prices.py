@@ -83,3 +83,55 @@ def close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_quantiles(
         prices(spark, data_dir), ["symbol"], "close", {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the jobs above return, as plain SQL over the stored tables (run on DuckDB
+# by the tests). WATCHED_SYMBOLS_CTE expands the watchlists' symbol text.
+
+WATCHED_SYMBOLS_CTE = r"""
+watch_entries AS (
+  SELECT watchlist_id, unnest(CASE WHEN json_valid(symbols) AND json_type(symbols) = 'ARRAY'
+                              THEN CAST(json(symbols) AS VARCHAR[]) ELSE string_split(symbols, ',') END) AS raw
+  FROM watchlists),
+watch_symbols AS (
+  SELECT DISTINCT watchlist_id, upper(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AS symbol FROM watch_entries
+  WHERE upper(regexp_replace(raw, '^\s+|\s+$', '', 'g')) <> ''),
+watched AS (SELECT DISTINCT symbol FROM watch_symbols)
+"""
+
+REPEATED_PRICE_KEYS_SQL = """
+SELECT symbol, trade_date, count(*) AS rows FROM prices GROUP BY symbol, trade_date HAVING count(*) > 1
+"""
+
+RECENT_TRADING_DAYS_SQL = """
+SELECT trade_date, symbol, open, high, low, close, adj_close, volume, load_ts FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS r
+  FROM prices WHERE symbol IS NOT NULL AND trade_date IS NOT NULL) WHERE r <= 180
+"""
+
+WITHIN_LOOKBACK_SQL = """
+SELECT * FROM prices WHERE trade_date >= DATE '2026-07-01' - INTERVAL 365 DAY
+"""
+
+LATEST_BAR_SQL = """
+WITH p AS (SELECT * FROM prices WHERE symbol IS NOT NULL AND trade_date IS NOT NULL),
+d AS (SELECT symbol, max(trade_date) AS trade_date FROM p WHERE close IS NOT NULL GROUP BY symbol),
+c AS (SELECT p.symbol, p.trade_date, p.close,
+             row_number() OVER (PARTITION BY p.symbol ORDER BY p.load_ts DESC NULLS LAST, p.close DESC) AS r
+      FROM p JOIN d USING (symbol, trade_date) WHERE p.close IS NOT NULL)
+SELECT c.symbol, c.trade_date, c.close,
+       (SELECT count(*) FROM p WHERE p.symbol = c.symbol AND p.trade_date = c.trade_date) AS rows_on_date
+FROM c WHERE r = 1
+"""
+
+PRICE_TABLE_CONTRACT_SQL = """
+SELECT 'trade_date_null' AS rule, count(*) FILTER (WHERE trade_date IS NULL) AS violations FROM prices
+UNION ALL SELECT 'symbol_null', count(*) FILTER (WHERE symbol IS NULL) FROM prices
+UNION ALL SELECT 'key_repeated', count(*) FROM (SELECT symbol, trade_date FROM prices
+  WHERE symbol IS NOT NULL AND trade_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)
+"""
+
+WATCHED_PRICES_SQL = "WITH " + WATCHED_SYMBOLS_CTE + """
+SELECT * FROM prices WHERE symbol IN (SELECT symbol FROM watched)
+"""

@@ -252,3 +252,73 @@ def distinct_users_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.operators import sketches
 
     return sketches.approx_distinct(channels(spark, data_dir), ["channel"], "userid", "users")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each constant states, in plain SQL over the stored tables, what the job above
+# returns; the tests run it on DuckDB and compare.
+
+CHANNEL_PRIMARY_KEY_SQL = """
+WITH counts AS (SELECT sessionid, count(*) AS rows FROM session_channels GROUP BY sessionid),
+top AS (SELECT * FROM counts ORDER BY rows DESC, sessionid ASC NULLS LAST LIMIT 1)
+SELECT top.sessionid, coalesce(top.rows, 0) AS rows, coalesce(top.rows = 1, false) AS passed
+FROM (SELECT 1 AS one) AS anchor LEFT JOIN top ON true
+"""
+
+REPEATED_SESSION_TIMES_SQL = """
+SELECT sessionid, ts, count(*) AS rows FROM session_times GROUP BY sessionid, ts HAVING count(*) > 1
+"""
+
+REPEATED_SESSION_TIME_WITNESS_SQL = """
+SELECT sessionid, ts FROM session_times GROUP BY sessionid, ts HAVING count(*) > 1
+ORDER BY sessionid ASC NULLS LAST, ts ASC NULLS LAST LIMIT 1
+"""
+
+REPEATED_CHANNEL_SESSIONS_SQL = """
+SELECT sessionid, count(*) AS rows FROM session_channels WHERE sessionid IS NOT NULL
+GROUP BY sessionid HAVING count(*) > 1
+"""
+
+CHANNEL_ROWS_WITHOUT_SESSION_SQL = """
+SELECT userid, sessionid, channel FROM session_channels WHERE sessionid IS NULL
+"""
+
+SESSION_TABLE_CONTRACT_SQL = """
+SELECT 'user_session_channel.sessionid_length' AS rule, count(*) FILTER (WHERE length(sessionid) > 64) AS violations FROM session_channels
+UNION ALL SELECT 'user_session_channel.channel_length', count(*) FILTER (WHERE length(channel) > 64) FROM session_channels
+UNION ALL SELECT 'session_timestamp.sessionid_length', count(*) FILTER (WHERE length(sessionid) > 64) FROM session_times
+UNION ALL SELECT 'user_session_channel.sessionid_repeated', count(*) FROM
+  (SELECT sessionid FROM session_channels WHERE sessionid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'session_timestamp.sessionid_repeated', count(*) FROM
+  (SELECT sessionid FROM session_times WHERE sessionid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+"""
+
+SESSION_ORPHANS_SQL = """
+WITH c AS (SELECT DISTINCT sessionid FROM session_channels WHERE sessionid IS NOT NULL),
+t AS (SELECT DISTINCT sessionid FROM session_times WHERE sessionid IS NOT NULL)
+SELECT sessionid, 'channel_only' AS side FROM c WHERE sessionid NOT IN (SELECT sessionid FROM t)
+UNION ALL
+SELECT sessionid, 'time_only' FROM t WHERE sessionid NOT IN (SELECT sessionid FROM c)
+"""
+
+ROWS_PER_CHANNEL_SQL = "SELECT channel, count(*) AS rows FROM session_channels GROUP BY channel"
+
+HEAVIEST_USER_SQL = """
+SELECT userid, count(*) AS rows FROM session_channels WHERE userid IS NOT NULL
+GROUP BY userid ORDER BY rows DESC, userid ASC LIMIT 1
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT c.userid, c.sessionid, c.channel, t.ts
+FROM session_channels c JOIN session_times t ON c.sessionid = t.sessionid
+"""
+
+SESSION_SUMMARY_TESTS_SQL = """
+WITH s AS (SELECT c.sessionid FROM session_channels c JOIN session_times t ON c.sessionid = t.sessionid)
+SELECT 'unique' AS test, sessionid, count(*) AS rows FROM s WHERE sessionid IS NOT NULL
+GROUP BY sessionid HAVING count(*) > 1
+"""
+
+DISTINCT_USERS_PER_CHANNEL_EXACT_SQL = """
+SELECT channel, count(DISTINCT userid) AS users FROM session_channels GROUP BY channel
+"""

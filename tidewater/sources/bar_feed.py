@@ -16,13 +16,23 @@ from tidewater.functions import nan_to_null, normalize_symbol, truncate_to_long,
 LINE_KEY = ["fetch_id", "line_no"]
 
 
+def copy_order(feed: DataFrame) -> Column:
+    """The order that picks one copy of a line delivered more than once: the smallest
+    by its content (nulls first, NaN last), so the choice never depends on arrival."""
+    return F.struct(*[F.col(c) for c in feed.columns if c not in LINE_KEY])
+
+
 def unique_lines(feed: DataFrame) -> DataFrame:
     """Each (fetch_id, line_no) once: a line delivered twice counts once.
 
-    Aggregations that ignore repeats (max, min, max_by, distinct counts) can skip
-    this step and save a full shuffle of the feed.
+    Copies are normally identical; when they differ, the smallest by content is
+    kept. ``min`` of a struct is a partial aggregate, and when the feed is stored
+    bucketed by fetch the exchange disappears.
     """
-    return feed.dropDuplicates(LINE_KEY)
+    others = [c for c in feed.columns if c not in LINE_KEY]
+    return feed.groupBy(*LINE_KEY).agg(F.min(copy_order(feed)).alias("_copy")).select(
+        *LINE_KEY, *[F.col(f"_copy.{c}").alias(c) for c in others]
+    ).select(*feed.columns)
 
 
 def with_bar_time(feed: DataFrame) -> DataFrame:
@@ -51,14 +61,14 @@ def newest_first_order() -> Column:
     return F.struct("fetched_at", "fetch_id", "line_no")
 
 
-def newest_bar_per_day(feed: DataFrame) -> DataFrame:
+def newest_bar_per_day(lines: DataFrame) -> DataFrame:
     """Per (symbol, trade_date) the valid line with the latest delivery order.
 
-    ``max_by`` is a partial aggregate: each task reduces its own lines before the
-    shuffle, so a ticker holding a large share of the feed does not load one task.
-    Repeated lines are harmless here, so the feed is not de-duplicated first.
+    ``lines`` holds each line once (see :func:`unique_lines`). ``max_by`` is a
+    partial aggregate: each task reduces its own lines before the shuffle, so a
+    ticker holding a large share of the feed does not load one task.
     """
-    bars = valid_bars(feed)
+    bars = valid_bars(lines)
     winner = F.max_by(
         F.struct(
             nan_to_null(F.col("open")).alias("open"),

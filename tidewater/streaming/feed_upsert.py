@@ -29,7 +29,7 @@ _LOG_SCHEMA = (
 
 def newest_bar_updates(lines: DataFrame) -> DataFrame:
     """Streaming aggregate: per symbol-day, the winning line so far."""
-    bars = bar_feed.valid_bars(lines)
+    bars = bar_feed.valid_bars(lines.dropDuplicates(bar_feed.LINE_KEY))
     winner = F.max_by(
         F.struct(
             nan_to_null(F.col("open")).alias("open"),
