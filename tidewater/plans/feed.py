@@ -155,7 +155,7 @@ def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS
 
 def feed_merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the price table and publish the result in one step."""
-    store = TableStore(spark, new_run_folder(spark, "feed_merge_prices"))
+    store = TableStore(spark, new_run_folder(spark, "feed_merge_prices"), fresh=True)
     merged = merge_newest_bars(read_table(spark, data_dir, "prices"), feed(spark, data_dir))
     return store.replace("prices", merged)
 
@@ -227,7 +227,7 @@ def replay_recent_fetches(feed_rows: DataFrame, run_ts=RUN_TS, keep: int = RECEN
 
 def recent_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay per-ticker fetches into the recent-bars table and publish it."""
-    store = TableStore(spark, new_run_folder(spark, "recent_bars"))
+    store = TableStore(spark, new_run_folder(spark, "recent_bars"), fresh=True)
     return store.replace("recent_bars", replay_recent_fetches(feed(spark, data_dir)))
 
 

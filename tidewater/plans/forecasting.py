@@ -47,7 +47,7 @@ def drift_fit(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE,
               lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Fit one drift model per watched series and store it as the current 'drift' fit."""
     fit = forecast.fit_drift(_stats(spark, data_dir, as_of, lookback_days))
-    store = TableStore(spark, new_run_folder(spark, "forecast_fit"))
+    store = TableStore(spark, new_run_folder(spark, "forecast_fit"), fresh=True)
     return store.replace(f"model_{forecast.DRIFT}", fit)
 
 
@@ -170,14 +170,14 @@ def forecast_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this run's drift forecasts into the stored forecast table."""
     new_rows = drift_predictions(spark, data_dir)
     merged = merge_forecasts(read_table(spark, data_dir, "forecasts"), new_rows)
-    store = TableStore(spark, new_run_folder(spark, "forecast_merge"))
+    store = TableStore(spark, new_run_folder(spark, "forecast_merge"), fresh=True)
     return store.replace("forecasts", merged)
 
 
 def publish_final_prices_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish actuals plus stored forecasts of the watched symbols in one step."""
     prices, symbols = _inputs(spark, data_dir)
-    store = TableStore(spark, new_run_folder(spark, "final_prices_forecast"))
+    store = TableStore(spark, new_run_folder(spark, "final_prices_forecast"), fresh=True)
     table = final_table(prices, read_table(spark, data_dir, "forecasts"), symbols)
     return store.replace("final_prices_forecast", table)
 
@@ -228,7 +228,7 @@ def run_price_forecast(
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship daily job: forecast the watched symbols and publish actuals plus
     forecasts. Returns the published table (empty when the run was skipped)."""
-    store = TableStore(spark, new_run_folder(spark, "price_forecast"))
+    store = TableStore(spark, new_run_folder(spark, "price_forecast"), fresh=True)
     prices = read_table(spark, data_dir, "prices")
     run = run_price_forecast(
         store, prices, read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "forecasts")

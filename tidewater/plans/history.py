@@ -30,15 +30,15 @@ def build_history(
     current = store.ensure(name, history.empty_history(spark))
     applied = set()
     report = []
-    run_list = runs.select("run_id", "run_ts").distinct().orderBy("run_id").collect()
+    run_list = history.run_checks(runs).orderBy("run_id").collect()
     for run in run_list:
         if run.run_id in applied:
             continue
-        source = runs.where(F.col("run_id") == run.run_id).select("userid", "sessionid", "channel", "ts")
-        violation = history.run_violation(source, "sessionid")
-        if violation is not None:
-            report.append({"run_id": run.run_id, "status": "rejected", **violation})
+        if run.null_keys or run.repeated_keys:
+            report.append({"run_id": run.run_id, "status": "rejected", "null_keys": run.null_keys,
+                           "repeated_keys": run.repeated_keys, "sessionid": run.first_repeated})
             continue
+        source = runs.where(F.col("run_id") == run.run_id).select("userid", "sessionid", "channel", "ts")
         nxt = history.apply_snapshot_run(current, source, run.run_ts, run.run_id, hard_deletes=hard_deletes)
         current = store.replace(name, nxt, note=f"run {run.run_id}")
         applied.add(run.run_id)
@@ -48,7 +48,7 @@ def build_history(
 
 def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full type-2 history: changed sessions close at the new ts, vanished ones at run_ts."""
-    store = TableStore(spark, new_run_folder(spark, "session_history"))
+    store = TableStore(spark, new_run_folder(spark, "session_history"), fresh=True)
     final, _ = build_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=True)
     return final.select(*OUTPUT)
 
@@ -62,7 +62,7 @@ def timestamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hard_deleted_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions closed because their session left the source, with the closing run."""
-    store = TableStore(spark, new_run_folder(spark, "snapshot_hard_deletes"))
+    store = TableStore(spark, new_run_folder(spark, "snapshot_hard_deletes"), fresh=True)
     final, _ = build_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=True)
     return final.where(F.col("closed_by_run").isNotNull()).select(
         "sessionid", "valid_from", "valid_to", "closed_by_run"

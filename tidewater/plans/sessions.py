@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import quality, relational
 from tidewater.sinks import AuditFailed, TableStore
 from tidewater.sources import landed_csv
-from tidewater.sources.tables import SESSION_CHANNEL_SCHEMA, SESSION_TIME_SCHEMA, read_table
+from tidewater.sources.tables import SESSION_CHANNEL_SCHEMA, SESSION_TIME_SCHEMA, read_table, table_path
 from tidewater.workspace import new_run_folder
 
 # Declared column limits of the raw session tables (VARCHAR(64)).
@@ -158,7 +158,7 @@ def publish_session_summary(store: TableStore, channel_rows: DataFrame, time_row
 
 def session_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the session summary when it passes its audits; return the candidate."""
-    store = TableStore(spark, new_run_folder(spark, "session_summary"))
+    store = TableStore(spark, new_run_folder(spark, "session_summary"), fresh=True)
     result = publish_session_summary(store, channels(spark, data_dir), times(spark, data_dir))
     return result.candidate
 
@@ -166,6 +166,10 @@ def session_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV loads
 
 
+# The record of processed files: a rerun skips every path listed here.
+LEDGER_SCHEMA = "file_path string, kind string, status string, first_bad_line bigint, bad_lines bigint"
+
+
 @dataclass
 class LoadResult:
     loaded: DataFrame
@@ -185,39 +189,51 @@ def load_session_files(store: TableStore, landed: DataFrame, kinds: list[str] |
     kinds = kinds or [landed_csv.CHANNEL_KIND, landed_csv.TIME_KIND]
     channel_table = store.ensure(landed_csv.CHANNEL_KIND, spark.createDataFrame([], SESSION_CHANNEL_SCHEMA))
     time_table = store.ensure(landed_csv.TIME_KIND, spark.createDataFrame([], SESSION_TIME_SCHEMA))
-    ledger = store.ensure("loaded_files", spark.createDataFrame([], "file_path string, kind string, status string"))
+    ledger = store.ensure("loaded_files", spark.createDataFrame([], LEDGER_SCHEMA))
 
-    fresh = landed.where(landed_csv.file_kind(F.col("file_path")).isin(*kinds)).join(
+    new_files = landed.where(landed_csv.file_kind(F.col("file_path")).isin(*kinds)).join(
         ledger.select("file_path"), "file_path", "left_anti"
     )
-    parsed = landed_csv.parse_lines(fresh)
+    # The lines are split once; both the per-file verdicts and the accepted rows
+    # read the persisted result (recomputed from the landed lines if a block is lost).
+    parsed = landed_csv.parse_lines(new_files).persist()
     verdicts = landed_csv.file_verdicts(parsed)
-    rows = landed_csv.accepted_rows(parsed, verdicts)
-    failed = verdicts.where(F.col("bad_lines") > 0).select("file_path", "kind", "first_bad_line", "bad_lines")
+    ledger_rows = verdicts.select(
+        "file_path",
+        "kind",
+        F.when(F.col("bad_lines") > 0, "failed").otherwise("loaded").alias("status"),
+        "first_bad_line",
+        "bad_lines",
+    )
+    ledger_path = store.write_candidate("loaded_files", ledger.unionByName(ledger_rows))
+    rows_path = store.write_candidate("loaded_rows", landed_csv.accepted_rows(parsed, verdicts))
+    parsed.unpersist()
+    rows = spark.read.schema(landed_csv.LOADED_SCHEMA).parquet(rows_path)
+    failed = (
+        spark.read.schema(LEDGER_SCHEMA)
+        .parquet(ledger_path)
+        .join(ledger.select("file_path"), "file_path", "left_anti")
+        .where(F.col("status") == "failed")
+    )
 
     new_channels = rows.where(F.col("table_name") == landed_csv.CHANNEL_KIND).select("userid", "sessionid", "channel")
     new_times = rows.where(F.col("table_name") == landed_csv.TIME_KIND).select("sessionid", "ts")
     channel_path = store.write_candidate(landed_csv.CHANNEL_KIND, channel_table.unionByName(new_channels))
     time_path = store.write_candidate(landed_csv.TIME_KIND, time_table.unionByName(new_times))
-    ledger_rows = verdicts.select(
-        "file_path", "kind", F.when(F.col("bad_lines") > 0, "failed").otherwise("loaded").alias("status")
-    )
-    ledger_path = store.write_candidate("loaded_files", ledger.unionByName(ledger_rows))
-    store.publish_path(landed_csv.CHANNEL_KIND, channel_path, "csv load")
-    store.publish_path(landed_csv.TIME_KIND, time_path, "csv load")
-    store.publish_path("loaded_files", ledger_path, "csv load")
-    return LoadResult(
-        rows,
-        failed,
-        {landed_csv.CHANNEL_KIND: spark.read.parquet(channel_path), landed_csv.TIME_KIND: spark.read.parquet(time_path)},
-    )
+    store.publish_path(landed_csv.CHANNEL_KIND, channel_path, "csv load", channel_table.schema)
+    store.publish_path(landed_csv.TIME_KIND, time_path, "csv load", time_table.schema)
+    store.publish_path("loaded_files", ledger_path, "csv load", ledger.schema)
+    return LoadResult(rows, failed, {
+        landed_csv.CHANNEL_KIND: store.read(landed_csv.CHANNEL_KIND),
+        landed_csv.TIME_KIND: store.read(landed_csv.TIME_KIND),
+    })
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
     """A store whose raw session tables start as the stored ones."""
-    store = TableStore(spark, new_run_folder(spark, label))
-    store.replace(landed_csv.CHANNEL_KIND, channels(spark, data_dir).select("userid", "sessionid", "channel"))
-    store.replace(landed_csv.TIME_KIND, times(spark, data_dir).select("sessionid", "ts"))
+    store = TableStore(spark, new_run_folder(spark, label), fresh=True)
+    store.adopt(landed_csv.CHANNEL_KIND, table_path(data_dir, "session_channels"))
+    store.adopt(landed_csv.TIME_KIND, table_path(data_dir, "session_times"))
     return store
 
 
@@ -225,7 +241,7 @@ def session_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed session CSV file into the raw tables; return the loaded rows."""
     store = _seeded_store(spark, data_dir, "session_csv_load")
     result = load_session_files(store, read_table(spark, data_dir, "landed_csv"))
-    return store.spark.read.parquet(store.write_candidate("loaded_rows", result.loaded))
+    return result.loaded
 
 
 def copy_session_times(spark: SparkSession, data_dir: str) -> DataFrame:

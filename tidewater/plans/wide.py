@@ -61,6 +61,6 @@ def apply_wide_fetches(price_rows: DataFrame, wide_rows: DataFrame, run_ts=RUN_T
 
 def wide_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every wide fetch into the price table and publish it in one step."""
-    store = TableStore(spark, new_run_folder(spark, "wide_bars_upsert"))
+    store = TableStore(spark, new_run_folder(spark, "wide_bars_upsert"), fresh=True)
     table, _ = apply_wide_fetches(read_table(spark, data_dir, "prices"), wide(spark, data_dir))
     return store.replace("prices", table)

@@ -35,9 +35,14 @@ class AuditFailed(RuntimeError):
 class TableStore:
     """Named tables under one root folder, each a series of immutable versions."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` says the root was just created for this run, so no table exists yet."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = fresh
+        # Latest (seq, path, schema) of tables this store has read or published;
+        # with a single writer per table this saves a manifest scan per access.
+        self._latest_seen: dict[str, tuple[int, str, object]] = {}
 
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/_manifest"
@@ -51,12 +56,18 @@ class TableStore:
             raise
 
     def _latest(self, name: str) -> tuple[int, str] | None:
+        if name in self._latest_seen:
+            seq, path, _ = self._latest_seen[name]
+            return seq, path
+        if self.fresh:
+            return None
         manifest = self._manifest(name)
         if manifest is None:
             return None
         row = manifest.agg(F.max_by(F.struct("seq", "version"), "seq").alias("m")).first()
         if row is None or row.m is None:
             return None
+        self._latest_seen[name] = (row.m.seq, row.m.version, None)
         return row.m.seq, row.m.version
 
     def exists(self, name: str) -> bool:
@@ -70,7 +81,9 @@ class TableStore:
         path = self.version_path(name)
         if path is None:
             raise KeyError(f"table {name} has no published version under {self.root}")
-        return self.spark.read.parquet(path)
+        schema = self._latest_seen.get(name, (None, None, None))[2]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def write_candidate(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh version folder without publishing it."""
@@ -78,14 +91,18 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish_path(self, name: str, path: str, note: str = "") -> None:
-        """Make an already written version current: the one visible step."""
+    def publish_path(self, name: str, path: str, note: str = "", schema=None) -> None:
+        """Make an already written version current: the one visible step.
+
+        ``path`` may also be an existing dataset outside the store (see :meth:`adopt`).
+        """
         latest = self._latest(name)
         seq = 1 if latest is None else latest[0] + 1
         entry = self.spark.createDataFrame(
             [(seq, path, dt.datetime.now().replace(microsecond=0), note)], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
+        self._latest_seen[name] = (seq, path, schema)
 
     def replace(
         self,
@@ -101,16 +118,22 @@ class TableStore:
         current version stays as it was. Returns the written version.
         """
         path = self.write_candidate(name, df)
-        written = self.spark.read.parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
         for audit_name, audit in audits or []:
             witness = audit(written)
             if witness is not None:
                 raise AuditFailed(name, audit_name, witness, path)
-        self.publish_path(name, path, note)
+        self.publish_path(name, path, note, df.schema)
         return written
 
+    def adopt(self, name: str, path: str, note: str = "adopted") -> DataFrame:
+        """Start a table from an existing dataset without copying it."""
+        df = self.spark.read.parquet(path)
+        self.publish_path(name, path, note, df.schema)
+        return df
+
     def ensure(self, name: str, empty: DataFrame) -> DataFrame:
         """Create a table from a typed empty frame unless it exists; keep its rows."""
         if not self.exists(name):
-            self.replace(name, empty.limit(0), note="created")
+            return self.replace(name, empty.limit(0), note="created")
         return self.read(name)
