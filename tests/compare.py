@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 
 TABLES = [
     "bar_feed", "wide_bars", "series_payloads", "prices", "forecasts", "watchlists",
@@ -27,6 +28,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
+        value = value.item()
+    if value is None or value is pd.NaT:
+        return None
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"

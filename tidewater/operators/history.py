@@ -107,14 +107,18 @@ def apply_snapshot_run(
 
 
 def run_checks(runs: DataFrame, key: str = "sessionid") -> DataFrame:
-    """Per run: run_ts, rows with a null key, repeated keys and the smallest repeated key.
+    """Per run: its (latest) run_ts, rows with a null key, repeated keys and the smallest
+    repeated key.
 
     One aggregation over every run at once; only this small frame (one row per run)
     reaches the driver.
     """
-    per_key = runs.groupBy("run_id", "run_ts", key).agg(F.count(F.lit(1)).alias("rows"))
+    per_key = runs.groupBy("run_id", key).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("run_ts").alias("run_ts")
+    )
     repeated = F.col(key).isNotNull() & (F.col("rows") > 1)
-    return per_key.groupBy("run_id", "run_ts").agg(
+    return per_key.groupBy("run_id").agg(
+        F.max("run_ts").alias("run_ts"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0)).alias("null_keys"),
         F.count_if(repeated).alias("repeated_keys"),
         F.min(F.when(repeated, F.col(key))).alias("first_repeated"),
