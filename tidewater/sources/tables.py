@@ -23,6 +23,16 @@ SESSION_CHANNEL_SCHEMA = "userid bigint, sessionid string, channel string"
 SESSION_TIME_SCHEMA = "sessionid string, ts timestamp_ntz"
 SUMMARY_SCHEMA = "userid bigint, sessionid string, channel string, ts timestamp_ntz"
 
+# Landed tables that the streaming jobs read as files arrive.
+BAR_FEED_SCHEMA = (
+    "fetch_id bigint, line_no int, symbol string, bar_time string, open double, high double, low double, "
+    "close double, volume double, fetched_at timestamp_ntz"
+)
+SERIES_PAYLOADS_SCHEMA = (
+    "payload_id bigint, symbol string, requested_at timestamp_ntz, output_size string, body string"
+)
+LANDED_CSV_SCHEMA = "file_path string, line_no bigint, line string"
+
 PRICE_COLUMNS = ["trade_date", "symbol", "open", "high", "low", "close", "adj_close", "volume", "load_ts"]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import nan_to_null, truncate_to_long
 from tidewater.operators import relational
 from tidewater.sources import bar_feed
-from tidewater.sources.tables import table_path
+from tidewater.sources.tables import BAR_FEED_SCHEMA, table_path
 from tidewater.streaming.common import BatchLog, run_available, stream_parquet
 from tidewater.workspace import new_run_folder
 
@@ -57,7 +57,7 @@ def current_table(log: BatchLog) -> DataFrame:
 def run_feed_upsert(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int | None = None):
     """Process every landed feed file; return the table after the last micro-batch."""
     log = BatchLog(spark, f"{folder}/newest_bars")
-    updates = newest_bar_updates(stream_parquet(spark, source_path, max_files_per_trigger))
+    updates = newest_bar_updates(stream_parquet(spark, source_path, BAR_FEED_SCHEMA, max_files_per_trigger))
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(df, batch_id))
     run_available(writer, f"{folder}/_checkpoint")
     return current_table(log)

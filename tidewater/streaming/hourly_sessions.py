@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import table_path
+from tidewater.sources.tables import SESSION_TIME_SCHEMA, table_path
 from tidewater.streaming.common import BatchLog, run_available, stream_parquet
 from tidewater.workspace import new_run_folder
 
@@ -29,7 +29,9 @@ def hourly_counts(log: BatchLog) -> DataFrame:
 def run_hourly_counts(spark: SparkSession, source_path: str, folder: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     log = BatchLog(spark, f"{folder}/hour_sessions")
-    times = stream_parquet(spark, source_path, max_files_per_trigger).where(F.col("ts").isNotNull())
+    times = stream_parquet(spark, source_path, SESSION_TIME_SCHEMA, max_files_per_trigger).where(
+        F.col("ts").isNotNull()
+    )
     per_session = times.groupBy(
         F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_start"), "sessionid"
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -42,3 +44,10 @@ def session_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct sessions per hour of session start."""
     folder = new_run_folder(spark, "session_counts_hourly")
     return run_hourly_counts(spark, table_path(data_dir, "session_times"), folder)
+
+
+# What the job returns, as plain SQL over the stored table (run on DuckDB by the tests).
+HOURLY_SESSIONS_SQL = """
+SELECT date_trunc('hour', ts) AS hour_start, count(*) AS rows, count(DISTINCT sessionid) AS sessions
+FROM session_times WHERE ts IS NOT NULL GROUP BY 1
+"""

@@ -17,7 +17,7 @@ from tidewater.functions import decimal_text, leading_date, normalize_symbol, tr
 from tidewater.operators import relational
 from tidewater.session import use_last_win_maps
 from tidewater.sources import series_json
-from tidewater.sources.tables import table_path
+from tidewater.sources.tables import SERIES_PAYLOADS_SCHEMA, table_path
 from tidewater.streaming.common import BatchLog, run_available, stream_parquet
 from tidewater.workspace import new_run_folder
 
@@ -54,7 +54,9 @@ def run_payload_refresh(spark: SparkSession, source_path: str, folder: str,
     use_last_win_maps(spark)
     winners = BatchLog(spark, f"{folder}/winners")
     quarantine = BatchLog(spark, f"{folder}/quarantine")
-    parsed = series_json.parse_payloads(stream_parquet(spark, source_path, max_files_per_trigger))
+    parsed = series_json.parse_payloads(
+        stream_parquet(spark, source_path, SERIES_PAYLOADS_SCHEMA, max_files_per_trigger)
+    )
 
     def write_quarantine(df: DataFrame, batch_id: int) -> None:
         bad = df.where(~F.col("valid")).select(

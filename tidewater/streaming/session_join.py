@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import table_path
+from tidewater.sources.tables import SESSION_CHANNEL_SCHEMA, SESSION_TIME_SCHEMA, table_path
 from tidewater.streaming.common import run_available, stream_parquet
 from tidewater.workspace import new_run_folder
 
 
 def run_session_join(spark: SparkSession, channels_path: str, times_path: str, folder: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    channels = stream_parquet(spark, channels_path, max_files_per_trigger).where(F.col("sessionid").isNotNull())
-    times = stream_parquet(spark, times_path, max_files_per_trigger).where(F.col("sessionid").isNotNull())
+    channels = stream_parquet(spark, channels_path, SESSION_CHANNEL_SCHEMA, max_files_per_trigger).where(
+        F.col("sessionid").isNotNull()
+    )
+    times = stream_parquet(spark, times_path, SESSION_TIME_SCHEMA, max_files_per_trigger).where(
+        F.col("sessionid").isNotNull()
+    )
     joined = channels.select("userid", "sessionid", "channel").join(
         times.select(F.col("sessionid").alias("t_sessionid"), "ts"), F.col("sessionid") == F.col("t_sessionid")
     ).select("userid", "sessionid", "channel", "ts")
