@@ -4,6 +4,7 @@ from tidewater.functions.parsing import (
     date_literal,
     decimal_text,
     is_decimal_text,
+    iso_text,
     leading_date,
     nan_to_null,
     ntz_literal,
@@ -20,6 +21,7 @@ __all__ = [
     "date_literal",
     "decimal_text",
     "is_decimal_text",
+    "iso_text",
     "leading_date",
     "nan_to_null",
     "normalize_symbol",

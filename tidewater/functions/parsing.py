@@ -85,3 +85,8 @@ def date_literal(value: str | dt.date) -> Column:
     """A ``date`` constant from a date or ISO text."""
     text = value.isoformat() if isinstance(value, dt.date) else str(value)
     return F.lit(text).cast("date")
+
+
+def iso_text(value: Column, with_time: bool = True) -> Column:
+    """ISO-8601 text of a date or timestamp (``2025-09-02T23:00:00`` or ``2025-09-02``)."""
+    return F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss" if with_time else "yyyy-MM-dd")

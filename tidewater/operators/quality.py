@@ -84,3 +84,37 @@ def count_repeated_keys(df: DataFrame, keys: list[str], non_null: bool = True) -
 def max_length_violations(df: DataFrame, column: str, limit: int) -> DataFrame:
     """One row with the number of values longer than ``limit`` characters (nulls pass)."""
     return count_rows(df, F.coalesce(F.char_length(F.col(column)) > limit, F.lit(False)))
+
+
+def contract_violations(
+    df: DataFrame,
+    not_null: list[str] = [],
+    max_length: dict[str, int] = {},
+    key: list[str] | None = None,
+    prefix: str = "",
+) -> DataFrame:
+    """Check a table against its declared contract: one row per rule with its count.
+
+    Rules are ``<col>_null`` for each required column, ``<col>_length`` for each
+    length limit (characters, nulls pass) and ``key_repeated`` (distinct non-null
+    keys on two or more rows). Parquet tables do not enforce any of these.
+    """
+    counts = df.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}_null") for c in not_null],
+        *[F.count_if(F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))).alias(f"{c}_length")
+          for c, n in max_length.items()],
+    ) if (not_null or max_length) else None
+    rules = []
+    if counts is not None:
+        names = [f"{c}_null" for c in not_null] + [f"{c}_length" for c in max_length]
+        stacked = counts.select(F.inline(F.array(*[
+            F.struct(F.lit(prefix + n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in names
+        ])))
+        rules.append(stacked)
+    if key:
+        rules.append(count_repeated_keys(df, key).select(
+            F.lit(prefix + "key_repeated").alias("rule"), F.col("violations").cast("bigint")))
+    out = rules[0]
+    for frame in rules[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -132,6 +132,10 @@ class TableStore:
         self.publish_path(name, path, note, df.schema)
         return df
 
+    def reset(self, name: str, schema: str) -> DataFrame:
+        """Replace a table with an empty one of the given schema (old versions are kept)."""
+        return self.replace(name, self.spark.createDataFrame([], schema), note="reset")
+
     def ensure(self, name: str, empty: DataFrame) -> DataFrame:
         """Create a table from a typed empty frame unless it exists; keep its rows."""
         if not self.exists(name):

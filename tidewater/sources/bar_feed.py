@@ -97,3 +97,15 @@ def feed_keys(feed: DataFrame) -> DataFrame:
         .select(F.col("symbol_norm").alias("symbol"), "trade_date")
         .distinct()
     )
+
+
+def symbol_bars(lines: DataFrame, symbols: DataFrame, as_of, days: int) -> DataFrame:
+    """Valid feed bars of the requested tickers within ``days`` calendar days before
+    ``as_of`` (inclusive); tickers without any line simply have no rows.
+
+    ``symbols`` is a small one-column frame of normalized tickers; the semi join is
+    planned as a broadcast from its size estimate.
+    """
+    start = F.date_sub(F.lit(str(as_of)).cast("date"), days)
+    bars = valid_bars(lines).where((F.col("trade_date") >= start) & (F.col("trade_date") <= F.lit(str(as_of)).cast("date")))
+    return bars.join(symbols.select(F.col("symbol").alias("symbol_norm")), "symbol_norm", "left_semi")

@@ -97,3 +97,71 @@ def clean_wide_batch(wide: DataFrame) -> DataFrame:
             truncate_to_long(F.col("volume")).alias("volume"),
         )
     )
+
+
+def pick_column(df: DataFrame, candidates: list[str]):
+    """The first candidate that exists as a column (even if all null), else null.
+
+    Existence decides, not values: ``coalesce`` would fall through to a later column
+    when the preferred one is null, which is not what is wanted.
+    """
+    present = set(df.columns)
+    for name in candidates:
+        if name in present:
+            return F.col(f"`{name}`").cast("double")
+    return F.lit(None).cast("double")
+
+
+def fetch_window(wide: DataFrame, symbols: list[str], start, end) -> DataFrame:
+    """Long bars of the requested tickers with ``start <= trade_date < end``.
+
+    Each ticker's measures come from its prefixed columns; the bare columns
+    (``close``, ``adj close`` ...) are a fallback only when a single ticker is
+    requested, since with several tickers they cannot say whose values they are.
+    ``Adj Close`` beats ``Adj_Close`` as in the feeds' headers. No symbols gives an
+    empty frame.
+    """
+    dated = wide.withColumn("trade_date", leading_date(F.col("bar_date"))).where(
+        (F.col("trade_date") >= F.lit(str(start)).cast("date")) & (F.col("trade_date") < F.lit(str(end)).cast("date"))
+    )
+    bare = {
+        "open": ["open"], "high": ["high"], "low": ["low"], "close": ["close"],
+        "adj_close": ["adj close", "adj_close"], "volume": ["volume"],
+    }
+    lower = {c.lower(): c for c in wide.columns}
+    structs = []
+    for symbol in symbols:
+        prefix = symbol.lower().replace(".", "_")
+        fields = []
+        for m in MEASURES:
+            names = [f"{prefix}_{m}"] + ([lower[b] for b in bare[m] if b in lower] if len(symbols) == 1 else [])
+            fields.append(nan_to_null(pick_column(wide, names)).alias(m))
+        structs.append(F.struct(F.lit(symbol).alias("symbol"), *fields))
+    if not structs:
+        return dated.select("fetch_id", "row_no", "trade_date").where(F.lit(False)).withColumns(
+            {"symbol": F.lit(None).cast("string"), **{m: F.lit(None).cast("double") for m in MEASURES}}
+        )
+    return dated.select("fetch_id", "row_no", "trade_date", F.inline(F.array(*structs)))
+
+
+def flatten_headers(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Turn two-level headers (a struct column per ticker) into ``TICKER_Field`` columns."""
+    cols = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() == "struct":
+            cols += [F.col(f"`{field.name}`").getField(sub.name).alias(f"{field.name}{sep}{sub.name}")
+                     for sub in field.dataType.fields]
+        else:
+            cols.append(F.col(f"`{field.name}`"))
+    return df.select(*cols)
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Lower-case column names with spaces turned into underscores (``Adj Close`` -> ``adj_close``)."""
+    return df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])
+
+
+def slice_symbol(df: DataFrame, symbol: str, fields: list[str], keep: list[str] = ["date"]) -> DataFrame:
+    """One ticker's measures from field-first headers (a struct column per field whose
+    members are tickers), as plain columns named by field."""
+    return df.select(*keep, *[F.col(f"`{f}`").getField(symbol).alias(f.lower()) for f in fields])
