@@ -160,3 +160,36 @@ def test_snapshot_history(spark, data_dir, hard_deletes):
         closed = bag([(v["sessionid"], v["valid_from"], v["valid_to"], v["closed_by_run"])
                       for v in versions if v["closed_by_run"] is not None])
         check(spark_bag(history.hard_deleted_versions(spark, data_dir)), closed)
+
+
+def test_watched_fetch_window(spark, data_dir):
+    import datetime as dt
+    import json as js
+
+    lists = brute.table(data_dir, "watchlists")
+    watched = set()
+    for text in lists.symbols:
+        try:
+            items = js.loads(text)
+            items = items if isinstance(items, list) else text.split(",")
+        except ValueError:
+            items = text.split(",")
+        watched |= {s.strip().upper() for s in items if s.strip()}
+    start, end = dt.date(2025, 7, 1), dt.date(2026, 7, 1)
+    want = [r for r in brute.wide_long(data_dir) if r[3] in watched and start <= r[2] < end]
+    check(spark_bag(wide.watched_fetch_window(spark, data_dir)), bag(want))
+
+
+def test_session_summary_build(spark, sf_dir):
+    from tidewater.sinks import TableStore
+    from tidewater.workspace import new_run_folder
+
+    store = TableStore(spark, new_run_folder(spark, "build_test"), fresh=True)
+    c = sessions.channels(spark, sf_dir)
+    t = sessions.times(spark, sf_dir)
+    _, failures, published = sessions.build_session_summary(store, c, t)
+    assert published == (failures.count() == 0)
+    unique_c = c.dropDuplicates(["sessionid"])
+    unique_t = t.dropDuplicates(["sessionid"])
+    _, failures, published = sessions.build_session_summary(store, unique_c, unique_t)
+    assert published and failures.count() == 0 and store.read("session_summary").count() > 0

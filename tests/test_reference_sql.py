@@ -49,6 +49,8 @@ CASES = [
     (feed.price_feed_key_status, feed.PRICE_FEED_KEY_STATUS_SQL),
     (feed.feed_merge_prices, feed.FEED_MERGE_PRICES_SQL),
     (feed.recent_bars_merge, feed.RECENT_BARS_SQL),
+    (feed.watched_symbol_bars, feed.WATCHED_SYMBOL_BARS_SQL),
+    (sessions.session_summary_build, sessions.SESSION_SUMMARY_SQL),
 ]
 
 

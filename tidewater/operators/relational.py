@@ -54,17 +54,18 @@ def keep_last(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
 def last_n_per_key(df: DataFrame, key: str, order_col: str, n: int) -> DataFrame:
     """Rows of each key on its ``n`` latest distinct non-null ``order_col`` values.
 
-    ``dense_rank`` with a limit is planned with a partial ``WindowGroupLimit`` before
-    the shuffle, so each task forwards at most ``n`` values per key and a hot key
-    does not carry its whole history through the exchange.
+    The ranking runs over the distinct (key, value) pairs, not over the rows: a key
+    holding a large share of the rows still has only as many pairs as it has
+    distinct values (trading days, for prices), and ``row_number`` with a limit is
+    planned with a partial ``WindowGroupLimit`` before the exchange. The chosen
+    pairs (at most ``n`` per key) are then matched back to the rows by a semi join
+    on (key, value), which spreads a hot key over many values.
     """
+    rows = df.where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
+    pairs = rows.select(key, order_col).distinct()
     ranked = Window.partitionBy(key).orderBy(F.desc(order_col))
-    return (
-        df.where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
-        .withColumn("_rank", F.dense_rank().over(ranked))
-        .where(F.col("_rank") <= n)
-        .drop("_rank")
-    )
+    latest = pairs.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= n).drop("_rank")
+    return rows.join(latest, [key, order_col], "left_semi").select(*df.columns)
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import nan_to_null, normalize_symbol, ntz_literal, truncate_to_long
 from tidewater.operators import maintenance, relational
-from tidewater.plans.settings import RECENT_BARS, RUN_TS
+from tidewater.plans.prices import WATCHED_SYMBOLS_CTE
+from tidewater.plans.settings import FETCH_DAYS, RECENT_BARS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
 from tidewater.sources import bar_feed
 from tidewater.sources.tables import PRICE_COLUMNS, read_table
+from tidewater.sources.watchlists import watched_symbols
 from tidewater.workspace import new_run_folder
 
 
@@ -231,6 +233,19 @@ def recent_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace("recent_bars", replay_recent_fetches(feed(spark, data_dir)))
 
 
+def watched_symbol_bars(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE,
+                        days: int = FETCH_DAYS) -> DataFrame:
+    """Valid feed bars of the watched tickers over the last ``days`` calendar days,
+    each line once: what a per-ticker daily download reads before keeping its
+    latest bars. Tickers with no line are skipped."""
+    symbols = watched_symbols(read_table(spark, data_dir, "watchlists"))
+    bars = bar_feed.symbol_bars(lines(spark, data_dir), symbols, as_of, days)
+    return bars.select(
+        F.col("symbol_norm").alias("symbol"), F.col("bar_ts").alias("trade_datetime"), "open", "high", "low",
+        "close", "volume", "fetch_id", "line_no", "fetched_at",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # What the jobs above return, as plain SQL over the stored tables (run on DuckDB
 # by the tests). FEED_CTES parse the feed: lines once, normalized symbol, the
@@ -350,3 +365,9 @@ last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_
 SELECT symbol, trade_datetime, open, high, low, close, CAST(trunc(volume) AS BIGINT) AS volume,
        TIMESTAMP '2026-07-01 00:00:00' AS load_ts FROM last
 """
+
+WATCHED_SYMBOL_BARS_SQL = "WITH " + FEED_CTES + ", " + WATCHED_SYMBOLS_CTE + """
+SELECT sym AS symbol, bar_ts AS trade_datetime, open, high, low, close, volume, fetch_id, line_no, fetched_at
+FROM valid WHERE sym IN (SELECT symbol FROM watched)
+  AND trade_date >= DATE '2026-07-01' - INTERVAL 420 DAY AND trade_date <= DATE '2026-07-01'
+"""

@@ -338,3 +338,37 @@ GROUP BY sessionid HAVING count(*) > 1
 DISTINCT_USERS_PER_CHANNEL_EXACT_SQL = """
 SELECT channel, count(DISTINCT userid) AS users FROM session_channels GROUP BY channel
 """
+
+
+def cleaned_channels(channel_rows: DataFrame) -> DataFrame:
+    """The channel model: rows with a sessionid, columns in order."""
+    return channel_rows.where(F.col("sessionid").isNotNull()).select("userid", "sessionid", "channel")
+
+
+def cleaned_times(time_rows: DataFrame) -> DataFrame:
+    """The session-time model: rows with a sessionid, columns in order."""
+    return time_rows.where(F.col("sessionid").isNotNull()).select("sessionid", "ts")
+
+
+def build_session_summary(store: TableStore, channel_rows: DataFrame, time_rows: DataFrame,
+                          name: str = "session_summary") -> tuple[DataFrame, DataFrame, bool]:
+    """The layered build: cleaned inputs, the joined summary, then its unique and
+    not-null tests; the summary is published only when no test fails.
+
+    Returns (summary as written, failing test rows, published).
+    """
+    summary = session_summary(cleaned_channels(channel_rows), cleaned_times(time_rows))
+    path = store.write_candidate(name, summary)
+    written = store.spark.read.schema(summary.schema).parquet(path)
+    failures = summary_tests(written)
+    passed = not failures.take(1)
+    if passed:
+        store.publish_path(name, path, "tests passed", summary.schema)
+    return written, failures, passed
+
+
+def session_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the session summary build with its tests; returns the built summary."""
+    store = TableStore(spark, new_run_folder(spark, "session_summary_build"), fresh=True)
+    written, _, _ = build_session_summary(store, channels(spark, data_dir), times(spark, data_dir))
+    return written

@@ -9,3 +9,4 @@ RUN_TS = "2026-07-01 00:00:00"
 LOOKBACK_DAYS = 365
 HORIZON_DAYS = 14
 RECENT_BARS = 180
+FETCH_DAYS = 420

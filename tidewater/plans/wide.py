@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import ntz_literal
 from tidewater.operators import relational
-from tidewater.plans.settings import RUN_TS
+from tidewater.plans.settings import LOOKBACK_DAYS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
 from tidewater.sources import wide_bars
 from tidewater.sources.tables import PRICE_COLUMNS, read_table
+from tidewater.sources.watchlists import watched_symbols
 from tidewater.workspace import new_run_folder
 
 KEY = ["symbol", "trade_date"]
@@ -64,3 +67,16 @@ def wide_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_folder(spark, "wide_bars_upsert"), fresh=True)
     table, _ = apply_wide_fetches(read_table(spark, data_dir, "prices"), wide(spark, data_dir))
     return store.replace("prices", table)
+
+
+def watched_fetch_window(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE,
+                         days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Long bars of the watched tickers that the wide fetches carry, over the
+    ``days`` calendar days before as_of (end exclusive): the window a daily
+    multi-ticker load reads."""
+    watched = [r.symbol for r in watched_symbols(read_table(spark, data_dir, "watchlists")).collect()]
+    w = wide(spark, data_dir)
+    carried = [s for s in sorted(watched) if f"{s.lower().replace('.', '_')}_close" in w.columns]
+    start = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+    window = wide_bars.fetch_window(w, carried, start, as_of)
+    return window.select("fetch_id", "row_no", "trade_date", "symbol", *wide_bars.MEASURES)
