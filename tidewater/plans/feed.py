@@ -51,17 +51,17 @@ def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines delivered more than once within a fetch, and whether the copies agree.
 
-    Copies agree when they hash alike in every column; ``xxhash64`` treats null as
-    null and NaN as NaN, and a per-line count of distinct hashes is a partial
-    aggregate.
+    Copies agree when they hash alike in every column (``xxhash64`` hashes null as
+    null and NaN as NaN): the least and greatest hash of a line are then equal, a
+    plain partial aggregate with no distinct count.
     """
     f = feed(spark, data_dir)
     row_hash = F.xxhash64(*[F.col(c) for c in f.columns])
     return (
         f.groupBy("fetch_id", "line_no")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row_hash).alias("_versions"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi"))
         .where(F.col("copies") > 1)
-        .select("fetch_id", "line_no", "copies", (F.col("_versions") == 1).alias("identical"))
+        .select("fetch_id", "line_no", "copies", (F.col("_lo") == F.col("_hi")).alias("identical"))
     )
 
 
@@ -91,13 +91,13 @@ def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days whose close differs between deliveries: spread and newest value."""
     bars = bar_feed.valid_bars(lines(spark, data_dir))
     per_day = bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(
-        F.count_distinct("close").alias("_closes"),
         F.count_distinct("fetch_id").alias("fetches"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.max_by("close", bar_feed.newest_first_order()).alias("latest_close"),
     )
-    return per_day.where(F.col("_closes") > 1).drop("_closes")
+    # Two or more distinct closes is exactly min != max.
+    return per_day.where(F.col("min_close") != F.col("max_close"))
 
 
 def feed_price_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,19 +167,14 @@ def recent_fetch_batches(feed_rows: DataFrame, keep: int = RECENT_BARS) -> tuple
 
     In a fetch, lines count once, invalid bar times drop, the ``keep`` latest bar
     times stay, then rows with a null or NaN price or volume drop. A fetch left with
-    one (symbol, bar time) twice is rejected. All windows are partitioned by the
-    fetch (a fetch is bounded to a few hundred lines) and share one shuffle.
+    one (symbol, bar time) twice is rejected. The top-``keep`` window is planned with
+    a partial limit before its exchange, so even a very large fetch reaches the
+    final window as at most ``keep`` rows per task; the later windows work on those
+    few rows and reuse the same partitioning.
     """
-    by_fetch = feed_rows.repartition("fetch_id")
-    line_once = Window.partitionBy("fetch_id", "line_no").orderBy(bar_feed.copy_order(feed_rows))
-    lines = (
-        by_fetch.withColumn("_copy", F.row_number().over(line_once))
-        .where(F.col("_copy") == 1)
-        .withColumn("symbol", normalize_symbol(F.col("symbol")))
-    )
-    lines = bar_feed.with_bar_time(lines).withColumn("trade_datetime", F.col("bar_ts")).where(
-        F.col("trade_datetime").isNotNull()
-    )
+    lines = bar_feed.with_bar_time(bar_feed.unique_lines(feed_rows)).withColumns(
+        {"symbol": F.col("symbol_norm"), "trade_datetime": F.col("bar_ts")}
+    ).where(F.col("trade_datetime").isNotNull())
     latest = Window.partitionBy("fetch_id").orderBy(F.desc("trade_datetime"), F.desc("line_no"))
     kept = lines.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= keep)
     prices_ok = F.lit(True)

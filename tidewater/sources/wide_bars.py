@@ -7,10 +7,11 @@ and explodes them in a single pass over the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import leading_date, nan_to_null, truncate_to_long
+from tidewater.operators.relational import keep_first
 
 MEASURES = ["open", "high", "low", "close", "adj_close", "volume"]
 
@@ -63,12 +64,14 @@ def wide_to_long(wide: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
 def adj_close_fallback(long_bars: DataFrame, group: list[str] = ["fetch_id", "symbol"]) -> DataFrame:
     """Copy close into adj_close for a ticker whose fetch has no adjusted value at all.
 
-    A fetch with at least one adjusted value keeps its nulls. The window covers one
-    fetch of one ticker, bounded by the fetch's length (about a year of days).
+    A fetch with at least one adjusted value keeps its nulls. Which (fetch, ticker)
+    pairs have no adjusted value is a partial aggregate (one row per pair), joined
+    back to the rows; a pair with very many rows is never gathered into one task.
     """
-    per_fetch = Window.partitionBy(*group)
-    no_adjusted = F.count("adj_close").over(per_fetch) == 0
-    return long_bars.withColumn("adj_close", F.when(no_adjusted, F.col("close")).otherwise(F.col("adj_close")))
+    has_adjusted = long_bars.groupBy(*group).agg((F.count("adj_close") > 0).alias("_has_adj"))
+    joined = long_bars.join(has_adjusted, group, "inner")
+    filled = F.when(F.col("_has_adj"), F.col("adj_close")).otherwise(F.col("close"))
+    return joined.withColumn("adj_close", filled).select(*long_bars.columns)
 
 
 def clean_wide_batch(wide: DataFrame) -> DataFrame:
@@ -79,11 +82,10 @@ def clean_wide_batch(wide: DataFrame) -> DataFrame:
     ``row_no`` stays and volume is truncated toward zero.
     """
     long_bars = adj_close_fallback(wide_to_long(wide))
-    first_row = Window.partitionBy("fetch_id", "symbol", "trade_date").orderBy("row_no")
+    first_rows = keep_first(long_bars.where(F.col("close").isNotNull()), ["fetch_id", "symbol", "trade_date"],
+                            F.col("row_no"))
     return (
-        long_bars.where(F.col("close").isNotNull())
-        .withColumn("_rn", F.row_number().over(first_row))
-        .where(F.col("_rn") == 1)
+        first_rows
         .select(
             "fetch_id",
             "row_no",
