@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import quality, relational
 from tidewater.sinks import AuditFailed, TableStore
-from tidewater.sources import landed_csv
+from tidewater.sources import csv_files, landed_csv
 from tidewater.sources.tables import SESSION_CHANNEL_SCHEMA, SESSION_TIME_SCHEMA, read_table, table_path
 from tidewater.workspace import new_run_folder
 
@@ -270,6 +270,51 @@ def distinct_users_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct(channels(spark, data_dir), ["channel"], "userid", "users")
 
 
+def load_stage_files(store: TableStore, stage_dir: str, layout: str = "{stage}/{kind}") -> LoadResult:
+    """Load the CSV files of a stage folder (by default ``<stage>/user_session_channel/...``
+    and ``<stage>/session_timestamp/...``; ``layout`` names each kind's folder) into
+    the raw tables, each file all or nothing and never twice; both tables and the
+    record of loaded files switch together."""
+    spark = store.spark
+    channel_table = store.ensure(landed_csv.CHANNEL_KIND, spark.createDataFrame([], SESSION_CHANNEL_SCHEMA))
+    time_table = store.ensure(landed_csv.TIME_KIND, spark.createDataFrame([], SESSION_TIME_SCHEMA))
+    ledger = store.ensure("loaded_files", spark.createDataFrame([], LEDGER_SCHEMA))
+    seen = ledger.select("file_path")
+    paths, tables, records, loaded = {}, {}, [], []
+    for kind, schema, target in [
+        (landed_csv.CHANNEL_KIND, SESSION_CHANNEL_SCHEMA, channel_table),
+        (landed_csv.TIME_KIND, SESSION_TIME_SCHEMA, time_table),
+    ]:
+        kind_dir = layout.format(stage=stage_dir.rstrip("/"), kind=kind)
+        rows, failed, parsed = csv_files.strict_load(spark, kind_dir, schema)
+        rows = rows.join(seen, "file_path", "left_anti")
+        failed = failed.join(seen, "file_path", "left_anti")
+        fresh_rows = store.write_candidate(f"{kind}_loaded", rows)
+        new_rows = spark.read.schema(rows.schema).parquet(fresh_rows)
+        paths[kind] = store.write_candidate(kind, target.unionByName(new_rows.drop("file_path")))
+        tables[kind] = target.schema
+        loaded.append(new_rows.withColumn("table_name", F.lit(kind)))
+        records.append(new_rows.select("file_path").distinct().select(
+            "file_path", F.lit(kind).alias("kind"), F.lit("loaded").alias("status"),
+            F.lit(None).cast("bigint").alias("first_bad_line"), F.lit(None).cast("bigint").alias("bad_lines")))
+        failed_path = store.write_candidate(f"{kind}_failed", failed.select("file_path", "bad_lines"))
+        parsed.unpersist()
+        records.append(spark.read.schema("file_path string, bad_lines bigint").parquet(failed_path).select(
+            "file_path", F.lit(kind).alias("kind"), F.lit("failed").alias("status"),
+            F.lit(None).cast("bigint").alias("first_bad_line"), "bad_lines"))
+    new_record = records[0]
+    for r in records[1:]:
+        new_record = new_record.unionByName(r)
+    ledger_path = store.write_candidate("loaded_files", ledger.unionByName(new_record))
+    for kind, path in paths.items():
+        store.publish_path(kind, path, "stage load", tables[kind])
+    store.publish_path("loaded_files", ledger_path, "stage load", ledger.schema)
+    rows = loaded[0].unionByName(loaded[1], allowMissingColumns=True)
+    failed = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).join(seen, "file_path", "left_anti").where(
+        F.col("status") == "failed")
+    return LoadResult(rows, failed, {kind: store.read(kind) for kind in paths})
+
+
 # ---------------------------------------------------------------- reference SQL
 # Each constant states, in plain SQL over the stored tables, what the job above
 # returns; the tests run it on DuckDB and compare.
