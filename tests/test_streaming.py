@@ -117,3 +117,13 @@ def test_stream_reads_single_landed_file(spark, sf_dir, name, schema):
 
     df = stream_parquet(spark, f"{sf_dir}/{name}.parquet", schema)
     assert df.isStreaming and set(df.columns) == set(spark.read.parquet(f"{sf_dir}/{name}.parquet").columns)
+
+
+def test_feed_log_compaction_keeps_the_table(spark, sf_dir):
+    root = scratch()
+    src = land(f"{sf_dir}/bar_feed.parquet", f"{root}/landing", 4, 0, 2)
+    feed_upsert.run_feed_upsert(spark, src, f"{root}/job", max_files_per_trigger=1)
+    feed_upsert.compact_log(spark, f"{root}/job")
+    land(f"{sf_dir}/bar_feed.parquet", src, 4, 2, 4)
+    table = feed_upsert.run_feed_upsert(spark, src, f"{root}/job", max_files_per_trigger=1)
+    assert_same(table, duck(sf_dir), feed.NEWEST_BAR_TABLE_SQL)

@@ -48,10 +48,19 @@ def newest_bar_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_table(log: BatchLog) -> DataFrame:
-    entries = log.read(_LOG_SCHEMA)
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """The log's view, also its compaction: the newest entry per symbol-day."""
     order = F.struct("fetched_at", "fetch_id", "line_no")
-    return relational.keep_last(entries.drop("batch_id"), ["symbol", "trade_date"], order).select(*COLUMNS)
+    return relational.keep_last(entries, ["symbol", "trade_date"], order)
+
+
+def current_table(log: BatchLog) -> DataFrame:
+    return newest_entries(log.read(_LOG_SCHEMA).drop("batch_id")).select(*COLUMNS)
+
+
+def compact_log(spark: SparkSession, folder: str) -> None:
+    """Fold the update log of a feed-upsert stream into one folder."""
+    BatchLog(spark, f"{folder}/newest_bars").compact(_LOG_SCHEMA, newest_entries)
 
 
 def run_feed_upsert(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int | None = None):
