@@ -193,3 +193,15 @@ def test_session_summary_build(spark, sf_dir):
     unique_t = t.dropDuplicates(["sessionid"])
     _, failures, published = sessions.build_session_summary(store, unique_c, unique_t)
     assert published and failures.count() == 0 and store.read("session_summary").count() > 0
+
+
+@pytest.mark.parametrize("hard_deletes", [True, False])
+def test_replay_equals_run_by_run(spark, data_dir, hard_deletes):
+    from tidewater.operators import history as history_ops
+    from tidewater.sinks import TableStore
+    from tidewater.workspace import new_run_folder
+
+    runs_df = spark.read.parquet(f"{data_dir}/summary_runs.parquet")
+    store = TableStore(spark, new_run_folder(spark, "replay_check"), fresh=True)
+    looped, _ = history.build_history(store, runs_df, hard_deletes=hard_deletes)
+    check(spark_bag(history_ops.replay_history(runs_df, hard_deletes)), spark_bag(looped))

@@ -19,7 +19,7 @@ Applying the same run twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import ntz_literal
@@ -129,3 +129,87 @@ def reject_if_invalid(source: DataFrame, key: str = "sessionid") -> None:
     violation = run_violation(source, key)
     if violation is not None:
         raise CheckFailed(f"snapshot_source_{violation['check']}", violation)
+
+
+def replay_history(runs: DataFrame, hard_deletes: bool = True, key: str = "sessionid") -> DataFrame:
+    """The history after applying every accepted run in ``run_id`` order, in one pass.
+
+    Equivalent to folding :func:`apply_snapshot_run` over the runs, but computed
+    with windows per key (a key holds at most one row per run, so the windows are
+    bounded by the number of runs), which suits backfills over many runs:
+
+    * a key's rows in consecutive accepted runs form a stretch; with hard deletes a
+      missing run ends the stretch, closing its last version at that run's run_ts;
+    * within a stretch a row opens a new version when its ts is greater than every
+      earlier ts of the stretch (the open version's ts), unless the stretch began
+      with a null ts, which nothing is greater than;
+    * the first version of a key opens at its ts (run_ts if null), a returning key
+      at the greater of its ts and the previous stretch's end.
+    """
+    # One row per run reaches the driver, to number the accepted runs in order.
+    checked = run_checks(runs, key).orderBy("run_id").collect()
+    numbered = [(r.run_id, r.run_ts, i) for i, r in enumerate(
+        (r for r in checked if not r.null_keys and not r.repeated_keys), start=1)]
+    accepted = runs.sparkSession.createDataFrame(numbered, "run_id bigint, run_ts timestamp_ntz, seq int")
+    rows = runs.select("run_id", key, "userid", "channel", "ts").join(accepted, "run_id")
+    by_key = Window.partitionBy(key).orderBy("seq")
+    prev_seq = F.lag("seq").over(by_key)
+    if hard_deletes:
+        starts = prev_seq.isNull() | (F.col("seq") > prev_seq + 1)
+    else:
+        starts = prev_seq.isNull()
+    rows = rows.withColumn("_starts", starts).withColumn(
+        "stretch", F.sum(F.col("_starts").cast("int")).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    in_stretch = Window.partitionBy(key, "stretch").orderBy("seq")
+    before = in_stretch.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns(
+        {
+            "_first_ts": F.first("ts").over(whole),
+            "_max_before": F.max("ts").over(before),
+            "_stretch_end_seq": F.max("seq").over(whole),
+        }
+    )
+    opens = F.col("_starts") | (
+        F.col("_first_ts").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") > F.col("_max_before"))
+    )
+    versions = rows.where(opens)
+    # End of each stretch: the run after its last present run, when there is one.
+    ends = (
+        versions.select(key, "stretch", "_stretch_end_seq").distinct()
+        .join(accepted.select(F.col("seq").alias("_end_seq"), F.col("run_ts").alias("_end_ts"),
+                              F.col("run_id").alias("_end_run")),
+              F.col("_end_seq") == F.col("_stretch_end_seq") + 1, "left")
+    ) if hard_deletes else None
+    key_window = Window.partitionBy(key).orderBy("seq")
+    stretch_window = Window.partitionBy(key, "stretch").orderBy("seq")
+    if hard_deletes:
+        versions = versions.join(ends.select(key, "stretch", "_end_ts", "_end_run"), [key, "stretch"], "left")
+        prev_end = F.lag("_end_ts").over(key_window)
+        versions = versions.withColumn("_prev_end", F.when(F.col("_starts"), prev_end))
+        versions = versions.withColumn(
+            "_prev_end", F.last("_prev_end", ignorenulls=True).over(key_window.rowsBetween(Window.unboundedPreceding, 0))
+        )
+    else:
+        versions = versions.withColumns({"_end_ts": F.lit(None).cast("timestamp_ntz"),
+                                         "_end_run": F.lit(None).cast("bigint"),
+                                         "_prev_end": F.lit(None).cast("timestamp_ntz")})
+    first_of_key = F.col("stretch") == 1
+    start = (
+        F.when(~F.col("_starts"), F.col("ts"))
+        .when(first_of_key, F.coalesce(F.col("ts"), F.col("run_ts")))
+        .otherwise(F.when(F.col("ts").isNull(), F.col("_prev_end")).otherwise(F.greatest("ts", "_prev_end")))
+    )
+    versions = versions.withColumn("valid_from", start)
+    next_from = F.lead("valid_from").over(stretch_window)
+    closed_by_absence = next_from.isNull() & F.col("_end_ts").isNotNull()
+    return versions.select(
+        "userid",
+        key,
+        "channel",
+        "ts",
+        "valid_from",
+        F.coalesce(next_from, F.col("_end_ts")).alias("valid_to"),
+        F.when(closed_by_absence, F.col("_end_run")).cast("bigint").alias("closed_by_run"),
+    )

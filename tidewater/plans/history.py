@@ -53,17 +53,27 @@ def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.select(*OUTPUT)
 
 
+def backfill_history(store: TableStore, runs: DataFrame, hard_deletes: bool = True,
+                     name: str = "snapshot_session_summary") -> DataFrame:
+    """Rebuild the history from all runs in one pass and publish it once.
+
+    Gives the same table as :func:`build_history`; use it to backfill many runs,
+    where applying them one by one would rewrite the whole history per run.
+    """
+    return store.replace(name, history.replay_history(runs, hard_deletes), note="backfill")
+
+
 def timestamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history under the timestamp rule alone; vanished sessions stay open."""
-    store = TableStore(spark, new_run_folder(spark, "snapshot_scd2"))
-    final, _ = build_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=False)
+    store = TableStore(spark, new_run_folder(spark, "snapshot_scd2"), fresh=True)
+    final = backfill_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=False)
     return final.select(*OUTPUT)
 
 
 def hard_deleted_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions closed because their session left the source, with the closing run."""
     store = TableStore(spark, new_run_folder(spark, "snapshot_hard_deletes"), fresh=True)
-    final, _ = build_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=True)
+    final = backfill_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=True)
     return final.where(F.col("closed_by_run").isNotNull()).select(
         "sessionid", "valid_from", "valid_to", "closed_by_run"
     )

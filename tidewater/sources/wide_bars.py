@@ -45,9 +45,8 @@ def wide_to_long(wide: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     dated = wide.withColumn("trade_date", leading_date(F.col("bar_date"))).where(F.col("trade_date").isNotNull())
     measure_types = {m: "double" for m in measures}
     if not prefixes:
-        fields = ", ".join(f"{m} {t}" for m, t in measure_types.items())
-        return dated.select("fetch_id", "row_no", "trade_date").where(F.lit(False)).crossJoin(
-            wide.sparkSession.createDataFrame([], f"symbol string, {fields}")
+        return dated.select("fetch_id", "row_no", "trade_date").where(F.lit(False)).withColumns(
+            {"symbol": F.lit(None).cast("string"), **{m: F.lit(None).cast(t) for m, t in measure_types.items()}}
         )
     per_ticker = F.array(
         *[
