@@ -28,8 +28,14 @@ _LOG_SCHEMA = (
 
 
 def newest_bar_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: per symbol-day, the winning line so far."""
-    bars = bar_feed.valid_bars(lines.dropDuplicates(bar_feed.LINE_KEY))
+    """Streaming aggregate: per symbol-day, the winning line so far.
+
+    A line delivered twice needs no separate de-duplication state: its copies tie on
+    (fetched_at, fetch_id, line_no) and a hash of the copy's values breaks the tie,
+    so the winner is the same whatever the arrival order or batching, and the state
+    holds one small row per symbol-day.
+    """
+    bars = bar_feed.valid_bars(lines)
     winner = F.max_by(
         F.struct(
             nan_to_null(F.col("open")).alias("open"),
@@ -41,7 +47,7 @@ def newest_bar_updates(lines: DataFrame) -> DataFrame:
             F.col("fetch_id"),
             F.col("line_no"),
         ),
-        bar_feed.newest_first_order(),
+        F.struct(bar_feed.newest_first_order(), F.xxhash64(bar_feed.copy_order(lines)).alias("copy")),
     )
     return bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(winner.alias("w")).select(
         "symbol", "trade_date", "w.*"
