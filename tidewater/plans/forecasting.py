@@ -18,7 +18,12 @@ from tidewater.plans import prices as prices_sql
 from tidewater.plans.settings import HORIZON_DAYS, LOOKBACK_DAYS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
 from tidewater.sources.tables import FORECASTS_SCHEMA, read_table
-from tidewater.sources.watchlists import symbols_table, watched_symbols, watchlist_settings
+from tidewater.sources.watchlists import (
+    symbols_table,
+    watched_symbols,
+    watchlist_settings,
+    watchlist_symbols_with_settings,
+)
 from tidewater.workspace import new_run_folder
 
 FORECAST_COLUMNS = ["symbol", "ts", "predicted_close", "model_name", "trained_at", "horizon_d", "load_ts"]
@@ -78,14 +83,11 @@ def stored_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_watchlist_forecasts(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE) -> DataFrame:
     """Drift forecasts for every watchlist with its own lookback and horizon."""
     watchlists = read_table(spark, data_dir, "watchlists")
-    lists = symbols_table(watchlists).join(watchlist_settings(watchlists), "watchlist_id")
-    group = ["watchlist_id"]
+    lists = watchlist_symbols_with_settings(watchlists)
+    # The horizon rides along as a grouping column, so no join brings it back.
+    group = ["watchlist_id", "horizon_days"]
     training = forecast.training_set(read_table(spark, data_dir, "prices"), lists, as_of, 0, group)
-    stats = forecast.series_stats(training, group).join(lists.select(
-        "watchlist_id", F.col("symbol").alias("series"), "horizon_days"), ["watchlist_id", "series"])
-    fit = forecast.fit_drift(stats, group).join(
-        stats.select("watchlist_id", "series", "horizon_days"), ["watchlist_id", "series"]
-    )
+    fit = forecast.fit_drift(forecast.series_stats(training, group), group)
     return forecast.predict_drift(fit, "horizon_days", group).select(
         "watchlist_id", "symbol", "ts", "predicted_close", "horizon_d"
     )
@@ -102,7 +104,7 @@ def training_readiness(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE
     """Per watchlist: its training row count and whether forecasting runs or is skipped."""
     watchlists = read_table(spark, data_dir, "watchlists")
     settings = watchlist_settings(watchlists)
-    lists = symbols_table(watchlists).join(settings, "watchlist_id")
+    lists = watchlist_symbols_with_settings(watchlists)
     training = forecast.training_set(read_table(spark, data_dir, "prices"), lists, as_of, 0, ["watchlist_id"])
     counts = training.groupBy("watchlist_id").agg(F.count(F.lit(1)).alias("training_rows"))
     rows = F.coalesce(F.col("training_rows"), F.lit(0).cast("bigint"))

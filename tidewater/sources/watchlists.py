@@ -14,11 +14,10 @@ DEFAULT_HORIZON_DAYS = 14
 def symbols_table(watchlists: DataFrame) -> DataFrame:
     """One row per (watchlist_id, symbol), symbols normalized and listed once per list.
 
-    A repeated ``watchlist_id`` (which the table does not promise against) is folded
-    so that each symbol still appears once per list.
+    ``watchlist_id`` identifies a list (one row per id) and :func:`symbol_list`
+    already drops repeats within a list, so no shuffle is needed here.
     """
-    exploded = watchlists.select("watchlist_id", F.explode(symbol_list(F.col("symbols"))).alias("symbol"))
-    return exploded.distinct()
+    return watchlists.select("watchlist_id", F.explode(symbol_list(F.col("symbols"))).alias("symbol"))
 
 
 def watched_symbols(watchlists: DataFrame) -> DataFrame:
@@ -33,7 +32,18 @@ def watched_symbols(watchlists: DataFrame) -> DataFrame:
 
 def watchlist_settings(watchlists: DataFrame) -> DataFrame:
     """(watchlist_id, lookback_days, horizon_days) with the defaults filled in."""
-    return watchlists.groupBy("watchlist_id").agg(
-        F.coalesce(F.max("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS)).alias("lookback_days"),
-        F.coalesce(F.max("horizon_days"), F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days"),
+    return watchlists.select(
+        "watchlist_id",
+        F.coalesce(F.col("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS)).alias("lookback_days"),
+        F.coalesce(F.col("horizon_days"), F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days"),
+    )
+
+
+def watchlist_symbols_with_settings(watchlists: DataFrame) -> DataFrame:
+    """(watchlist_id, symbol, lookback_days, horizon_days) in one pass over the lists."""
+    return watchlists.select(
+        "watchlist_id",
+        F.explode(symbol_list(F.col("symbols"))).alias("symbol"),
+        F.coalesce(F.col("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS)).alias("lookback_days"),
+        F.coalesce(F.col("horizon_days"), F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days"),
     )
