@@ -205,3 +205,40 @@ def test_replay_equals_run_by_run(spark, data_dir, hard_deletes):
     store = TableStore(spark, new_run_folder(spark, "replay_check"), fresh=True)
     looped, _ = history.build_history(store, runs_df, hard_deletes=hard_deletes)
     check(spark_bag(history_ops.replay_history(runs_df, hard_deletes)), spark_bag(looped))
+
+
+def test_wide_fetch_report(spark, data_dir):
+    from collections import Counter as C
+
+    written = C(r[0] for r in brute.wide_clean(data_dir))
+    read = brute.table(data_dir, "wide_bars").groupby("fetch_id").size().to_dict()
+    want = [(f, n, written.get(f, 0)) for f, n in read.items()]
+    check(spark_bag(wide.wide_fetch_report(spark, data_dir)), bag(want))
+
+
+def test_recent_fetch_rejections(spark, sf_dir):
+    # Copies of a line are identical in these tables, so any copy stands for the line.
+    import datetime as dt
+    import math
+    from collections import Counter as C
+
+    from tidewater.plans import feed
+
+    lines = brute.table(sf_dir, "bar_feed").drop_duplicates(["fetch_id", "line_no"])
+    want = []
+    for fetch_id, rows in lines.groupby("fetch_id"):
+        parsed = []
+        for r in rows.itertuples():
+            try:
+                ts = dt.datetime.fromisoformat(r.bar_time[:19].replace("T", " ")) if isinstance(r.bar_time, str) else None
+            except ValueError:
+                ts = None
+            if ts is not None:
+                parsed.append((ts, r.line_no, r))
+        top = sorted(parsed, key=lambda x: (x[0], x[1]), reverse=True)[:180]
+        complete = [(r.symbol.strip().upper(), ts) for ts, _, r in top
+                    if all(v is not None and not math.isnan(v) for v in (r.open, r.high, r.low, r.close, r.volume))]
+        repeated = sum(n for n in C(complete).values() if n > 1)
+        if repeated:
+            want.append((fetch_id, repeated))
+    check(spark_bag(feed.rejected_recent_fetches(spark, sf_dir)), bag(want))

@@ -366,3 +366,10 @@ SELECT sym AS symbol, bar_ts AS trade_datetime, open, high, low, close, volume,
 FROM valid WHERE sym IN (SELECT symbol FROM watched)
   AND trade_date >= DATE '2026-07-01' - INTERVAL 420 DAY AND trade_date <= DATE '2026-07-01'
 """
+
+
+def rejected_recent_fetches(spark: SparkSession, data_dir: str, keep: int = RECENT_BARS) -> DataFrame:
+    """Per-ticker fetches the recent-bars merge rejects because, after keeping their
+    latest bars and dropping incomplete ones, a (symbol, bar time) occurs twice."""
+    _, rejected = recent_fetch_batches(feed(spark, data_dir), keep)
+    return rejected.select("fetch_id", "repeated_rows")

@@ -80,3 +80,9 @@ def watched_fetch_window(spark: SparkSession, data_dir: str, as_of: str = RUN_DA
     start = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
     window = wide_bars.fetch_window(w, carried, start, as_of)
     return window.select("fetch_id", "row_no", "trade_date", "symbol", *wide_bars.MEASURES)
+
+
+def wide_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wide fetch: rows read and long rows written by its upsert run."""
+    _, report = apply_wide_fetches(read_table(spark, data_dir, "prices"), wide(spark, data_dir))
+    return report.select("fetch_id", "rows_read", "rows_written")
