@@ -29,10 +29,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
-    """Create (or reuse) a session with :data:`RECOMMENDED_CONF`."""
-    builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app: str = "tidewater") -> SparkSession:
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF`.
+
+    Without ``master`` the launcher's master is used (``spark-submit --master``, or
+    local mode for a plain Python process); without ``shuffle_partitions`` the
+    cluster's setting stays, with adaptive execution sizing partitions at run time.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
