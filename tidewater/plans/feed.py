@@ -13,7 +13,8 @@ from tidewater.plans.prices import WATCHED_SYMBOLS_CTE
 from tidewater.plans.settings import FETCH_DAYS, RECENT_BARS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
 from tidewater.sources import bar_feed
-from tidewater.sources.tables import PRICE_COLUMNS, read_table
+from tidewater.sinks.monthly_table import MonthlyTable
+from tidewater.sources.tables import PRICE_COLUMNS, PRICES_SCHEMA, read_table, table_path
 from tidewater.sources.watchlists import watched_symbols
 from tidewater.workspace import new_run_folder
 
@@ -135,16 +136,20 @@ def price_feed_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- applying the feed
 
 
-def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS) -> DataFrame:
-    """MERGE the newest valid feed bar of each symbol-day into the price table.
+def feed_merge_batch(feed_rows: DataFrame) -> DataFrame:
+    """The merge batch: the newest valid bar per symbol-day, each line once."""
+    return bar_feed.newest_bar_per_day(bar_feed.unique_lines(feed_rows)).select(
+        "symbol", "trade_date", "open", "high", "low", "close", "volume"
+    )
+
+
+def merge_bars(price_rows: DataFrame, batch: DataFrame, run_ts=RUN_TS) -> DataFrame:
+    """MERGE a bar batch into price rows on (symbol, trade_date).
 
     Matched rows take open, high, low, close and volume (NaN is null and
     overwrites) and keep adj_close; new keys are inserted with a null adj_close;
     every written row gets ``load_ts = run_ts``. Rerunning gives the same table.
     """
-    batch = bar_feed.newest_bar_per_day(bar_feed.unique_lines(feed_rows)).select(
-        "symbol", "trade_date", "open", "high", "low", "close", "volume"
-    )
     merged = maintenance.merge_upsert(
         price_rows.select(*PRICE_COLUMNS),
         batch,
@@ -155,11 +160,17 @@ def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS
     return merged.select(*PRICE_COLUMNS)
 
 
+def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS) -> DataFrame:
+    """The whole price table after merging the feed's newest bars (see :func:`merge_bars`)."""
+    return merge_bars(price_rows, feed_merge_batch(feed_rows), run_ts)
+
+
 def feed_merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the price table and publish the result in one step."""
-    store = TableStore(spark, new_run_folder(spark, "feed_merge_prices"), fresh=True)
-    merged = merge_newest_bars(read_table(spark, data_dir, "prices"), feed(spark, data_dir))
-    return store.replace("prices", merged)
+    """Merge the feed into the price table, rewriting only the months the feed touches."""
+    table = MonthlyTable(spark, new_run_folder(spark, "feed_merge_prices"), "trade_date", PRICES_SCHEMA)
+    table.adopt(table_path(data_dir, "prices"))
+    table.upsert(feed_merge_batch(feed(spark, data_dir)), lambda current, batch: merge_bars(current, batch))
+    return table.read()
 
 
 def recent_fetch_batches(feed_rows: DataFrame, keep: int = RECENT_BARS) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,9 @@ from tidewater.operators import relational
 from tidewater.plans.settings import LOOKBACK_DAYS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
 from tidewater.sources import wide_bars
-from tidewater.sources.tables import PRICE_COLUMNS, read_table
+from tidewater.operators import maintenance
+from tidewater.sinks.monthly_table import MonthlyTable
+from tidewater.sources.tables import PRICE_COLUMNS, PRICES_SCHEMA, read_table, table_path
 from tidewater.sources.watchlists import watched_symbols
 from tidewater.workspace import new_run_folder
 
@@ -62,11 +64,28 @@ def apply_wide_fetches(price_rows: DataFrame, wide_rows: DataFrame, run_ts=RUN_T
     return table, read.join(report, "fetch_id", "left").fillna(0, ["rows_written"])
 
 
+def newest_wide_rows(wide_rows: DataFrame, run_ts=RUN_TS) -> DataFrame:
+    """Per (symbol, trade_date), the cleaned row of the greatest fetch, stamped with run_ts."""
+    batch = wide_bars.clean_wide_batch(wide_rows)
+    newest = relational.keep_last(
+        batch.select("symbol", "trade_date", "fetch_id", "open", "high", "low", "close", "adj_close", "volume"),
+        KEY,
+        F.col("fetch_id"),
+    ).withColumn("load_ts", ntz_literal(run_ts))
+    return newest.select(*PRICE_COLUMNS)
+
+
 def wide_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every wide fetch into the price table and publish it in one step."""
-    store = TableStore(spark, new_run_folder(spark, "wide_bars_upsert"), fresh=True)
-    table, _ = apply_wide_fetches(read_table(spark, data_dir, "prices"), wide(spark, data_dir))
-    return store.replace("prices", table)
+    """Upsert every wide fetch into the price table, rewriting only the touched months.
+
+    The price table is adopted in place; each touched month becomes visible in one
+    step when its manifest entry is appended.
+    """
+    table = MonthlyTable(spark, new_run_folder(spark, "wide_bars_upsert"), "trade_date", PRICES_SCHEMA)
+    table.adopt(table_path(data_dir, "prices"))
+    batch = newest_wide_rows(wide(spark, data_dir))
+    table.upsert(batch, lambda current, rows: maintenance.upsert_delete_insert(current, rows, KEY))
+    return table.read()
 
 
 def watched_fetch_window(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE,
