@@ -242,3 +242,20 @@ def test_recent_fetch_rejections(spark, sf_dir):
         if repeated:
             want.append((fetch_id, repeated))
     check(spark_bag(feed.rejected_recent_fetches(spark, sf_dir)), bag(want))
+
+
+def test_history_store_rerun_changes_nothing(spark, sf_dir):
+    from tidewater.operators import history as history_ops
+    from tidewater.sinks.history_store import HistoryStore
+    from tidewater.workspace import new_run_folder
+
+    runs = spark.read.parquet(f"{sf_dir}/summary_runs.parquet")
+    store = HistoryStore(spark, new_run_folder(spark, "history_rerun"), history_ops.HISTORY_SCHEMA)
+    first, report = history.build_history(store, runs.where("run_id <= 3"))
+    assert [r["status"] for r in report] == ["applied"] * 3
+    final, report = history.build_history(store, runs)
+    assert [r["status"] for r in report][:3] == ["already applied"] * 3
+    again, report = history.build_history(HistoryStore(spark, store.root, history_ops.HISTORY_SCHEMA), runs)
+    assert all(r["status"] != "applied" for r in report)
+    check(spark_bag(again), spark_bag(final))
+    check(spark_bag(final), spark_bag(history_ops.replay_history(runs, True)))

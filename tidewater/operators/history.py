@@ -60,9 +60,34 @@ def apply_snapshot_run(
     hard_deletes: bool = True,
 ) -> DataFrame:
     """The history after one accepted run (see the module rules)."""
-    run_ts_col = ntz_literal(run_ts)
     opened = history.where(F.col("valid_to").isNull())
     closed = history.where(F.col("valid_to").isNotNull())
+    newly_closed, still_open = snapshot_changes(
+        opened, closed, source, run_ts, run_id, key, values, updated_at, hard_deletes
+    )
+    columns = history.columns
+    return closed.select(*columns).unionByName(newly_closed.select(*columns)).unionByName(still_open.select(*columns))
+
+
+def snapshot_changes(
+    opened: DataFrame,
+    closed: DataFrame,
+    source: DataFrame,
+    run_ts,
+    run_id: int | None = None,
+    key: str = "sessionid",
+    values: list[str] = ["userid", "channel"],
+    updated_at: str = "ts",
+    hard_deletes: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """What one run changes: (versions it closes, open versions after it).
+
+    Closed versions never change again, so a history can keep them append-only and
+    rewrite only the open ones; ``closed`` is only read, for the last close time of
+    keys that return.
+    """
+    run_ts_col = ntz_literal(run_ts)
+    history = opened
     last_closed = closed.groupBy(key).agg(F.max("valid_to").alias("_last_valid_to"))
 
     src = source.select(key, *values, updated_at).select(
@@ -103,7 +128,9 @@ def apply_snapshot_run(
         F.lit(None).cast("bigint").alias("closed_by_run"),
     )
     columns = history.columns
-    return closed.select(*columns).unionByName(kept_open.select(*columns)).unionByName(new_versions.select(*columns))
+    newly_closed = kept_open.where(F.col("valid_to").isNotNull()).select(*columns)
+    still_open = kept_open.where(F.col("valid_to").isNull()).select(*columns).unionByName(new_versions.select(*columns))
+    return newly_closed, still_open
 
 
 def run_checks(runs: DataFrame, key: str = "sessionid") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import history
 from tidewater.sinks import TableStore
+from tidewater.sinks.history_store import HistoryStore
 from tidewater.sources.tables import read_table
 from tidewater.workspace import new_run_folder
 
@@ -20,35 +21,49 @@ OUTPUT = ["userid", "sessionid", "channel", "ts", "valid_from", "valid_to"]
 
 
 def build_history(
-    store: TableStore,
+    store: TableStore | HistoryStore,
     runs: DataFrame,
     hard_deletes: bool = True,
     name: str = "snapshot_session_summary",
 ) -> tuple[DataFrame, list[dict]]:
-    """Apply every run in order; return the final history and a per-run report."""
-    spark = store.spark
-    current = store.ensure(name, history.empty_history(spark))
-    applied = set()
+    """Apply every run not yet applied, in run_id order; return the history and a report.
+
+    With a :class:`HistoryStore` each run appends the versions it closes and
+    rewrites only the open ones; with a :class:`TableStore` the whole history is
+    written per run.
+    """
+    spark = runs.sparkSession
     report = []
     run_list = history.run_checks(runs).orderBy("run_id").collect()
+    incremental = isinstance(store, HistoryStore)
+    applied = store.applied_runs() if incremental else set()
+    current = None if incremental else store.ensure(name, history.empty_history(spark))
     for run in run_list:
         if run.run_id in applied:
+            report.append({"run_id": run.run_id, "status": "already applied"})
             continue
         if run.null_keys or run.repeated_keys:
             report.append({"run_id": run.run_id, "status": "rejected", "null_keys": run.null_keys,
                            "repeated_keys": run.repeated_keys, "sessionid": run.first_repeated})
             continue
         source = runs.where(F.col("run_id") == run.run_id).select("userid", "sessionid", "channel", "ts")
-        nxt = history.apply_snapshot_run(current, source, run.run_ts, run.run_id, hard_deletes=hard_deletes)
-        current = store.replace(name, nxt, note=f"run {run.run_id}")
+        if incremental:
+            newly_closed, still_open = history.snapshot_changes(
+                store.open_versions(), store.closed_versions(), source, run.run_ts, run.run_id,
+                hard_deletes=hard_deletes,
+            )
+            store.record_run(run.run_id, newly_closed, still_open)
+        else:
+            nxt = history.apply_snapshot_run(current, source, run.run_ts, run.run_id, hard_deletes=hard_deletes)
+            current = store.replace(name, nxt, note=f"run {run.run_id}")
         applied.add(run.run_id)
         report.append({"run_id": run.run_id, "status": "applied"})
-    return current, report
+    return (store.read() if incremental else current), report
 
 
 def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full type-2 history: changed sessions close at the new ts, vanished ones at run_ts."""
-    store = TableStore(spark, new_run_folder(spark, "session_history"), fresh=True)
+    store = HistoryStore(spark, new_run_folder(spark, "session_history"), history.HISTORY_SCHEMA)
     final, _ = build_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=True)
     return final.select(*OUTPUT)
 
