@@ -17,7 +17,8 @@ from tidewater.operators import forecast, maintenance, relational
 from tidewater.plans import prices as prices_sql
 from tidewater.plans.settings import HORIZON_DAYS, LOOKBACK_DAYS, RUN_DATE, RUN_TS
 from tidewater.sinks import TableStore
-from tidewater.sources.tables import FORECASTS_SCHEMA, read_table
+from tidewater.sinks.monthly_table import MonthlyTable
+from tidewater.sources.tables import FORECASTS_SCHEMA, read_table, table_path
 from tidewater.sources.watchlists import (
     symbols_table,
     watched_symbols,
@@ -169,11 +170,12 @@ def final_table(prices: DataFrame, forecasts: DataFrame, symbols: DataFrame, run
 
 
 def forecast_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge this run's drift forecasts into the stored forecast table."""
-    new_rows = drift_predictions(spark, data_dir)
-    merged = merge_forecasts(read_table(spark, data_dir, "forecasts"), new_rows)
-    store = TableStore(spark, new_run_folder(spark, "forecast_merge"), fresh=True)
-    return store.replace("forecasts", merged)
+    """Merge this run's drift forecasts into the stored forecast table, rewriting only
+    the months the new forecasts fall in."""
+    table = MonthlyTable(spark, new_run_folder(spark, "forecast_merge"), "ts", FORECASTS_SCHEMA)
+    table.adopt(table_path(data_dir, "forecasts"))
+    table.upsert(drift_predictions(spark, data_dir), lambda current, new: merge_forecasts(current, new))
+    return table.read()
 
 
 def publish_final_prices_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +200,7 @@ def run_price_forecast(
     store: TableStore,
     prices: DataFrame,
     watchlists: DataFrame,
-    forecasts: DataFrame,
+    forecasts: DataFrame | MonthlyTable,
     as_of=RUN_DATE,
     run_ts=RUN_TS,
     lookback_days: int = LOOKBACK_DAYS,
@@ -209,7 +211,9 @@ def run_price_forecast(
     1. Training rows of the watched symbols within the lookback; when there are none
        the run ends as ``skipped`` without touching any table.
     2. One drift fit per series; series that cannot be fitted are reported.
-    3. The forecasts are merged into the forecast table, written as a new version.
+    3. The forecasts are merged into the forecast table: given a :class:`MonthlyTable`,
+       only the months of the new forecasts are rewritten; given a DataFrame, the
+       merged table is written to the store as a new version.
     4. Actuals plus the merged forecasts of the watched symbols replace the
        published table in one step.
     """
@@ -222,7 +226,11 @@ def run_price_forecast(
     new_rows = forecast.forecast_rows(
         forecast.predict_drift(forecast.fit_drift(stats), horizon), forecast.DRIFT, run_ts
     )
-    merged = store.replace("forecasts", merge_forecasts(forecasts, new_rows, run_ts))
+    if isinstance(forecasts, MonthlyTable):
+        forecasts.upsert(new_rows, lambda current, new: merge_forecasts(current, new, run_ts))
+        merged = forecasts.read()
+    else:
+        merged = store.replace("forecasts", merge_forecasts(forecasts, new_rows, run_ts))
     published = store.replace("final_prices_forecast", final_table(prices, merged, symbols, run_ts))
     return ForecastRun("published", n_training, published, merged, forecast.skipped_series(stats))
 
@@ -230,11 +238,12 @@ def run_price_forecast(
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship daily job: forecast the watched symbols and publish actuals plus
     forecasts. Returns the published table (empty when the run was skipped)."""
-    store = TableStore(spark, new_run_folder(spark, "price_forecast"), fresh=True)
+    folder = new_run_folder(spark, "price_forecast")
+    store = TableStore(spark, folder, fresh=True)
+    forecasts = MonthlyTable(spark, f"{folder}/forecasts", "ts", FORECASTS_SCHEMA)
+    forecasts.adopt(table_path(data_dir, "forecasts"))
     prices = read_table(spark, data_dir, "prices")
-    run = run_price_forecast(
-        store, prices, read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "forecasts")
-    )
+    run = run_price_forecast(store, prices, read_table(spark, data_dir, "watchlists"), forecasts)
     if run.published is None:
         return spark.createDataFrame([], ", ".join(
             ["symbol string", "ts date", "close double", "source string", "model_name string",
