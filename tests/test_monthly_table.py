@@ -38,3 +38,16 @@ def test_partial_rewrite_and_rerun(spark):
     reopened = MonthlyTable(spark, f"{root}/table", "trade_date", SCHEMA)
     assert rows(reopened.read()) == want
     assert rows(reopened.read_months(["2026-02"])) == [(D(2026, 2, 5), "A", 2.0)]
+
+
+def test_wide_batch_becomes_a_new_base(spark):
+    root = new_run_folder(spark, "monthly_full")
+    spark.createDataFrame([(D(2026, 1, 5), "A", 1.0), (D(2026, 2, 5), "A", 2.0)], SCHEMA).write.parquet(f"{root}/base")
+    table = MonthlyTable(spark, f"{root}/table", "trade_date", SCHEMA, fresh=True)
+    table.adopt(f"{root}/base")
+    table.upsert(spark.createDataFrame([(D(2026, 3, 5), "A", 3.0)], SCHEMA), upsert)
+    batch = spark.createDataFrame([(D(2026, 1, 5), "A", 10.0), (D(2026, 4, 5), "B", 4.0)], SCHEMA)
+    table.upsert(batch, upsert, full_rewrite_months=1)
+    assert table.rewritten_months() == []
+    assert rows(table.read()) == [(D(2026, 1, 5), "A", 10.0), (D(2026, 2, 5), "A", 2.0), (D(2026, 3, 5), "A", 3.0),
+                                  (D(2026, 4, 5), "B", 4.0)]

@@ -167,7 +167,7 @@ def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS
 
 def feed_merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the price table, rewriting only the months the feed touches."""
-    table = MonthlyTable(spark, new_run_folder(spark, "feed_merge_prices"), "trade_date", PRICES_SCHEMA)
+    table = MonthlyTable(spark, new_run_folder(spark, "feed_merge_prices"), "trade_date", PRICES_SCHEMA, fresh=True)
     table.adopt(table_path(data_dir, "prices"))
     table.upsert(feed_merge_batch(feed(spark, data_dir)), lambda current, batch: merge_bars(current, batch))
     return table.read()

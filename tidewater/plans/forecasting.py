@@ -172,7 +172,7 @@ def final_table(prices: DataFrame, forecasts: DataFrame, symbols: DataFrame, run
 def forecast_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this run's drift forecasts into the stored forecast table, rewriting only
     the months the new forecasts fall in."""
-    table = MonthlyTable(spark, new_run_folder(spark, "forecast_merge"), "ts", FORECASTS_SCHEMA)
+    table = MonthlyTable(spark, new_run_folder(spark, "forecast_merge"), "ts", FORECASTS_SCHEMA, fresh=True)
     table.adopt(table_path(data_dir, "forecasts"))
     table.upsert(drift_predictions(spark, data_dir), lambda current, new: merge_forecasts(current, new))
     return table.read()
@@ -240,7 +240,7 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts. Returns the published table (empty when the run was skipped)."""
     folder = new_run_folder(spark, "price_forecast")
     store = TableStore(spark, folder, fresh=True)
-    forecasts = MonthlyTable(spark, f"{folder}/forecasts", "ts", FORECASTS_SCHEMA)
+    forecasts = MonthlyTable(spark, f"{folder}/forecasts", "ts", FORECASTS_SCHEMA, fresh=True)
     forecasts.adopt(table_path(data_dir, "forecasts"))
     prices = read_table(spark, data_dir, "prices")
     run = run_price_forecast(store, prices, read_table(spark, data_dir, "watchlists"), forecasts)

@@ -81,7 +81,7 @@ def wide_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The price table is adopted in place; each touched month becomes visible in one
     step when its manifest entry is appended.
     """
-    table = MonthlyTable(spark, new_run_folder(spark, "wide_bars_upsert"), "trade_date", PRICES_SCHEMA)
+    table = MonthlyTable(spark, new_run_folder(spark, "wide_bars_upsert"), "trade_date", PRICES_SCHEMA, fresh=True)
     table.adopt(table_path(data_dir, "prices"))
     batch = newest_wide_rows(wide(spark, data_dir))
     table.upsert(batch, lambda current, rows: maintenance.upsert_delete_insert(current, rows, KEY))

@@ -31,12 +31,13 @@ def month_of(date_col: str):
 
 
 class MonthlyTable:
-    def __init__(self, spark: SparkSession, root: str, date_col: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, date_col: str, schema: str, fresh: bool = False):
+        """``fresh`` says the root was just created for this table, so it has no manifest yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.date_col = date_col
         self.schema = schema
-        self._entries: list[tuple[int, str, str | None, str]] | None = None
+        self._entries: list[tuple[int, str, str | None, str]] | None = [] if fresh else None
 
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
@@ -97,30 +98,46 @@ class MonthlyTable:
         """Rows of the given months; the date range filter is pushed into the scans."""
         if not months:
             return self.spark.createDataFrame([], self.schema)
-        ranges = None
-        for m in months:
-            start = dt.date.fromisoformat(f"{m}-01")
-            end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-            cond = (F.col(self.date_col) >= F.lit(start.isoformat()).cast("date")) & (
-                F.col(self.date_col) < F.lit(end.isoformat()).cast("date"))
-            ranges = cond if ranges is None else ranges | cond
-        return self.read().where(ranges)
-
-    def upsert(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+        first = dt.date.fromisoformat(f"{min(months)}-01")
+        last = dt.date.fromisoformat(f"{max(months)}-01")
+        end = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        in_range = (F.col(self.date_col) >= F.lit(first.isoformat()).cast("date")) & (
+            F.col(self.date_col) < F.lit(end.isoformat()).cast("date"))
+        return self.read().where(in_range & month_of(self.date_col).isin(months))
+
+    def upsert(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+               full_rewrite_months: int = 24) -> list[str]:
         """Rewrite the months the batch touches with ``combine(current rows, batch)``.
 
         ``combine`` must keep every output row in the month of its date (true when
         the date is part of the key) and keep the batch's rows (true for an upsert or
         a merge), so every touched month gets a folder. Batch rows without a date
-        have no month and are not taken. Returns the rewritten months.
+        have no month and are not taken. A batch touching more than
+        ``full_rewrite_months`` months (a backfill rather than a daily load) is
+        cheaper as one rewrite: the whole next table becomes a new base. Returns the
+        rewritten months.
         """
-        months = sorted(r[0] for r in batch.select(month_of(self.date_col).alias("m")).distinct().collect()
+        # The batch is computed once: its months and the rewrite both read the persisted
+        # rows (a lost block is recomputed from the batch's lineage).
+        staged = batch.persist()
+        months = sorted(r[0] for r in staged.select(month_of(self.date_col).alias("m")).distinct().collect()
                         if r[0] is not None)
         if not months:
+            staged.unpersist()
             return []
-        current = self.read_months(months)
-        nxt = combine(current, batch.where(month_of(self.date_col).isin(months)))
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        nxt.withColumn(PART, month_of(self.date_col)).write.mode("errorifexists").partitionBy(PART).parquet(version)
+        if len(months) > full_rewrite_months:
+            combine(self.read(), staged.where(month_of(self.date_col).isNotNull())).write.mode(
+                "errorifexists").parquet(version)
+            staged.unpersist()
+            self._append([("base", None, version)])
+            return months
+        current = self.read_months(months)
+        nxt = combine(current, staged.where(month_of(self.date_col).isin(months)))
+        # Rebalance by month: few files per month, while adaptive execution still splits
+        # a month that is too large for one task.
+        by_month = nxt.withColumn(PART, month_of(self.date_col)).hint("rebalance", PART)
+        by_month.write.mode("errorifexists").partitionBy(PART).parquet(version)
+        staged.unpersist()
         self._append([("month", m, f"{version}/{PART}={m}") for m in months])
         return months
