@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import nan_to_null, normalize_symbol, ntz_literal, truncate_to_long
+from tidewater.functions import normalize_symbol, ntz_literal, truncate_to_long
 from tidewater.operators import maintenance, relational
 from tidewater.plans.prices import WATCHED_SYMBOLS_CTE
 from tidewater.plans.settings import FETCH_DAYS, RECENT_BARS, RUN_DATE, RUN_TS

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidewater.functions import ntz_literal
 from tidewater.operators import relational
 from tidewater.plans.settings import LOOKBACK_DAYS, RUN_DATE, RUN_TS
-from tidewater.sinks import TableStore
 from tidewater.sources import wide_bars
 from tidewater.operators import maintenance
 from tidewater.sinks.monthly_table import MonthlyTable
