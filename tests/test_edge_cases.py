@@ -224,3 +224,25 @@ def test_three_run_history(spark):
         ("a", "x", day(1), day(15)), ("a", "y", day(15), None), ("b", "x", day(1), None),
         ("c", "x", day(1), day(20)), ("c", "x", day(20), None), ("d", "x", day(12), None),
     ]
+
+
+def test_forecast_run_skips_without_training_rows(spark, sf_dir):
+    from tidewater.sources.tables import read_table
+
+    store = TableStore(spark, new_run_folder(spark, "skip_run"), fresh=True)
+    run = forecasting.run_price_forecast(
+        store, read_table(spark, sf_dir, "prices"), read_table(spark, sf_dir, "watchlists"),
+        read_table(spark, sf_dir, "forecasts"), as_of="2040-01-01", run_ts="2040-01-01 00:00:00",
+    )
+    assert run.status == "skipped" and run.training_rows == 0 and run.published is None
+    assert not store.exists("final_prices_forecast") and not store.exists("forecasts")
+
+
+def test_failed_write_keeps_the_published_table(spark):
+    store = TableStore(spark, new_run_folder(spark, "failed_write"), fresh=True)
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.replace("t", first)
+    broken = first.withColumn("v", F.when(F.col("k") == 1, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("v")))
+    with pytest.raises(Exception):
+        store.replace("t", broken)
+    assert rows(store.read("t")) == [(1, "a")]
