@@ -1,11 +1,13 @@
 """Keep, per symbol, the bars of its newest usable daily-series response as
 responses stream in, in any order.
 
-The stream's state holds one payload per symbol: the usable one with the
-greatest (requested_at, payload_id), its bars already typed. A winner that
-arrives late still replaces an older one, and the bars of the loser disappear.
-Unusable responses go to a quarantine log with their reason. The checkpoint
-keeps applied payloads from being processed again after a restart.
+Each micro-batch writes two log entries under its batch id: the unusable
+responses with their reason (quarantine), and per symbol the batch's best usable
+response with its bars already typed. The table is the newest entry per symbol
+over the log, by (requested_at, payload_id), so a winner that arrives late still
+replaces an older one and the loser's bars disappear. One query with one
+checkpoint reads each landed file once; after a restart, applied files are not
+read again and a replayed batch rewrites its own entries.
 """
 
 from __future__ import annotations
@@ -54,39 +56,30 @@ def run_payload_refresh(spark: SparkSession, source_path: str, folder: str,
     use_last_win_maps(spark)
     winners = BatchLog(spark, f"{folder}/winners")
     quarantine = BatchLog(spark, f"{folder}/quarantine")
-    parsed = series_json.parse_payloads(
-        stream_parquet(spark, source_path, SERIES_PAYLOADS_SCHEMA, max_files_per_trigger)
-    )
+    newest = F.struct("requested_at", "payload_id")
 
-    def write_quarantine(df: DataFrame, batch_id: int) -> None:
-        bad = df.where(~F.col("valid")).select(
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        parsed = series_json.parse_payloads(batch.dropDuplicates(["payload_id"])).persist()
+        bad = parsed.where(~F.col("valid")).select(
             "payload_id",
             "symbol",
             F.when(~F.col("is_object"), F.lit("not_json")).otherwise(F.lit("no_series")).alias("reason"),
             "message",
-        ).dropDuplicates(["payload_id"])
+        )
         quarantine.write(bad, batch_id)
+        best = parsed.where(F.col("valid")).groupBy(normalize_symbol(F.col("symbol")).alias("symbol")).agg(
+            F.max_by(F.struct("requested_at", "payload_id", "series"), newest).alias("w")
+        )
+        winners.write(best.select("symbol", "w.requested_at", "w.payload_id",
+                                  _typed_bars(F.col("w.series")).alias("bars")), batch_id)
+        parsed.unpersist()
 
-    usable = parsed.where(F.col("valid")).select(
-        normalize_symbol(F.col("symbol")).alias("symbol"), "requested_at", "payload_id",
-        _typed_bars(F.col("series")).alias("bars"),
-    )
-    newest = usable.groupBy("symbol").agg(
-        F.max_by(F.struct("requested_at", "payload_id", "bars"), F.struct("requested_at", "payload_id")).alias("w")
-    ).select("symbol", "w.*")
-
-    run_available(
-        parsed.writeStream.foreachBatch(write_quarantine), f"{folder}/_checkpoint_quarantine"
-    )
-    run_available(
-        newest.writeStream.outputMode("update").foreachBatch(lambda df, i: winners.write(df, i)),
-        f"{folder}/_checkpoint_winners",
-    )
-    latest = relational.keep_last(
-        winners.read(_WINNER_SCHEMA).drop("batch_id"), ["symbol"], F.struct("requested_at", "payload_id")
-    )
+    stream = stream_parquet(spark, source_path, SERIES_PAYLOADS_SCHEMA, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(apply), f"{folder}/_checkpoint")
+    latest = relational.keep_last(winners.read(_WINNER_SCHEMA).drop("batch_id"), ["symbol"], newest)
     table = latest.select("symbol", "payload_id", F.inline("bars")).select(*COLUMNS)
-    return table, quarantine.read(_QUARANTINE_SCHEMA).drop("batch_id")
+    # A payload delivered again in a later batch is quarantined once.
+    return table, quarantine.read(_QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["payload_id"])
 
 
 def payload_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
