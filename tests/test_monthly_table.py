@@ -51,3 +51,23 @@ def test_wide_batch_becomes_a_new_base(spark):
     assert table.rewritten_months() == []
     assert rows(table.read()) == [(D(2026, 1, 5), "A", 10.0), (D(2026, 2, 5), "A", 2.0), (D(2026, 3, 5), "A", 3.0),
                                   (D(2026, 4, 5), "B", 4.0)]
+
+
+def test_daily_fetch_merges_equal_one_replay(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tests.compare import rows_of_spark
+    from tidewater.plans import feed
+
+    lines = spark.read.parquet(f"{sf_dir}/bar_feed.parquet")
+    cut = lines.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    per_fetch = lines.groupBy("fetch_id").agg(F.max("fetched_at").alias("at"))
+    early = lines.join(per_fetch.where(F.col("at") <= cut).select("fetch_id"), "fetch_id", "left_semi")
+    late = lines.join(per_fetch.where(F.col("at") > cut).select("fetch_id"), "fetch_id", "left_semi")
+    schema = "symbol string, trade_datetime timestamp_ntz, open double, high double, low double, close double, " \
+             "volume bigint, load_ts timestamp_ntz"
+    table = MonthlyTable(spark, new_run_folder(spark, "daily_recent"), "trade_datetime", schema, fresh=True)
+    feed.merge_fetches_into(table, early)
+    months = feed.merge_fetches_into(table, late)
+    assert months
+    assert rows_of_spark(table.read()) == rows_of_spark(feed.replay_recent_fetches(lines))

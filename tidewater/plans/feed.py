@@ -384,3 +384,15 @@ def rejected_recent_fetches(spark: SparkSession, data_dir: str, keep: int = RECE
     latest bars and dropping incomplete ones, a (symbol, bar time) occurs twice."""
     _, rejected = recent_fetch_batches(feed(spark, data_dir), keep)
     return rejected.select("fetch_id", "repeated_rows")
+
+
+def merge_fetches_into(table: MonthlyTable, feed_rows: DataFrame, run_ts=RUN_TS, keep: int = RECENT_BARS) -> list[str]:
+    """The daily path of the recent-bars merge: apply newly landed fetches to an
+    existing bar table, rewriting only the months their bars fall in.
+
+    Fetches must arrive after those already applied (in fetched_at order); then the
+    table equals replaying every fetch at once. Returns the rewritten months.
+    """
+    batch = replay_recent_fetches(feed_rows, run_ts, keep)
+    return table.upsert(batch, lambda current, rows: maintenance.upsert_delete_insert(
+        current, rows, ["symbol", "trade_datetime"]))
