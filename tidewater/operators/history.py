@@ -202,26 +202,22 @@ def replay_history(runs: DataFrame, hard_deletes: bool = True, key: str = "sessi
         F.col("_first_ts").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") > F.col("_max_before"))
     )
     versions = rows.where(opens)
-    # End of each stretch: the run after its last present run, when there is one.
-    ends = (
-        versions.select(key, "stretch", "_stretch_end_seq").distinct()
-        .join(accepted.select(F.col("seq").alias("_end_seq"), F.col("run_ts").alias("_end_ts"),
-                              F.col("run_id").alias("_end_run")),
-              F.col("_end_seq") == F.col("_stretch_end_seq") + 1, "left")
-    ) if hard_deletes else None
     key_window = Window.partitionBy(key).orderBy("seq")
-    stretch_window = Window.partitionBy(key, "stretch").orderBy("seq")
     if hard_deletes:
-        versions = versions.join(ends.select(key, "stretch", "_end_ts", "_end_run"), [key, "stretch"], "left")
-        prev_end = F.lag("_end_ts").over(key_window)
-        versions = versions.withColumn("_prev_end", F.when(F.col("_starts"), prev_end))
-        versions = versions.withColumn(
-            "_prev_end", F.last("_prev_end", ignorenulls=True).over(key_window.rowsBetween(Window.unboundedPreceding, 0))
+        # A stretch ends at the accepted run after its last present run, if any. The
+        # run list is the small frame built above (one row per run).
+        end_runs = accepted.select(
+            F.col("seq").alias("_end_seq"), F.col("run_ts").alias("_end_ts"), F.col("run_id").alias("_end_run")
         )
+        versions = versions.join(end_runs, F.col("_stretch_end_seq") + 1 == F.col("_end_seq"), "left")
+        # For a stretch's first version, the previous version belongs to the previous
+        # stretch and carries that stretch's end.
+        versions = versions.withColumn("_prev_end", F.lag("_end_ts").over(key_window))
     else:
         versions = versions.withColumns({"_end_ts": F.lit(None).cast("timestamp_ntz"),
                                          "_end_run": F.lit(None).cast("bigint"),
                                          "_prev_end": F.lit(None).cast("timestamp_ntz")})
+    stretch_window = Window.partitionBy(key, "stretch").orderBy("seq")
     first_of_key = F.col("stretch") == 1
     start = (
         F.when(~F.col("_starts"), F.col("ts"))
