@@ -107,3 +107,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
 def test_no_ticker_prefixes_gives_empty_long_frame(spark):
     df = spark.createDataFrame([(1, 0, "2024-01-02")], "fetch_id bigint, row_no int, bar_date string")
     assert wide_bars.wide_to_long(df).count() == 0
+
+
+def test_history_replay_plan_has_keyed_windows(spark, sf_dir):
+    runs = read_table(spark, sf_dir, "summary_runs")
+    physical = plan_text(history_ops.replay_history(runs)).split("== Physical Plan ==")[1]
+    assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython", physical)
+    windows = re.findall(r"Window \[.*", physical)
+    assert windows and all("sessionid" in w.split("], [")[1] for w in windows)
