@@ -21,9 +21,11 @@ RECOMMENDED_CONF = {
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     # JSON responses may repeat a date key; like JSON decoders, the last one wins.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    # Keyed stream state lives in RocksDB, off the JVM heap.
+    # Keyed stream state lives in RocksDB, off the JVM heap; each micro-batch
+    # checkpoints only the changed keys.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
