@@ -127,3 +127,21 @@ def test_feed_log_compaction_keeps_the_table(spark, sf_dir):
     land(f"{sf_dir}/bar_feed.parquet", src, 4, 2, 4)
     table = feed_upsert.run_feed_upsert(spark, src, f"{root}/job", max_files_per_trigger=1)
     assert_same(table, duck(sf_dir), feed.NEWEST_BAR_TABLE_SQL)
+
+
+def test_hourly_and_csv_logs_compact(spark, sf_dir):
+    root = scratch()
+    src = land(f"{sf_dir}/session_times.parquet", f"{root}/landing", 4, 0, 2)
+    hourly_sessions.run_hourly_counts(spark, src, f"{root}/job", max_files_per_trigger=1)
+    hourly_sessions.compact_log(spark, f"{root}/job")
+    land(f"{sf_dir}/session_times.parquet", src, 4, 2, 4)
+    table = hourly_sessions.run_hourly_counts(spark, src, f"{root}/job", max_files_per_trigger=1)
+    assert_same(table, duck(sf_dir), hourly_sessions.HOURLY_SESSIONS_SQL)
+    csv_root = scratch()
+    csv_src = land(f"{sf_dir}/landed_csv.parquet", f"{csv_root}/landing", 1, 0, 1)
+    first, _ = csv_ingest.run_csv_ingest(spark, csv_src, f"{csv_root}/job")
+    n = first.count()
+    csv_ingest.compact_logs(spark, f"{csv_root}/job")
+    pq.write_table(pq.read_table(f"{sf_dir}/landed_csv.parquet"), f"{csv_src}/again.parquet")
+    again, _ = csv_ingest.run_csv_ingest(spark, csv_src, f"{csv_root}/job")
+    assert again.count() == n

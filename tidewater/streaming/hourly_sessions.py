@@ -19,8 +19,7 @@ _LOG_SCHEMA = "hour_start timestamp_ntz, sessionid string, rows bigint"
 
 
 def hourly_counts(log: BatchLog) -> DataFrame:
-    entries = log.read(_LOG_SCHEMA)
-    latest = entries.groupBy("hour_start", "sessionid").agg(F.max("rows").alias("rows"))
+    latest = latest_counts(log.read(_LOG_SCHEMA).drop("batch_id"))
     return latest.groupBy("hour_start").agg(
         F.sum("rows").alias("rows"), F.count("sessionid").alias("sessions")
     )
@@ -51,3 +50,13 @@ HOURLY_SESSIONS_SQL = """
 SELECT date_trunc('hour', ts) AS hour_start, count(*) AS rows, count(DISTINCT sessionid) AS sessions
 FROM session_times WHERE ts IS NOT NULL GROUP BY 1
 """
+
+
+def latest_counts(entries: DataFrame) -> DataFrame:
+    """The log's reduce, also its compaction: the latest count per (hour, session)."""
+    return entries.groupBy("hour_start", "sessionid").agg(F.max("rows").alias("rows"))
+
+
+def compact_log(spark: SparkSession, folder: str) -> None:
+    """Fold the count log of an hourly-sessions stream into one folder."""
+    BatchLog(spark, f"{folder}/hour_sessions").compact(_LOG_SCHEMA, latest_counts)

@@ -87,3 +87,10 @@ def payload_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "payload_stream_refresh")
     table, _ = run_payload_refresh(spark, table_path(data_dir, "series_payloads"), folder)
     return table
+
+
+def compact_log(spark: SparkSession, folder: str) -> None:
+    """Fold the winner log of a payload-refresh stream into one folder (newest per symbol)."""
+    BatchLog(spark, f"{folder}/winners").compact(
+        _WINNER_SCHEMA, lambda entries: relational.keep_last(entries, ["symbol"], F.struct("requested_at", "payload_id"))
+    )
