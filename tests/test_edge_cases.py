@@ -246,3 +246,31 @@ def test_failed_write_keeps_the_published_table(spark):
     with pytest.raises(Exception):
         store.replace("t", broken)
     assert rows(store.read("t")) == [(1, "a")]
+
+
+def test_crash_between_table_switches_is_repaired_by_rerun(spark):
+    chan = "stage/user_session_channel/d/batch_1.csv"
+    tms = "stage/session_timestamp/d/batch_2.csv"
+    lines = landed(spark, [
+        (chan, 1, "userId,sessionId,channel"), (chan, 2, "1,s1,x"),
+        (tms, 1, "sessionId,ts"), (tms, 2, "s1,2026-01-01 10:00:00"),
+    ])
+    store = TableStore(spark, new_run_folder(spark, "edge_crash"), fresh=True)
+    switches = []
+    real_publish = store.publish_path
+
+    def stop_after_first_switch(name, path, note="", schema=None):
+        if name == landed_csv.TIME_KIND and note == "csv load" and not switches:
+            switches.append(name)
+            raise RuntimeError("made-up crash between the two switches")
+        return real_publish(name, path, note, schema)
+
+    store.publish_path = stop_after_first_switch
+    with pytest.raises(RuntimeError):
+        sessions.load_session_files(store, lines)
+    assert store.read(landed_csv.CHANNEL_KIND).count() == 1
+    assert store.read(landed_csv.TIME_KIND).count() == 0
+    again = sessions.load_session_files(store, lines)
+    assert rows(again.loaded.select("table_name")) == [(landed_csv.TIME_KIND,)]
+    assert again.tables[landed_csv.CHANNEL_KIND].count() == 1
+    assert again.tables[landed_csv.TIME_KIND].count() == 1

@@ -177,53 +177,85 @@ class LoadResult:
     tables: dict[str, DataFrame]
 
 
+# Hidden subfolder of a raw table's version holding the files that version contains.
+# Table reads skip it (names starting with "_" are not data); it switches with the data.
+LOADED_FILES = "_loaded_files"
+
+
+def loaded_files(store: TableStore, kind: str) -> DataFrame:
+    """Files recorded with the current version of a raw table (none for adopted tables)."""
+    path = store.version_path(kind)
+    empty = store.spark.createDataFrame([], LEDGER_SCHEMA)
+    if path is None:
+        return empty
+    try:
+        return store.spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/{LOADED_FILES}")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return empty
+        raise
+
+
+def _publish_raw_tables(store: TableStore, kinds: list[str], tables: dict, records: dict,
+                        new_rows: dict, new_records: DataFrame, note: str) -> None:
+    """Write each raw table's next version with its record of files, then switch them.
+
+    Each switch carries a table's data and its record together, so if a run stops
+    between two switches, the next run skips exactly the files whose rows landed.
+    """
+    paths = {}
+    for kind in kinds:
+        paths[kind] = store.write_candidate(kind, tables[kind].unionByName(new_rows[kind]))
+        record = records[kind].unionByName(new_records.where(F.col("kind") == kind))
+        record.write.mode("errorifexists").parquet(f"{paths[kind]}/{LOADED_FILES}")
+    for kind in kinds:
+        store.publish_path(kind, paths[kind], note, tables[kind].schema)
+
+
+def _raw_tables(store: TableStore) -> dict:
+    spark = store.spark
+    return {
+        landed_csv.CHANNEL_KIND: store.ensure(landed_csv.CHANNEL_KIND, spark.createDataFrame([], SESSION_CHANNEL_SCHEMA)),
+        landed_csv.TIME_KIND: store.ensure(landed_csv.TIME_KIND, spark.createDataFrame([], SESSION_TIME_SCHEMA)),
+    }
+
+
 def load_session_files(store: TableStore, landed: DataFrame, kinds: list[str] | None = None) -> LoadResult:
     """Bulk-load landed session CSV files into the raw session tables.
 
-    Each file loads all or nothing; files already recorded in the ``loaded_files``
-    ledger are skipped, so a rerun adds nothing. Both tables are written as new
-    versions and audited before either is switched; the ledger is switched last, so
-    a crash before it only repeats work that the next run redoes the same way.
+    Each file loads all or nothing, and files recorded with a table's current
+    version are skipped, so a rerun adds nothing. Both tables are written as new
+    versions (data plus record of files) before either is switched.
     """
     spark = store.spark
     kinds = kinds or [landed_csv.CHANNEL_KIND, landed_csv.TIME_KIND]
-    channel_table = store.ensure(landed_csv.CHANNEL_KIND, spark.createDataFrame([], SESSION_CHANNEL_SCHEMA))
-    time_table = store.ensure(landed_csv.TIME_KIND, spark.createDataFrame([], SESSION_TIME_SCHEMA))
-    ledger = store.ensure("loaded_files", spark.createDataFrame([], LEDGER_SCHEMA))
-
-    new_files = landed.where(landed_csv.file_kind(F.col("file_path")).isin(*kinds)).join(
-        ledger.select("file_path"), "file_path", "left_anti"
-    )
-    # The lines are split once; both the per-file verdicts and the accepted rows
+    tables = _raw_tables(store)
+    records = {kind: loaded_files(store, kind) for kind in kinds}
+    seen = records[kinds[0]].select("file_path")
+    for kind in kinds[1:]:
+        seen = seen.unionByName(records[kind].select("file_path"))
+
+    new_files = landed.where(landed_csv.file_kind(F.col("file_path")).isin(*kinds)).join(seen, "file_path", "left_anti")
+    # The lines are split once; the per-file verdicts and the accepted rows both
     # read the persisted result (recomputed from the landed lines if a block is lost).
     parsed = landed_csv.parse_lines(new_files).persist()
-    verdicts = landed_csv.file_verdicts(parsed)
-    ledger_rows = verdicts.select(
+    verdicts = landed_csv.file_verdicts(parsed).select(
         "file_path",
         "kind",
         F.when(F.col("bad_lines") > 0, "failed").otherwise("loaded").alias("status"),
         "first_bad_line",
         "bad_lines",
     )
-    ledger_path = store.write_candidate("loaded_files", ledger.unionByName(ledger_rows))
-    rows_path = store.write_candidate("loaded_rows", landed_csv.accepted_rows(parsed, verdicts))
+    verdicts_path = store.write_candidate("file_verdicts", verdicts)
+    rows_path = store.write_candidate("loaded_rows", landed_csv.accepted_rows(parsed, landed_csv.file_verdicts(parsed)))
     parsed.unpersist()
     rows = spark.read.schema(landed_csv.LOADED_SCHEMA).parquet(rows_path)
-    failed = (
-        spark.read.schema(LEDGER_SCHEMA)
-        .parquet(ledger_path)
-        .join(ledger.select("file_path"), "file_path", "left_anti")
-        .where(F.col("status") == "failed")
-    )
+    new_records = spark.read.schema(LEDGER_SCHEMA).parquet(verdicts_path)
 
-    new_channels = rows.where(F.col("table_name") == landed_csv.CHANNEL_KIND).select("userid", "sessionid", "channel")
-    new_times = rows.where(F.col("table_name") == landed_csv.TIME_KIND).select("sessionid", "ts")
-    channel_path = store.write_candidate(landed_csv.CHANNEL_KIND, channel_table.unionByName(new_channels))
-    time_path = store.write_candidate(landed_csv.TIME_KIND, time_table.unionByName(new_times))
-    store.publish_path(landed_csv.CHANNEL_KIND, channel_path, "csv load", channel_table.schema)
-    store.publish_path(landed_csv.TIME_KIND, time_path, "csv load", time_table.schema)
-    store.publish_path("loaded_files", ledger_path, "csv load", ledger.schema)
-    return LoadResult(rows, failed, {
+    columns = {landed_csv.CHANNEL_KIND: ["userid", "sessionid", "channel"], landed_csv.TIME_KIND: ["sessionid", "ts"]}
+    new_rows = {kind: rows.where(F.col("table_name") == kind).select(*columns[kind]) for kind in kinds}
+    _publish_raw_tables(store, kinds, tables, records, new_rows, new_records, "csv load")
+    return LoadResult(rows, new_records.where(F.col("status") == "failed"), {
         landed_csv.CHANNEL_KIND: store.read(landed_csv.CHANNEL_KIND),
         landed_csv.TIME_KIND: store.read(landed_csv.TIME_KIND),
     })
@@ -273,46 +305,37 @@ def distinct_users_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stage_files(store: TableStore, stage_dir: str, layout: str = "{stage}/{kind}") -> LoadResult:
     """Load the CSV files of a stage folder (by default ``<stage>/user_session_channel/...``
     and ``<stage>/session_timestamp/...``; ``layout`` names each kind's folder) into
-    the raw tables, each file all or nothing and never twice; both tables and the
-    record of loaded files switch together."""
+    the raw tables, each file all or nothing and never twice; each table switches
+    together with its record of files."""
     spark = store.spark
-    channel_table = store.ensure(landed_csv.CHANNEL_KIND, spark.createDataFrame([], SESSION_CHANNEL_SCHEMA))
-    time_table = store.ensure(landed_csv.TIME_KIND, spark.createDataFrame([], SESSION_TIME_SCHEMA))
-    ledger = store.ensure("loaded_files", spark.createDataFrame([], LEDGER_SCHEMA))
-    seen = ledger.select("file_path")
-    paths, tables, records, loaded = {}, {}, [], []
-    for kind, schema, target in [
-        (landed_csv.CHANNEL_KIND, SESSION_CHANNEL_SCHEMA, channel_table),
-        (landed_csv.TIME_KIND, SESSION_TIME_SCHEMA, time_table),
-    ]:
+    kinds = [landed_csv.CHANNEL_KIND, landed_csv.TIME_KIND]
+    tables = _raw_tables(store)
+    records = {kind: loaded_files(store, kind) for kind in kinds}
+    schemas = {landed_csv.CHANNEL_KIND: SESSION_CHANNEL_SCHEMA, landed_csv.TIME_KIND: SESSION_TIME_SCHEMA}
+    loaded, new_rows, verdict_frames = [], {}, []
+    for kind in kinds:
         kind_dir = layout.format(stage=stage_dir.rstrip("/"), kind=kind)
-        rows, failed, parsed = csv_files.strict_load(spark, kind_dir, schema)
-        rows = rows.join(seen, "file_path", "left_anti")
-        failed = failed.join(seen, "file_path", "left_anti")
-        fresh_rows = store.write_candidate(f"{kind}_loaded", rows)
-        new_rows = spark.read.schema(rows.schema).parquet(fresh_rows)
-        paths[kind] = store.write_candidate(kind, target.unionByName(new_rows.drop("file_path")))
-        tables[kind] = target.schema
-        loaded.append(new_rows.withColumn("table_name", F.lit(kind)))
-        records.append(new_rows.select("file_path").distinct().select(
+        rows, failed, parsed = csv_files.strict_load(spark, kind_dir, schemas[kind])
+        seen = records[kind].select("file_path")
+        rows_path = store.write_candidate(f"{kind}_loaded", rows.join(seen, "file_path", "left_anti"))
+        failed_path = store.write_candidate(f"{kind}_failed", failed.join(seen, "file_path", "left_anti")
+                                            .select("file_path", "bad_lines"))
+        parsed.unpersist()
+        fresh_rows = spark.read.schema(f"file_path string, {schemas[kind]}").parquet(rows_path)
+        new_rows[kind] = fresh_rows.drop("file_path")
+        loaded.append(fresh_rows.withColumn("table_name", F.lit(kind)))
+        verdict_frames.append(fresh_rows.select("file_path").distinct().select(
             "file_path", F.lit(kind).alias("kind"), F.lit("loaded").alias("status"),
             F.lit(None).cast("bigint").alias("first_bad_line"), F.lit(None).cast("bigint").alias("bad_lines")))
-        failed_path = store.write_candidate(f"{kind}_failed", failed.select("file_path", "bad_lines"))
-        parsed.unpersist()
-        records.append(spark.read.schema("file_path string, bad_lines bigint").parquet(failed_path).select(
+        verdict_frames.append(spark.read.schema("file_path string, bad_lines bigint").parquet(failed_path).select(
             "file_path", F.lit(kind).alias("kind"), F.lit("failed").alias("status"),
             F.lit(None).cast("bigint").alias("first_bad_line"), "bad_lines"))
-    new_record = records[0]
-    for r in records[1:]:
-        new_record = new_record.unionByName(r)
-    ledger_path = store.write_candidate("loaded_files", ledger.unionByName(new_record))
-    for kind, path in paths.items():
-        store.publish_path(kind, path, "stage load", tables[kind])
-    store.publish_path("loaded_files", ledger_path, "stage load", ledger.schema)
+    new_records = verdict_frames[0]
+    for frame in verdict_frames[1:]:
+        new_records = new_records.unionByName(frame)
+    _publish_raw_tables(store, kinds, tables, records, new_rows, new_records, "stage load")
     rows = loaded[0].unionByName(loaded[1], allowMissingColumns=True)
-    failed = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).join(seen, "file_path", "left_anti").where(
-        F.col("status") == "failed")
-    return LoadResult(rows, failed, {kind: store.read(kind) for kind in paths})
+    return LoadResult(rows, new_records.where(F.col("status") == "failed"), {kind: store.read(kind) for kind in kinds})
 
 
 # ---------------------------------------------------------------- reference SQL
