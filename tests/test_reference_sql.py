@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import feed, forecasting, prices, sessions
+from tidewater.plans import feed, forecasting, prices, sessions, wide
 
 CASES = [
     (sessions.audit_channel_primary_key, sessions.CHANNEL_PRIMARY_KEY_SQL),
@@ -51,6 +51,7 @@ CASES = [
     (feed.recent_bars_merge, feed.RECENT_BARS_SQL),
     (feed.watched_symbol_bars, feed.WATCHED_SYMBOL_BARS_SQL),
     (sessions.session_summary_build, sessions.SESSION_SUMMARY_SQL),
+    (wide.long_bars, wide.LONG_BARS_SQL),
 ]
 
 

@@ -104,3 +104,32 @@ def wide_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wide fetch: rows read and long rows written by its upsert run."""
     _, report = apply_wide_fetches(read_table(spark, data_dir, "prices"), wide(spark, data_dir))
     return report.select("fetch_id", "rows_read", "rows_written")
+
+
+# ---------------------------------------------------------------- reference SQL
+# What long_bars returns, as plain SQL over the stored table (run on DuckDB by the
+# tests), for the eight hot tickers whose column sets the wide fetches carry.
+HOT_TICKERS = ["ZQLM", "QXA", "XVQT", "JQZR", "QWYX", "VZQK", "XQPB.B", "KQXZ"]
+
+
+def _unpivot_sets() -> str:
+    sets = []
+    for ticker in HOT_TICKERS:
+        p = ticker.lower().replace(".", "_")
+        sets.append(f"({p}_open, {p}_high, {p}_low, {p}_close, {p}_adj_close, {p}_volume) AS '{ticker}'")
+    return ",\n    ".join(sets)
+
+
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN CAST({c} AS VARCHAR) = 'nan' THEN NULL ELSE {c} END AS {c}"
+
+
+LONG_BARS_SQL = r"""
+WITH dated AS (
+  SELECT *, TRY_CAST(regexp_extract(bar_date, '^(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS trade_date FROM wide_bars),
+valid AS (SELECT * EXCLUDE (bar_date) FROM dated WHERE trade_date IS NOT NULL)
+SELECT fetch_id, row_no, trade_date, symbol, """ + ", ".join(
+    _no_nan(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]) + """
+FROM valid UNPIVOT INCLUDE NULLS ((open, high, low, close, adj_close, volume) FOR symbol IN (
+    """ + _unpivot_sets() + """))
+"""
