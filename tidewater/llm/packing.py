@@ -28,7 +28,7 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 AXES = 3
 AXIS_BITS = 20
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -61,10 +61,8 @@ class WordEncoder:
 
     def _learn(self, strings: set[str]) -> None:
         """Encode new strings; words of letters go in long runs, which is faster than one by one."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
         stems = {s: s.rstrip(".,") for s in strings}
-        plain = list({stem for stem in stems.values() if stem.isalpha() and stem.lower().isalpha()} - self.known.keys())
+        plain = [w for w in set(stems.values()) if w not in self.known and w.isalpha() and w.lower().isalpha()]
         runs = self._encode([" ".join(plain[k:k + 256]) for k in range(0, len(plain), 256)])
         ids = np.concatenate(runs) if runs else np.zeros(0, self.dtype)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
@@ -72,8 +70,8 @@ class WordEncoder:
             data, width = ids.tobytes(), self.dtype.itemsize
             cuts = (np.concatenate([[0], ends]) * width).tolist()
             self.known.update(zip(plain, (data[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
-        marks = {s[len(stem):] for s, stem in stems.items() if stem in self.known} - self.known.keys()
-        rest = list(marks | {s for s, stem in stems.items() if stem not in self.known or not stem})
+        rest = {s[len(stem):] if stem in self.known else s for s, stem in stems.items()}
+        rest = [w for w in rest if w not in self.known]
         self.known.update(zip(rest, (x.tobytes() for x in self._encode(rest))))
         for s, stem in stems.items():
             if s not in self.known:
@@ -82,11 +80,9 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``dtype``."""
         parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*parts) - self.known.keys()
-        if new:
-            if len(self.known) > REMEMBERED:
-                new = set().union(*parts)
-            self._learn(new)
+        if len(self.known) > REMEMBERED:
+            self.known = {"": b""}
+        self._learn({w for w in set().union(*parts) if w not in self.known})
         return [b"".join(map(self.known.__getitem__, strings)) for strings in parts]
 
 
@@ -126,7 +122,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     encoder, directions = _encoder(path)
     last = np.array([END_OF_TEXT], encoder.dtype).tobytes()
     for batch in batches:
-        for part in slices(batch, limit=1 << 20):
+        for part in slices(batch, limit=2 << 20):
             data = [ids + last for ids in encoder.encode(part.column("text").fill_null("").to_pylist())]
             lengths = np.array([len(x) for x in data]) // encoder.dtype.itemsize
             ids = np.frombuffer(b"".join(data), encoder.dtype)
