@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -60,9 +61,16 @@ class WordEncoder:
         return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, strings: set[str]) -> None:
-        """Encode new strings; words of letters go in long runs, which is faster than one by one."""
+        """Encode new strings.
+
+        Words of ASCII letters pass through everything before the merges unchanged but for case, so they
+        go straight to those; other words of letters go in long runs, which is faster than one by one.
+        """
         stems = {s: s.rstrip(".,") for s in strings}
         plain = [w for w in set(stems.values()) if w not in self.known and w.isalpha() and w.lower().isalpha()]
+        tokenize, code = self.tokenizer.model.tokenize, self.dtype.char
+        self.known.update((w, array(code, [t.id for t in tokenize(w.lower())]).tobytes()) for w in plain if w.isascii())
+        plain = [w for w in plain if not w.isascii()]
         runs = self._encode([" ".join(plain[k:k + 256]) for k in range(0, len(plain), 256)])
         ids = np.concatenate(runs) if runs else np.zeros(0, self.dtype)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
