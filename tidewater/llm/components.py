@@ -40,9 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("old"))
         heard = labels.select("node", "label", F.col("label").alias("old")).union(sent) \
             .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        lowered = stored(heard, "labels")
-        handed = lowered.select("node", "label") \
-            .union(lowered.where("label < old").select(F.col("old").alias("node"), "label")) \
+        handed = heard.select("node", "label") \
+            .union(heard.where("label < old").select(F.col("old").alias("node"), "label")) \
             .groupBy("node").agg(F.min("label").alias("label"))
         handed = stored(handed, "labels")
         ahead = handed.select(F.col("node").alias("label"), F.col("label").alias("next"))

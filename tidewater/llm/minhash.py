@@ -23,7 +23,7 @@ from tidewater.sources.tables import read_table
 
 FUNCTIONS = 60      # hash functions; each gives a minimum and a maximum
 BAND = 5            # signature values a band holds: 24 bands miss a pair at 0.8 once in 15,000
-BLOCK = 32          # documents of a large family compared at a time with as many others
+BLOCK = 64          # documents of a large family compared at a time with as many others
 _LOW48 = np.uint64((1 << 48) - 1)
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -154,13 +154,13 @@ def _confirmed(docs: DataFrame, families: DataFrame, length: int, percent: int)
              F.max("count").alias("inside"))
     main = stored(main.where("inside < members")
                   .withColumn("rests", F.ceil((F.col("members") - F.col("inside")) / BLOCK).cast("int")), "main")
-    rest = parts.join(main, "family").where("component <> main").select("doc_id", "rests")
-    rest = large.join(rest, "doc_id").withColumn("rest", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rests")).cast("int")) \
-        .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    everyone = large.join(main.select("family", "rests"), "family") \
-        .withColumn("rest", F.explode(F.expr("sequence(0, rests - 1)")))
-    columns = ["doc_id", "family", "rest", "block", "shingles"]
-    again = rest.select(*columns).union(everyone.select(*columns)).dropDuplicates(["doc_id", "family", "rest", "block"])
+    rest = parts.join(main, "family").where("component <> main") \
+        .select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rests")).cast("int").alias("rest"))
+    pairs = F.expr("""array_distinct(concat(
+        transform(sequence(0, rests - 1), r -> struct(r as rest, block as block)),
+        if(rest is null, array(), transform(sequence(0, blocks - 1), b -> struct(rest as rest, b as block)))))""")
+    again = large.join(main.select("family", "rests"), "family").join(rest, "doc_id", "left") \
+        .select("doc_id", "family", "shingles", F.explode(pairs).alias("pair")).select("doc_id", "family", "shingles", "pair.*")
     return links.union(_linked(again, ["family", "rest", "block"], percent))
 
 
