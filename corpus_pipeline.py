@@ -48,8 +48,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     copies = mix_sources(docs).where("size > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max(copies).alias("copies"))
-    return docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("of"))) \
-        .withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    return docs.select(F.struct("*").alias("doc")).join(copies.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("of"))) \
+        .withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

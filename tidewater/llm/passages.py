@@ -24,7 +24,9 @@ from tidewater.sources.tables import read_table
 
 LEAST_WORDS = 50
 GROUP = 2000        # suffixes that begin alike are sorted together up to about this number; more are dealt into
-                    # random groups of that size, each of which shares the words that made them so many
+                    # random groups of that size, whose windows are then compared with the other groups'
+
+SPANS = "key long, doc_id long, first_word int, end_word int, other long"
 
 
 def _selected(batches: Iterator[pa.RecordBatch], least: int, context: bool) -> Iterator[pa.RecordBatch]:
@@ -83,6 +85,9 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
     For each number of words to the left, sort the suffixes by those words and by as many to the right
     as make up ``least``; equal neighbours of different documents match there. The matches of a suffix
     all hold its first word, so together they are one span.
+
+    Of suffixes dealt into several groups, the windows that found no match here follow without ``other``,
+    and for each one that did, the smallest document's; equal windows of other groups have the same key.
     """
     kept = None
     for batch in itertools.chain(batches, [None]):
@@ -102,6 +107,8 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
         after = _prefix_keys(table.column("after").chunk(0), least)
         most, fewest = np.full(whole, -1), np.full(whole, least + 1)
         other = np.full(whole, np.iinfo(np.int64).max)
+        dealt = table.column("groups").to_numpy() > 1
+        words_before, words_after = (pa.compute.list_value_length(table.column(name)).to_numpy() for name in ("before", "after"))
         for left in range(reach + 1):
             key = mix(mix(start + before[left]) + after[least - left])
             order = np.lexsort((ids, key))
@@ -114,20 +121,31 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
             fewest[rows] = np.minimum(fewest[rows], left)
             low, high = np.repeat(low, length)[found], np.repeat(high, length)[found]
             other[rows] = np.minimum(other[rows], np.where(low == ids[rows], high, low))
+            sent = ~found
+            sent[runs] = True
+            sent = order[sent]
+            sent = sent[dealt[sent] & (words_before[sent] >= left) & (words_after[sent] >= least - left)]
+            if len(sent):
+                window = mix(mix(before[left][sent] + np.uint64(left)) + after[least - left][sent])
+                yield _spans(window, ids[sent], at[sent] - left, at[sent] - left + least, None)
         rows = np.flatnonzero(most >= 0)
-        yield pa.record_batch({
-            "doc_id": ids[rows], "first_word": (at[rows] - most[rows]).astype(np.int32),
-            "end_word": (at[rows] + least - fewest[rows]).astype(np.int32), "other": other[rows]})
+        own = mix(mix(ids[rows].astype(np.uint64)) + at[rows].astype(np.uint64))
+        yield _spans(own, ids[rows], at[rows] - most[rows], at[rows] + least - fewest[rows], other[rows])
+
+
+def _spans(key: np.ndarray, ids: np.ndarray, first: np.ndarray, end: np.ndarray, other: np.ndarray | None) -> pa.RecordBatch:
+    return pa.record_batch({
+        "key": pa.array(key.view(np.int64)), "doc_id": ids, "first_word": first.astype(np.int32), "end_word": end.astype(np.int32),
+        "other": pa.nulls(len(ids), pa.int64()) if other is None else pa.array(other)})
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Find passages of at least ``least_words`` words that occur in more than one document.
 
     Takes doc_id (long) and text. Returns one row per maximal span: doc_id, first_word (number of its
-    first word in the document), n_words, other_doc_id (smallest or, for
-    the smallest itself, largest document that shares a part of it)
-    and earlier (whether that one has the smaller doc_id, so that this copy is the one to drop). Passages
-    that overlap or touch in a document are one span. Repeats within one document, null, short and
+    first word in the document), n_words, other_doc_id (another document that shares a part of it, with a
+    smaller doc_id if there is one) and earlier (whether it has the smaller doc_id, so that this copy is
+    the one to drop). Passages that overlap or touch in a document are one span. Repeats within one document, null, short and
     blank texts, rows without doc_id and an empty table give no rows; rows that repeat a doc_id count once.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
@@ -141,9 +159,13 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         "doc_id long, at int, start long, before array<int>, after array<int>")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
-    dealt = suffixes.join(shared, "start").withColumn("start", F.xxhash64("start", group)).drop("groups")
+    dealt = suffixes.join(shared, "start").withColumn("start", F.xxhash64("start", group))
     spans = dealt.repartition(parts, "start").sortWithinPartitions("start") \
-        .mapInArrow(partial(_matches, least=least_words), "doc_id long, first_word int, end_word int, other long")
+        .mapInArrow(partial(_matches, least=least_words), SPANS)
+    same = Window.partitionBy("key")
+    spans = spans.withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same)) \
+        .where("other is not null or low < high") \
+        .withColumn("other", F.expr("coalesce(other, if(low < doc_id, low, high))"))
     spans = spans.groupBy("doc_id", "first_word", "end_word").agg(F.min("other").alias("other"))
     line = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(line.rowsBetween(Window.unboundedPreceding, -1))

@@ -138,7 +138,7 @@ def _rewritten(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
-            gone = np.flatnonzero(_removed(words, part.column("starts"), length))
+            gone = np.flatnonzero(_removed(words, part.column(part.num_columns - 1), length))
             texts = part.column("text")
             if len(gone):
                 lengths = np.array([len(x) for x in (t.as_buffer() or b"" for t in texts)], np.int64)
@@ -152,12 +152,12 @@ def _rewritten(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
                 data = pa.py_buffer(words.data[keep].tobytes())
                 rest = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int32).tobytes()), data)
                 texts = pa.compute.if_else(texts.is_null(), pa.scalar(None, pa.string()), rest)
-            names = [n for n in part.schema.names if n != "starts"]
+            names = part.schema.names[:-1]
             yield pa.record_batch([texts if n == "text" else part.column(n) for n in names], names)
 
 
-def _with_starts(docs: DataFrame, length: int) -> DataFrame:
-    starts = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+def _with_starts(docs: DataFrame, length: int, name: str = "starts") -> DataFrame:
+    starts = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("at").alias(name))
     return docs.join(starts, "doc_id", "left")
 
 
@@ -179,7 +179,8 @@ def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
 
     Rows are treated as in :func:`repeat_digests`; a null text stays null.
     """
-    marked = _with_starts(docs, length).select(*docs.columns, "starts")
+    name = "_".join(["starts", *docs.columns])      # longer than, so different from, every column
+    marked = _with_starts(docs, length, name).select(*docs.columns, name)
     return marked.mapInArrow(partial(_rewritten, length=length), docs.schema)
 
 
