@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions import csv_fields, normalize_symbol, symbol_list, wall_clock_timestamp
+from tidewater.functions import csv_fields, csv_line_is_wellformed, normalize_symbol, symbol_list, wall_clock_timestamp
 from tidewater.operators import forecast, history, maintenance, quality, relational
 from tidewater.operators.quality import CheckFailed
 from tidewater.plans import feed, forecasting, sessions
@@ -31,6 +31,34 @@ def test_csv_quoted_field_with_comma_and_quotes(spark):
     assert got == [["1", "a", 'x,"y"'], ["2", None, None], ["3", "b", "plain"]]
 
 
+def test_csv_quotes_inside_a_field_and_very_long_fields(spark):
+    long = "x," * 50_000
+    lines = ['1,s"a"b,c', f'2,"{long}",c', f'3,"{long}""{long}",{"y" * 50_000}', '4,"open,c', '5,a"b,c"d,e', "6," + '""' * 5_000 + ",c"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = df.select(csv_fields(F.col("line")), csv_line_is_wellformed(F.col("line"))).collect()
+    assert [r[1] for r in got] == [True, True, True, False, True, True]
+    assert [r[0] for r in got][:3] == [["1", 's"a"b', "c"], ["2", long, "c"], ["3", long + '"' + long, "y" * 50_000]]
+    assert got[4][0] == ["5", 'a"b,c"d', "e"]
+
+
+def test_differing_copies_of_a_feed_line(spark, tmp_path):
+    """A line counts as valid if any of its copies is; copies with nulls in different columns differ."""
+    at = T(2026, 1, 3)
+    lines = [(1, 1, "A", "junk", 10.0, None, at), (1, 1, "A", "2026-01-02", None, 10.0, at), (1, 2, "A", None, 1.0, 1.0, at)]
+    spark.createDataFrame(lines, "fetch_id bigint, line_no bigint, symbol string, bar_time string, open double, close double, "
+                                 "fetched_at timestamp_ntz").write.parquet(str(tmp_path / "bar_feed.parquet"))
+    assert rows(feed.fetch_counts(spark, str(tmp_path))) == [(1, 2, 1, D(2026, 1, 2), D(2026, 1, 2))]
+    assert rows(feed.duplicate_deliveries(spark, str(tmp_path))) == [(1, 1, 2, False)]
+
+
+def test_a_day_that_is_text_leaves_the_others(spark):
+    """The response is made up for the test."""
+    body = '{"Time Series (Daily)": {"2026-01-02": {"4. close": "1.5", "5. volume": "9007199254740993"}, "2026-01-03": "n/a"}}'
+    payloads = spark.createDataFrame([(1, "A", body)], "payload_id bigint, symbol string, body string")
+    got = {r.date: (r.close, r.volume) for r in series_json.payload_bars(payloads).collect()}
+    assert got == {D(2026, 1, 2): (1.5, 9007199254740993), D(2026, 1, 3): (None, None)}
+
+
 def landed(spark, lines):
     return spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
 

@@ -40,17 +40,26 @@ def test_partial_rewrite_and_rerun(spark):
     assert rows(reopened.read_months(["2026-02"])) == [(D(2026, 2, 5), "A", 2.0)]
 
 
-def test_wide_batch_becomes_a_new_base(spark):
-    root = new_run_folder(spark, "monthly_full")
-    spark.createDataFrame([(D(2026, 1, 5), "A", 1.0), (D(2026, 2, 5), "A", 2.0)], SCHEMA).write.parquet(f"{root}/base")
+def test_a_batch_over_many_months_leaves_the_others_alone(spark):
+    root = new_run_folder(spark, "monthly_many")
+    months = [D(2022 + k // 12, k % 12 + 1, 5) for k in range(42)]
+    table = MonthlyTable(spark, f"{root}/table", "trade_date", SCHEMA, fresh=True)
+    table.upsert(spark.createDataFrame([(day, "A", 1.0) for day in months], SCHEMA), upsert)
+    before = {f for f in table.read().inputFiles() if "2022-01" in f or "2025-06" in f}
+    assert len(table.upsert(spark.createDataFrame([(day, "A", 2.0) for day in months[1:-1]], SCHEMA), upsert)) == 40
+    assert len(before) == 2 and before <= set(table.read().inputFiles())
+    assert rows(table.read()) == [(day, "A", 1.0 if day in (months[0], months[-1]) else 2.0) for day in months]
+
+
+def test_rows_without_a_date_are_kept(spark):
+    root = new_run_folder(spark, "monthly_undated")
+    spark.createDataFrame([(None, "A", 1.0), (D(2026, 2, 5), "A", 2.0)], SCHEMA).write.parquet(f"{root}/base")
     table = MonthlyTable(spark, f"{root}/table", "trade_date", SCHEMA, fresh=True)
     table.adopt(f"{root}/base")
-    table.upsert(spark.createDataFrame([(D(2026, 3, 5), "A", 3.0)], SCHEMA), upsert)
-    batch = spark.createDataFrame([(D(2026, 1, 5), "A", 10.0), (D(2026, 4, 5), "B", 4.0)], SCHEMA)
-    table.upsert(batch, upsert, full_rewrite_months=1)
-    assert table.rewritten_months() == []
-    assert rows(table.read()) == [(D(2026, 1, 5), "A", 10.0), (D(2026, 2, 5), "A", 2.0), (D(2026, 3, 5), "A", 3.0),
-                                  (D(2026, 4, 5), "B", 4.0)]
+    batch = spark.createDataFrame([(None, "B", 3.0), (D(2026, 4, 5), "B", 4.0)], SCHEMA)
+    assert table.upsert(batch, upsert) == ["2026-04", "undated"]
+    assert {tuple(r) for r in table.read().collect()} == {
+        (None, "A", 1.0), (None, "B", 3.0), (D(2026, 2, 5), "A", 2.0), (D(2026, 4, 5), "B", 4.0)}
 
 
 def test_daily_fetch_merges_equal_one_replay(spark, sf_dir):

@@ -10,6 +10,7 @@ from tidewater.functions.parsing import (
     ntz_literal,
     session_timestamp,
     truncate_to_long,
+    truncated_text,
     wall_clock_timestamp,
 )
 from tidewater.functions.symbols import normalize_symbol, symbol_list
@@ -29,5 +30,6 @@ __all__ = [
     "session_timestamp",
     "symbol_list",
     "truncate_to_long",
+    "truncated_text",
     "wall_clock_timestamp",
 ]

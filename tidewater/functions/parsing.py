@@ -46,6 +46,12 @@ def truncate_to_long(value: Column) -> Column:
     return nan_to_null(value.cast("double")).try_cast("bigint")
 
 
+def truncated_text(text: Column) -> Column:
+    """Truncate a written decimal number toward zero into a bigint, exact for all 19 digits."""
+    exact = F.when(is_decimal_text(text), F.trim(text).try_cast("decimal(38,18)")).try_cast("bigint")
+    return F.coalesce(exact, truncate_to_long(decimal_text(text)))
+
+
 def wall_clock_timestamp(text: Column) -> Column:
     """Parse a written date-time into ``timestamp_ntz`` keeping its wall-clock time.
 

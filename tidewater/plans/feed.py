@@ -52,12 +52,12 @@ def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines delivered more than once within a fetch, and whether the copies agree.
 
-    Copies agree when they hash alike in every column (``xxhash64`` hashes null as
-    null and NaN as NaN): the least and greatest hash of a line are then equal, a
-    plain partial aggregate with no distinct count.
+    Copies agree when they hash alike in every column: the least and greatest hash of
+    a line are then equal, a plain partial aggregate with no distinct count. As
+    ``xxhash64`` passes over nulls, the hash also takes which columns are null.
     """
     f = feed(spark, data_dir)
-    row_hash = F.xxhash64(*[F.col(c) for c in f.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in f.columns], *[F.col(c).isNull() for c in f.columns])
     return (
         f.groupBy("fetch_id", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"), F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi"))
@@ -76,15 +76,18 @@ def first_bar_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetch: distinct lines, distinct valid lines, and the valid date range."""
-    parsed = bar_feed.with_bar_time(lines(spark, data_dir))
-    valid = F.col("bar_ts").isNotNull() & bar_feed.has_usable_close()
-    per_line = parsed.select("fetch_id", valid.alias("valid"), F.when(valid, F.col("trade_date")).alias("trade_date"))
+    """Per fetch: distinct lines, distinct valid lines, and the valid date range.
+
+    A line delivered in differing copies is valid if any copy is.
+    """
+    parsed = bar_feed.with_bar_time(feed(spark, data_dir))
+    valid_date = F.when(F.col("bar_ts").isNotNull() & bar_feed.has_usable_close(), F.col("trade_date"))
+    per_line = parsed.groupBy("fetch_id", "line_no").agg(F.min(valid_date).alias("first"), F.max(valid_date).alias("last"))
     return per_line.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("valid").alias("valid_lines"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
+        F.count("line_no").alias("lines"),
+        F.count(F.when(F.col("first").isNotNull(), F.col("line_no"))).alias("valid_lines"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
     )
 
 
@@ -119,7 +122,7 @@ def feed_price_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_without_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price rows whose (symbol, trade_date) has no bar in the feed."""
-    keys = bar_feed.feed_keys(lines(spark, data_dir))
+    keys = bar_feed.feed_keys(feed(spark, data_dir))
     return relational.anti_join(read_table(spark, data_dir, "prices"), keys, ["symbol", "trade_date"])
 
 
@@ -130,7 +133,7 @@ def price_feed_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
         .select("symbol", "trade_date")
     )
-    return relational.match_keys(target, bar_feed.feed_keys(lines(spark, data_dir)), ["symbol", "trade_date"])
+    return relational.match_keys(target, bar_feed.feed_keys(feed(spark, data_dir)), ["symbol", "trade_date"])
 
 
 # ---------------------------------------------------------------- applying the feed
@@ -257,10 +260,12 @@ def watched_symbol_bars(spark: SparkSession, data_dir: str, as_of: str = RUN_DAT
 # by the tests). FEED_CTES parse the feed: lines once, normalized symbol, the
 # wall-clock bar time, the valid bars and the newest valid line per symbol-day.
 
-FEED_CTES = r"""
+_LINES_CTE = """
 lines AS (SELECT * FROM bar_feed QUALIFY row_number() OVER (PARTITION BY fetch_id, line_no
           ORDER BY symbol NULLS FIRST, bar_time NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
-                   close NULLS FIRST, volume NULLS FIRST, fetched_at NULLS FIRST) = 1),
+                   close NULLS FIRST, volume NULLS FIRST, fetched_at NULLS FIRST) = 1),"""
+
+_PARSED_CTES = r"""
 parsed AS (
   SELECT *, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS sym,
          CASE WHEN regexp_matches(bar_time, '^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$')
@@ -273,6 +278,9 @@ newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sym, trade_d
                                    ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) AS r FROM valid) WHERE r = 1)
 """
 
+FEED_CTES = _LINES_CTE + _PARSED_CTES
+EVERY_COPY_CTES = "lines AS (SELECT * FROM bar_feed)," + _PARSED_CTES
+
 PARSED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, bar_ts FROM parsed"
 
 QUARANTINED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, bar_time FROM parsed WHERE bar_ts IS NULL"
@@ -293,12 +301,12 @@ SELECT sym AS symbol, trade_date, fetch_id, line_no, close FROM (
   SELECT *, row_number() OVER (PARTITION BY sym, trade_date ORDER BY fetch_id, line_no) AS k FROM valid) WHERE k = 1
 """
 
-FETCH_COUNTS_SQL = "WITH " + FEED_CTES + """
-SELECT fetch_id, count(*) AS lines,
-       count(line_no) FILTER (WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')) AS valid_lines,
-       min(CAST(bar_ts AS DATE)) FILTER (WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')) AS first_date,
-       max(CAST(bar_ts AS DATE)) FILTER (WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')) AS last_date
-FROM parsed GROUP BY fetch_id
+FETCH_COUNTS_SQL = "WITH " + EVERY_COPY_CTES + """
+SELECT p.fetch_id, count(DISTINCT p.line_no) AS lines, coalesce(any_value(v.valid_lines), 0) AS valid_lines,
+       any_value(v.first_date) AS first_date, any_value(v.last_date) AS last_date
+FROM parsed p LEFT JOIN (SELECT fetch_id, count(DISTINCT line_no) AS valid_lines, min(trade_date) AS first_date,
+                                max(trade_date) AS last_date FROM valid GROUP BY fetch_id) v USING (fetch_id)
+GROUP BY p.fetch_id
 """
 
 CLOSE_REVISIONS_SQL = "WITH " + FEED_CTES + """
@@ -317,12 +325,12 @@ WHERE s.lo <> n.close OR s.hi <> n.close
 
 _FEED_KEYS_CTE = "feed_keys AS (SELECT DISTINCT sym AS symbol, CAST(bar_ts AS DATE) AS trade_date FROM parsed WHERE bar_ts IS NOT NULL)"
 
-PRICES_WITHOUT_FEED_SQL = "WITH " + FEED_CTES + ", " + _FEED_KEYS_CTE + """
+PRICES_WITHOUT_FEED_SQL = "WITH " + EVERY_COPY_CTES + ", " + _FEED_KEYS_CTE + """
 SELECT p.* FROM prices p WHERE NOT EXISTS (
   SELECT 1 FROM feed_keys k WHERE k.symbol = p.symbol AND k.trade_date = p.trade_date)
 """
 
-PRICE_FEED_KEY_STATUS_SQL = "WITH " + FEED_CTES + ", " + _FEED_KEYS_CTE + """,
+PRICE_FEED_KEY_STATUS_SQL = "WITH " + EVERY_COPY_CTES + ", " + _FEED_KEYS_CTE + """,
 target AS (SELECT DISTINCT symbol, trade_date FROM prices WHERE symbol IS NOT NULL AND trade_date IS NOT NULL)
 SELECT coalesce(t.symbol, k.symbol) AS symbol, coalesce(t.trade_date, k.trade_date) AS trade_date,
        CASE WHEN t.symbol IS NOT NULL AND k.symbol IS NOT NULL THEN 'matched'

@@ -26,8 +26,12 @@ _MANIFEST = "seq bigint, kind string, month string, path string, written_at time
 PART = "stored_month"
 
 
+UNDATED = "undated"
+
+
 def month_of(date_col: str):
-    return F.date_format(F.col(date_col), "yyyy-MM")
+    """The month that a row is stored under; rows without a date have a folder of their own."""
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(UNDATED))
 
 
 class MonthlyTable:
@@ -83,7 +87,7 @@ class MonthlyTable:
         if base is not None:
             base_rows = self.spark.read.schema(self.schema).parquet(base)
             if months:
-                base_rows = base_rows.where(~F.coalesce(month_of(self.date_col).isin(list(months)), F.lit(False)))
+                base_rows = base_rows.where(~month_of(self.date_col).isin(list(months)))
             parts.append(base_rows)
         if months:
             parts.append(self.spark.read.schema(self.schema).parquet(*months.values()))
@@ -98,42 +102,33 @@ class MonthlyTable:
         """Rows of the given months; the date range filter is pushed into the scans."""
         if not months:
             return self.spark.createDataFrame([], self.schema)
-        first = dt.date.fromisoformat(f"{min(months)}-01")
-        last = dt.date.fromisoformat(f"{max(months)}-01")
-        end = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        in_range = (F.col(self.date_col) >= F.lit(first.isoformat()).cast("date")) & (
-            F.col(self.date_col) < F.lit(end.isoformat()).cast("date"))
+        in_range = F.col(self.date_col).isNull() if UNDATED in months else F.lit(False)
+        dated = [m for m in months if m != UNDATED]
+        if dated:
+            last = dt.date.fromisoformat(f"{max(dated)}-01")
+            end = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+            in_range = in_range | ((F.col(self.date_col) >= F.lit(f"{min(dated)}-01").cast("date")) & (
+                F.col(self.date_col) < F.lit(end.isoformat()).cast("date")))
         return self.read().where(in_range & month_of(self.date_col).isin(months))
 
-    def upsert(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
-               full_rewrite_months: int = 24) -> list[str]:
+    def upsert(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
         """Rewrite the months the batch touches with ``combine(current rows, batch)``.
 
         ``combine`` must keep every output row in the month of its date (true when
         the date is part of the key) and keep the batch's rows (true for an upsert or
-        a merge), so every touched month gets a folder. Batch rows without a date
-        have no month and are not taken. A batch touching more than
-        ``full_rewrite_months`` months (a backfill rather than a daily load) is
-        cheaper as one rewrite: the whole next table becomes a new base. Returns the
-        rewritten months.
+        a merge), so every touched month gets a folder. Rows without a date are kept
+        under ``undated``. Months that the batch does not touch keep their files,
+        however many months it does touch. Returns the rewritten months.
         """
         # The batch is computed once: its months and the rewrite both read the persisted
         # rows (a lost block is recomputed from the batch's lineage).
         staged = batch.persist()
-        months = sorted(r[0] for r in staged.select(month_of(self.date_col).alias("m")).distinct().collect()
-                        if r[0] is not None)
+        months = sorted(r[0] for r in staged.select(month_of(self.date_col).alias("m")).distinct().collect())
         if not months:
             staged.unpersist()
             return []
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        if len(months) > full_rewrite_months:
-            combine(self.read(), staged.where(month_of(self.date_col).isNotNull())).write.mode(
-                "errorifexists").parquet(version)
-            staged.unpersist()
-            self._append([("base", None, version)])
-            return months
-        current = self.read_months(months)
-        nxt = combine(current, staged.where(month_of(self.date_col).isin(months)))
+        nxt = combine(self.read_months(months), staged)
         # Rebalance by month: few files per month, while adaptive execution still splits
         # a month that is too large for one task.
         by_month = nxt.withColumn(PART, month_of(self.date_col)).hint("rebalance", PART)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import decimal_text, leading_date, normalize_symbol, truncate_to_long
+from tidewater.functions import decimal_text, leading_date, normalize_symbol, truncated_text
 from tidewater.operators import relational
 from tidewater.session import use_last_win_maps
 from tidewater.sources import series_json
@@ -43,7 +43,7 @@ def _typed_bars(series):
             decimal_text(fields.getItem("high")).alias("high"),
             decimal_text(fields.getItem("low")).alias("low"),
             decimal_text(fields.getItem("close")).alias("close"),
-            truncate_to_long(decimal_text(fields.getItem("volume"))).alias("volume"),
+            truncated_text(fields.getItem("volume")).alias("volume"),
         )
 
     real = F.filter(entries, lambda e: leading_date(e["key"]).isNotNull() & (F.length(e["key"]) == 10))
