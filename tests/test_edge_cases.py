@@ -287,11 +287,11 @@ def test_crash_between_table_switches_is_repaired_by_rerun(spark):
     switches = []
     real_publish = store.publish_path
 
-    def stop_after_first_switch(name, path, note="", schema=None):
+    def stop_after_first_switch(name, path, note="", schema=None, append=False):
         if name == landed_csv.TIME_KIND and note == "csv load" and not switches:
             switches.append(name)
             raise RuntimeError("made-up crash between the two switches")
-        return real_publish(name, path, note, schema)
+        return real_publish(name, path, note, schema, append)
 
     store.publish_path = stop_after_first_switch
     with pytest.raises(RuntimeError):
@@ -302,3 +302,24 @@ def test_crash_between_table_switches_is_repaired_by_rerun(spark):
     assert rows(again.loaded.select("table_name")) == [(landed_csv.TIME_KIND,)]
     assert again.tables[landed_csv.CHANNEL_KIND].count() == 1
     assert again.tables[landed_csv.TIME_KIND].count() == 1
+
+
+def test_a_load_writes_its_new_rows_only_and_retries_corrected_files(spark):
+    """The files are made up for the test."""
+    one, two = "stage/session_timestamp/d/batch_1.csv", "stage/session_timestamp/d/batch_2.csv"
+    header, good = "sessionId,ts", "s1,2026-01-01 10:00:00"
+    first = landed(spark, [(one, 1, header), (one, 2, good), (two, 1, header), (two, 2, "s2,junk")])
+    root = new_run_folder(spark, "edge_append")
+    store = TableStore(spark, root)
+    assert rows(sessions.load_session_files(store, first).failed.select("file_path", "first_bad_line")) == [(two, 2)]
+    before = store.folders(landed_csv.TIME_KIND)
+    assert rows(sessions.load_session_files(store, first).failed.select("file_path")) == [(two,)]
+    assert store.folders(landed_csv.TIME_KIND) == before
+    reader = TableStore(spark, root)
+    assert reader.read(landed_csv.TIME_KIND).count() == 1
+    corrected = landed(spark, [(one, 1, header), (one, 2, good), (two, 1, header), (two, 2, "s2,2026-01-02 10:00:00")])
+    again = sessions.load_session_files(TableStore(spark, root), corrected)
+    assert rows(again.loaded.select("file_path", "sessionid")) == [(two, "s2")] and again.failed.count() == 0
+    assert sorted(r.sessionid for r in reader.read(landed_csv.TIME_KIND).collect()) == ["s1", "s2"]
+    after = reader.folders(landed_csv.TIME_KIND)
+    assert after[:-1] == before and spark.read.parquet(after[-1]).count() == 1

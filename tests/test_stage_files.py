@@ -35,3 +35,8 @@ def test_stage_load_all_or_nothing_and_once(spark):
     again = sessions.load_stage_files(store, str(stage))
     assert again.loaded.count() == 0
     assert again.tables["user_session_channel"].count() == 3
+    assert sorted(Path(r.file_path).name for r in again.failed.collect()) == ["batch_2.csv", "batch_4.csv"]
+    write(stage / "user_session_channel/d1/batch_2.csv", "userId,sessionId,channel\n4,s4,x\n5,s5,y\n")
+    write(stage / "session_timestamp/d 1/batch_[5]{a}.csv", "sessionId,ts\ns5,2026-01-01 10:00:00\n")
+    corrected = sessions.load_stage_files(store, str(stage))
+    assert sorted(r.sessionid for r in corrected.loaded.collect()) == ["s4", "s5", "s5"]

@@ -84,11 +84,12 @@ def snapshot_changes(
 
     Closed versions never change again, so a history can keep them append-only and
     rewrite only the open ones; ``closed`` is only read, for the last close time of
-    keys that return.
+    the source's keys without an open version.
     """
     run_ts_col = ntz_literal(run_ts)
     history = opened
-    last_closed = closed.groupBy(key).agg(F.max("valid_to").alias("_last_valid_to"))
+    returning = source.select(key).join(opened, key, "left_anti")
+    last_closed = closed.join(returning, key, "left_semi").groupBy(key).agg(F.max("valid_to").alias("_last_valid_to"))
 
     src = source.select(key, *values, updated_at).select(
         F.col(key), *[F.col(c).alias(f"_s_{c}") for c in [*values, updated_at]], F.lit(True).alias("_in_src")

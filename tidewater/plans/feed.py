@@ -11,12 +11,11 @@ from tidewater.functions import normalize_symbol, ntz_literal, truncate_to_long
 from tidewater.operators import maintenance, relational
 from tidewater.plans.prices import WATCHED_SYMBOLS_CTE
 from tidewater.plans.settings import FETCH_DAYS, RECENT_BARS, RUN_DATE, RUN_TS
-from tidewater.sinks import TableStore
+from tidewater.sinks import job_store
 from tidewater.sources import bar_feed
-from tidewater.sinks.monthly_table import MonthlyTable
+from tidewater.sinks.monthly_table import MonthlyTable, job_monthly_table
 from tidewater.sources.tables import PRICE_COLUMNS, PRICES_SCHEMA, read_table, table_path
 from tidewater.sources.watchlists import watched_symbols
-from tidewater.workspace import new_run_folder
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +167,11 @@ def merge_newest_bars(price_rows: DataFrame, feed_rows: DataFrame, run_ts=RUN_TS
     return merge_bars(price_rows, feed_merge_batch(feed_rows), run_ts)
 
 
-def feed_merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_merge_prices(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, tables: str | None = None) -> DataFrame:
     """Merge the feed into the price table, rewriting only the months the feed touches."""
-    table = MonthlyTable(spark, new_run_folder(spark, "feed_merge_prices"), "trade_date", PRICES_SCHEMA, fresh=True)
-    table.adopt(table_path(data_dir, "prices"))
-    table.upsert(feed_merge_batch(feed(spark, data_dir)), lambda current, batch: merge_bars(current, batch))
+    table = job_monthly_table(spark, "feed_merge_prices", "prices", "trade_date", PRICES_SCHEMA,
+                              table_path(data_dir, "prices"), tables)
+    table.upsert(feed_merge_batch(feed(spark, data_dir)), lambda current, batch: merge_bars(current, batch, run_ts))
     return table.read()
 
 
@@ -236,10 +235,10 @@ def replay_recent_fetches(feed_rows: DataFrame, run_ts=RUN_TS, keep: int = RECEN
     )
 
 
-def recent_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_bars_merge(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, tables: str | None = None) -> DataFrame:
     """Replay per-ticker fetches into the recent-bars table and publish it."""
-    store = TableStore(spark, new_run_folder(spark, "recent_bars"), fresh=True)
-    return store.replace("recent_bars", replay_recent_fetches(feed(spark, data_dir)))
+    store = job_store(spark, "recent_bars", tables)
+    return store.replace("recent_bars", replay_recent_fetches(feed(spark, data_dir), run_ts))
 
 
 def watched_symbol_bars(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE,

@@ -16,8 +16,8 @@ from tidewater.functions import ntz_literal
 from tidewater.operators import forecast, maintenance, relational
 from tidewater.plans import prices as prices_sql
 from tidewater.plans.settings import HORIZON_DAYS, LOOKBACK_DAYS, RUN_DATE, RUN_TS
-from tidewater.sinks import TableStore
-from tidewater.sinks.monthly_table import MonthlyTable
+from tidewater.sinks import TableStore, job_store
+from tidewater.sinks.monthly_table import MonthlyTable, job_monthly_table
 from tidewater.sources.tables import FORECASTS_SCHEMA, read_table, table_path
 from tidewater.sources.watchlists import (
     symbols_table,
@@ -25,7 +25,6 @@ from tidewater.sources.watchlists import (
     watchlist_settings,
     watchlist_symbols_with_settings,
 )
-from tidewater.workspace import new_run_folder
 
 FORECAST_COLUMNS = ["symbol", "ts", "predicted_close", "model_name", "trained_at", "horizon_d", "load_ts"]
 FINAL_COLUMNS = ["symbol", "ts", "close", "source", "model_name", "load_ts"]
@@ -50,10 +49,10 @@ def _stats(spark: SparkSession, data_dir: str, as_of: str, lookback_days: int) -
 
 
 def drift_fit(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE,
-              lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+              lookback_days: int = LOOKBACK_DAYS, tables: str | None = None) -> DataFrame:
     """Fit one drift model per watched series and store it as the current 'drift' fit."""
     fit = forecast.fit_drift(_stats(spark, data_dir, as_of, lookback_days))
-    store = TableStore(spark, new_run_folder(spark, "forecast_fit"), fresh=True)
+    store = job_store(spark, "forecast_fit", tables)
     return store.replace(f"model_{forecast.DRIFT}", fit)
 
 
@@ -169,20 +168,23 @@ def final_table(prices: DataFrame, forecasts: DataFrame, symbols: DataFrame, run
     return actual.unionByName(predicted).withColumn("load_ts", ntz_literal(run_ts))
 
 
-def forecast_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_merge(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE, run_ts: str = RUN_TS,
+                   tables: str | None = None) -> DataFrame:
     """Merge this run's drift forecasts into the stored forecast table, rewriting only
     the months the new forecasts fall in."""
-    table = MonthlyTable(spark, new_run_folder(spark, "forecast_merge"), "ts", FORECASTS_SCHEMA, fresh=True)
-    table.adopt(table_path(data_dir, "forecasts"))
-    table.upsert(drift_predictions(spark, data_dir), lambda current, new: merge_forecasts(current, new))
+    table = job_monthly_table(spark, "forecast_merge", "forecasts", "ts", FORECASTS_SCHEMA,
+                              table_path(data_dir, "forecasts"), tables)
+    table.upsert(drift_predictions(spark, data_dir, as_of, run_ts),
+                 lambda current, new: merge_forecasts(current, new, run_ts))
     return table.read()
 
 
-def publish_final_prices_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_final_prices_forecast(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS,
+                                  tables: str | None = None) -> DataFrame:
     """Publish actuals plus stored forecasts of the watched symbols in one step."""
     prices, symbols = _inputs(spark, data_dir)
-    store = TableStore(spark, new_run_folder(spark, "final_prices_forecast"), fresh=True)
-    table = final_table(prices, read_table(spark, data_dir, "forecasts"), symbols)
+    store = job_store(spark, "final_prices_forecast", tables)
+    table = final_table(prices, read_table(spark, data_dir, "forecasts"), symbols, run_ts)
     return store.replace("final_prices_forecast", table)
 
 
@@ -235,15 +237,18 @@ def run_price_forecast(
     return ForecastRun("published", n_training, published, merged, forecast.skipped_series(stats))
 
 
-def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_forecast(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE, run_ts: str = RUN_TS,
+                   tables: str | None = None) -> DataFrame:
     """The flagship daily job: forecast the watched symbols and publish actuals plus
-    forecasts. Returns the published table (empty when the run was skipped)."""
-    folder = new_run_folder(spark, "price_forecast")
-    store = TableStore(spark, folder, fresh=True)
-    forecasts = MonthlyTable(spark, f"{folder}/forecasts", "ts", FORECASTS_SCHEMA, fresh=True)
-    forecasts.adopt(table_path(data_dir, "forecasts"))
+    forecasts. Returns the published table (empty when the run was skipped). Series that
+    could not be forecast are kept as ``skipped_series``."""
+    store = job_store(spark, "price_forecast", tables)
+    forecasts = job_monthly_table(spark, "price_forecast", "forecasts", "ts", FORECASTS_SCHEMA,
+                                  table_path(data_dir, "forecasts"), tables)
     prices = read_table(spark, data_dir, "prices")
-    run = run_price_forecast(store, prices, read_table(spark, data_dir, "watchlists"), forecasts)
+    run = run_price_forecast(store, prices, read_table(spark, data_dir, "watchlists"), forecasts, as_of, run_ts)
+    if run.skipped is not None:
+        store.replace("skipped_series", run.skipped)
     if run.published is None:
         return spark.createDataFrame([], ", ".join(
             ["symbol string", "ts date", "close double", "source string", "model_name string",

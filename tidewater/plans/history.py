@@ -61,9 +61,10 @@ def build_history(
     return (store.read() if incremental else current), report
 
 
-def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_history(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Full type-2 history: changed sessions close at the new ts, vanished ones at run_ts."""
-    store = HistoryStore(spark, new_run_folder(spark, "session_history"), history.HISTORY_SCHEMA)
+    folder = tables or new_run_folder(spark, "session_history")
+    store = HistoryStore(spark, f"{folder}/session_history", history.HISTORY_SCHEMA)
     final, _ = build_history(store, read_table(spark, data_dir, "summary_runs"), hard_deletes=True)
     return final.select(*OUTPUT)
 

@@ -7,16 +7,18 @@ empty, the most frequent sessionid occurs once, and no (sessionid, ts) repeats.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import quality, relational
-from tidewater.sinks import AuditFailed, TableStore
+from tidewater.sinks import AuditFailed, TableStore, job_store
 from tidewater.sources import csv_files, landed_csv
 from tidewater.sources.tables import SESSION_CHANNEL_SCHEMA, SESSION_TIME_SCHEMA, read_table, table_path
-from tidewater.workspace import new_run_folder
+
+log = logging.getLogger(__name__)
 
 # Declared column limits of the raw session tables (VARCHAR(64)).
 MAX_TEXT = 64
@@ -156,18 +158,26 @@ def publish_session_summary(store: TableStore, channel_rows: DataFrame, time_row
         return PublishResult(candidate, False, failure.audit, failure.witness)
 
 
-def session_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the session summary when it passes its audits; return the candidate."""
-    store = TableStore(spark, new_run_folder(spark, "session_summary"), fresh=True)
+def session_summary_publish(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Publish the session summary when it passes its audits; return the candidate.
+
+    The outcome, with the failed audit and an offending key, is kept as ``session_summary_audit``.
+    """
+    store = job_store(spark, "session_summary", tables)
     result = publish_session_summary(store, channels(spark, data_dir), times(spark, data_dir))
+    witness = None if result.witness is None else {k: str(v) for k, v in result.witness.items()}
+    outcome = [(result.published, result.failed_audit, witness)]
+    store.replace("session_summary_audit", spark.createDataFrame(
+        outcome, "published boolean, failed_audit string, witness map<string,string>"))
+    if not result.published:
+        log.warning("session_summary not published: audit %s failed, witness %s", result.failed_audit, witness)
     return result.candidate
 
 
 # ---------------------------------------------------------------- CSV loads
 
 
-# The record of processed files: a rerun skips every path listed here.
-LEDGER_SCHEMA = "file_path string, kind string, status string, first_bad_line bigint, bad_lines bigint"
+FILES_SCHEMA = "file_path string, kind string, status string, first_bad_line bigint, bad_lines bigint"
 
 
 @dataclass
@@ -177,63 +187,56 @@ class LoadResult:
     tables: dict[str, DataFrame]
 
 
-# Hidden subfolder of a raw table's version holding the files that version contains.
-# Table reads skip it (names starting with "_" are not data); it switches with the data.
+# Hidden subfolder of each appended folder, listing the files whose rows it holds.
+# Table reads skip it (names starting with "_" are not data); it appears with the data.
 LOADED_FILES = "_loaded_files"
 
 
 def loaded_files(store: TableStore, kind: str) -> DataFrame:
-    """Files recorded with the current version of a raw table (none for adopted tables)."""
-    path = store.version_path(kind)
-    empty = store.spark.createDataFrame([], LEDGER_SCHEMA)
-    if path is None:
-        return empty
-    try:
-        return store.spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/{LOADED_FILES}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return empty
-        raise
+    """Files whose rows a raw table holds. Its first folder is the table before any load."""
+    records = [f"{folder}/{LOADED_FILES}" for folder in store.folders(kind)[1:]]
+    if not records:
+        return store.spark.createDataFrame([], FILES_SCHEMA)
+    return store.spark.read.schema(FILES_SCHEMA).parquet(*records)
 
 
-def _publish_raw_tables(store: TableStore, kinds: list[str], tables: dict, records: dict,
-                        new_rows: dict, new_records: DataFrame, note: str) -> None:
-    """Write each raw table's next version with its record of files, then switch them.
+def _append_to_raw_tables(store: TableStore, kinds: list[str], new_rows: dict, verdicts: DataFrame, note: str) -> None:
+    """Write the new rows of each raw table with the list of their files, then add them.
 
-    Each switch carries a table's data and its record together, so if a run stops
-    between two switches, the next run skips exactly the files whose rows landed.
+    Rows and list appear together, so if a run stops between two tables, the next
+    run skips exactly the files whose rows landed. Failed files are not listed:
+    the next load tries them again. A table without new files is left alone.
     """
     paths = {}
     for kind in kinds:
-        paths[kind] = store.write_candidate(kind, tables[kind].unionByName(new_rows[kind]))
-        record = records[kind].unionByName(new_records.where(F.col("kind") == kind))
-        record.write.mode("errorifexists").parquet(f"{paths[kind]}/{LOADED_FILES}")
-    for kind in kinds:
-        store.publish_path(kind, paths[kind], note, tables[kind].schema)
+        files = verdicts.where((F.col("kind") == kind) & (F.col("status") == "loaded"))
+        if files.isEmpty():
+            continue
+        paths[kind] = store.write_candidate(kind, new_rows[kind])
+        files.write.mode("errorifexists").parquet(f"{paths[kind]}/{LOADED_FILES}")
+    for kind, path in paths.items():
+        store.publish_path(kind, path, note, append=True)
 
 
-def _raw_tables(store: TableStore) -> dict:
-    spark = store.spark
-    return {
-        landed_csv.CHANNEL_KIND: store.ensure(landed_csv.CHANNEL_KIND, spark.createDataFrame([], SESSION_CHANNEL_SCHEMA)),
-        landed_csv.TIME_KIND: store.ensure(landed_csv.TIME_KIND, spark.createDataFrame([], SESSION_TIME_SCHEMA)),
-    }
+def _ensure_raw_tables(store: TableStore) -> None:
+    store.ensure(landed_csv.CHANNEL_KIND, store.spark.createDataFrame([], SESSION_CHANNEL_SCHEMA))
+    store.ensure(landed_csv.TIME_KIND, store.spark.createDataFrame([], SESSION_TIME_SCHEMA))
 
 
 def load_session_files(store: TableStore, landed: DataFrame, kinds: list[str] | None = None) -> LoadResult:
     """Bulk-load landed session CSV files into the raw session tables.
 
-    Each file loads all or nothing, and files recorded with a table's current
-    version are skipped, so a rerun adds nothing. Both tables are written as new
-    versions (data plus record of files) before either is switched.
+    Each file loads all or nothing, and files whose rows a table already holds are
+    skipped, so a rerun adds nothing. Failed files are tried and reported again by
+    every load until they are corrected. The verdict on each file stays in the store
+    as ``file_verdicts``. A load writes its new rows only.
     """
     spark = store.spark
     kinds = kinds or [landed_csv.CHANNEL_KIND, landed_csv.TIME_KIND]
-    tables = _raw_tables(store)
-    records = {kind: loaded_files(store, kind) for kind in kinds}
-    seen = records[kinds[0]].select("file_path")
+    _ensure_raw_tables(store)
+    seen = loaded_files(store, kinds[0]).select("file_path")
     for kind in kinds[1:]:
-        seen = seen.unionByName(records[kind].select("file_path"))
+        seen = seen.unionByName(loaded_files(store, kind).select("file_path"))
 
     new_files = landed.where(landed_csv.file_kind(F.col("file_path")).isin(*kinds)).join(seen, "file_path", "left_anti")
     # The lines are split once; the per-file verdicts and the accepted rows both
@@ -246,39 +249,39 @@ def load_session_files(store: TableStore, landed: DataFrame, kinds: list[str] |
         "first_bad_line",
         "bad_lines",
     )
-    verdicts_path = store.write_candidate("file_verdicts", verdicts)
+    verdicts = store.replace("file_verdicts", verdicts, note="csv load")
     rows_path = store.write_candidate("loaded_rows", landed_csv.accepted_rows(parsed, landed_csv.file_verdicts(parsed)))
     parsed.unpersist()
     rows = spark.read.schema(landed_csv.LOADED_SCHEMA).parquet(rows_path)
-    new_records = spark.read.schema(LEDGER_SCHEMA).parquet(verdicts_path)
 
     columns = {landed_csv.CHANNEL_KIND: ["userid", "sessionid", "channel"], landed_csv.TIME_KIND: ["sessionid", "ts"]}
     new_rows = {kind: rows.where(F.col("table_name") == kind).select(*columns[kind]) for kind in kinds}
-    _publish_raw_tables(store, kinds, tables, records, new_rows, new_records, "csv load")
-    return LoadResult(rows, new_records.where(F.col("status") == "failed"), {
+    _append_to_raw_tables(store, kinds, new_rows, verdicts, "csv load")
+    return LoadResult(rows, verdicts.where(F.col("status") == "failed"), {
         landed_csv.CHANNEL_KIND: store.read(landed_csv.CHANNEL_KIND),
         landed_csv.TIME_KIND: store.read(landed_csv.TIME_KIND),
     })
 
 
-def _seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
-    """A store whose raw session tables start as the stored ones."""
-    store = TableStore(spark, new_run_folder(spark, label), fresh=True)
-    store.adopt(landed_csv.CHANNEL_KIND, table_path(data_dir, "session_channels"))
-    store.adopt(landed_csv.TIME_KIND, table_path(data_dir, "session_times"))
+def _seeded_store(spark: SparkSession, data_dir: str, label: str, tables: str | None) -> TableStore:
+    """A store whose raw session tables start as the stored ones, unless it has them already."""
+    store = job_store(spark, label, tables)
+    for kind, table in ((landed_csv.CHANNEL_KIND, "session_channels"), (landed_csv.TIME_KIND, "session_times")):
+        if not store.exists(kind):
+            store.adopt(kind, table_path(data_dir, table))
     return store
 
 
-def session_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed session CSV file into the raw tables; return the loaded rows."""
-    store = _seeded_store(spark, data_dir, "session_csv_load")
+def session_csv_load(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Load every landed session CSV file into the raw tables; return the rows this run loaded."""
+    store = _seeded_store(spark, data_dir, "session_csv_load", tables)
     result = load_session_files(store, read_table(spark, data_dir, "landed_csv"))
     return result.loaded
 
 
-def copy_session_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_session_times(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Append landed session-time files to the time table; return the table after."""
-    store = _seeded_store(spark, data_dir, "copy_into")
+    store = _seeded_store(spark, data_dir, "copy_into", tables)
     result = load_session_files(store, read_table(spark, data_dir, "landed_csv"), [landed_csv.TIME_KIND])
     return result.tables[landed_csv.TIME_KIND]
 
@@ -306,20 +309,17 @@ def load_stage_files(store: TableStore, stage_dir: str, layout: str = "{stage}/{
     """Load the CSV files of a stage folder (by default ``<stage>/user_session_channel/...``
     and ``<stage>/session_timestamp/...``; ``layout`` names each kind's folder) into
     the raw tables, each file all or nothing and never twice; each table switches
-    together with its record of files."""
+    together with its record of files. Files already loaded are not read again."""
     spark = store.spark
     kinds = [landed_csv.CHANNEL_KIND, landed_csv.TIME_KIND]
-    tables = _raw_tables(store)
-    records = {kind: loaded_files(store, kind) for kind in kinds}
+    _ensure_raw_tables(store)
     schemas = {landed_csv.CHANNEL_KIND: SESSION_CHANNEL_SCHEMA, landed_csv.TIME_KIND: SESSION_TIME_SCHEMA}
     loaded, new_rows, verdict_frames = [], {}, []
     for kind in kinds:
         kind_dir = layout.format(stage=stage_dir.rstrip("/"), kind=kind)
-        rows, failed, parsed = csv_files.strict_load(spark, kind_dir, schemas[kind])
-        seen = records[kind].select("file_path")
-        rows_path = store.write_candidate(f"{kind}_loaded", rows.join(seen, "file_path", "left_anti"))
-        failed_path = store.write_candidate(f"{kind}_failed", failed.join(seen, "file_path", "left_anti")
-                                            .select("file_path", "bad_lines"))
+        rows, failed, parsed = csv_files.strict_load(spark, kind_dir, schemas[kind], loaded_files(store, kind))
+        rows_path = store.write_candidate(f"{kind}_loaded", rows)
+        failed_path = store.write_candidate(f"{kind}_failed", failed.select("file_path", "bad_lines"))
         parsed.unpersist()
         fresh_rows = spark.read.schema(f"file_path string, {schemas[kind]}").parquet(rows_path)
         new_rows[kind] = fresh_rows.drop("file_path")
@@ -330,12 +330,13 @@ def load_stage_files(store: TableStore, stage_dir: str, layout: str = "{stage}/{
         verdict_frames.append(spark.read.schema("file_path string, bad_lines bigint").parquet(failed_path).select(
             "file_path", F.lit(kind).alias("kind"), F.lit("failed").alias("status"),
             F.lit(None).cast("bigint").alias("first_bad_line"), "bad_lines"))
-    new_records = verdict_frames[0]
+    verdicts = verdict_frames[0]
     for frame in verdict_frames[1:]:
-        new_records = new_records.unionByName(frame)
-    _publish_raw_tables(store, kinds, tables, records, new_rows, new_records, "stage load")
+        verdicts = verdicts.unionByName(frame)
+    verdicts = store.replace("file_verdicts", verdicts, note="stage load")
+    _append_to_raw_tables(store, kinds, new_rows, verdicts, "stage load")
     rows = loaded[0].unionByName(loaded[1], allowMissingColumns=True)
-    return LoadResult(rows, new_records.where(F.col("status") == "failed"), {kind: store.read(kind) for kind in kinds})
+    return LoadResult(rows, verdicts.where(F.col("status") == "failed"), {kind: store.read(kind) for kind in kinds})
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -435,8 +436,8 @@ def build_session_summary(store: TableStore, channel_rows: DataFrame, time_rows:
     return written, failures, passed
 
 
-def session_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summary_build(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Run the session summary build with its tests; returns the built summary."""
-    store = TableStore(spark, new_run_folder(spark, "session_summary_build"), fresh=True)
+    store = job_store(spark, "session_summary_build", tables)
     written, _, _ = build_session_summary(store, channels(spark, data_dir), times(spark, data_dir))
     return written

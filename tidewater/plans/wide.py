@@ -12,10 +12,9 @@ from tidewater.operators import relational
 from tidewater.plans.settings import LOOKBACK_DAYS, RUN_DATE, RUN_TS
 from tidewater.sources import wide_bars
 from tidewater.operators import maintenance
-from tidewater.sinks.monthly_table import MonthlyTable
+from tidewater.sinks.monthly_table import job_monthly_table
 from tidewater.sources.tables import PRICE_COLUMNS, PRICES_SCHEMA, read_table, table_path
 from tidewater.sources.watchlists import watched_symbols
-from tidewater.workspace import new_run_folder
 
 KEY = ["symbol", "trade_date"]
 
@@ -74,15 +73,15 @@ def newest_wide_rows(wide_rows: DataFrame, run_ts=RUN_TS) -> DataFrame:
     return newest.select(*PRICE_COLUMNS)
 
 
-def wide_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_bars_upsert(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, tables: str | None = None) -> DataFrame:
     """Upsert every wide fetch into the price table, rewriting only the touched months.
 
     The price table is adopted in place; each touched month becomes visible in one
     step when its manifest entry is appended.
     """
-    table = MonthlyTable(spark, new_run_folder(spark, "wide_bars_upsert"), "trade_date", PRICES_SCHEMA, fresh=True)
-    table.adopt(table_path(data_dir, "prices"))
-    batch = newest_wide_rows(wide(spark, data_dir))
+    table = job_monthly_table(spark, "wide_bars_upsert", "prices", "trade_date", PRICES_SCHEMA,
+                              table_path(data_dir, "prices"), tables)
+    batch = newest_wide_rows(wide(spark, data_dir), run_ts)
     table.upsert(batch, lambda current, rows: maintenance.upsert_delete_insert(current, rows, KEY))
     return table.read()
 

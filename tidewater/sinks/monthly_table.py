@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.workspace import new_run_folder
+
 _MANIFEST = "seq bigint, kind string, month string, path string, written_at timestamp_ntz"
 
 
@@ -77,6 +79,9 @@ class MonthlyTable:
         """Months whose rows now live in their own folders rather than in the base."""
         return sorted(self._current()[1])
 
+    def exists(self) -> bool:
+        return bool(self._load())
+
     def adopt(self, path: str) -> None:
         """Use an existing dataset as the table's contents, in place."""
         self._append([("base", None, path)])
@@ -136,3 +141,15 @@ class MonthlyTable:
         staged.unpersist()
         self._append([("month", m, f"{version}/{PART}={m}") for m in months])
         return months
+
+
+def job_monthly_table(spark: SparkSession, label: str, name: str, date_col: str, schema: str, stored: str,
+                      tables: str | None = None) -> MonthlyTable:
+    """The monthly table ``name`` that a job changes, under ``tables`` or in a folder of this run alone.
+
+    Until a first run has made it, it starts as the dataset at ``stored``.
+    """
+    table = MonthlyTable(spark, f"{tables or new_run_folder(spark, label)}/{name}", date_col, schema, fresh=not tables)
+    if not table.exists():
+        table.adopt(stored)
+    return table

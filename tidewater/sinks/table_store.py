@@ -6,7 +6,9 @@ table's next contents to a fresh version folder, and only then is that version
 made current by appending one row to the table's manifest. Readers take the
 newest manifest entry, so they see either the old or the new version, never a
 half-written one, and a failed job leaves the current version untouched. Old
-versions are kept. The store assumes one writer per table at a time.
+versions are kept. Appended rows go to a folder of their own that joins the
+current version, so an append costs what it adds. The store assumes one writer
+per table at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MANIFEST_SCHEMA = "seq bigint, version string, published_at timestamp_ntz, note string"
+from tidewater.workspace import new_run_folder
+
+_MANIFEST_SCHEMA = "seq bigint, version string, published_at timestamp_ntz, note string, appends boolean"
 
 
 class AuditFailed(RuntimeError):
@@ -40,9 +44,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fresh = fresh
-        # Latest (seq, path, schema) of tables this store has read or published;
-        # with a single writer per table this saves a manifest scan per access.
-        self._latest_seen: dict[str, tuple[int, str, object]] = {}
+        # (seq, folders, schema) of the tables this store has written. Others are looked up
+        # each time, as another store may have changed them.
+        self._written: dict[str, tuple[int, list[str], object]] = {}
 
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/_manifest"
@@ -55,35 +59,34 @@ class TableStore:
                 return None
             raise
 
-    def _latest(self, name: str) -> tuple[int, str] | None:
-        if name in self._latest_seen:
-            seq, path, _ = self._latest_seen[name]
-            return seq, path
-        if self.fresh:
-            return None
-        manifest = self._manifest(name)
+    def _current(self, name: str) -> tuple[int, list[str], object] | None:
+        """The last entry's number, the folders of the current version and their schema if known."""
+        if name in self._written:
+            return self._written[name]
+        manifest = None if self.fresh else self._manifest(name)
         if manifest is None:
             return None
-        row = manifest.agg(F.max_by(F.struct("seq", "version"), "seq").alias("m")).first()
-        if row is None or row.m is None:
+        replaced = manifest.where("appends is not true").agg(F.max("seq")).first()[0]
+        if replaced is None:
             return None
-        self._latest_seen[name] = (row.m.seq, row.m.version, None)
-        return row.m.seq, row.m.version
+        entries = manifest.where(F.col("seq") >= replaced).orderBy("seq").select("seq", "version").collect()
+        return entries[-1].seq, [e.version for e in entries], None
 
     def exists(self, name: str) -> bool:
-        return self._latest(name) is not None
+        return self._current(name) is not None
 
-    def version_path(self, name: str) -> str | None:
-        latest = self._latest(name)
-        return None if latest is None else latest[1]
+    def folders(self, name: str) -> list[str]:
+        """Folders that make up the current version: the last replacement, then what was appended."""
+        current = self._current(name)
+        return [] if current is None else current[1]
 
     def read(self, name: str) -> DataFrame:
-        path = self.version_path(name)
-        if path is None:
+        current = self._current(name)
+        if current is None:
             raise KeyError(f"table {name} has no published version under {self.root}")
-        schema = self._latest_seen.get(name, (None, None, None))[2]
+        _, folders, schema = current
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*folders)
 
     def write_candidate(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh version folder without publishing it."""
@@ -91,18 +94,18 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish_path(self, name: str, path: str, note: str = "", schema=None) -> None:
-        """Make an already written version current: the one visible step.
+    def publish_path(self, name: str, path: str, note: str = "", schema=None, append: bool = False) -> None:
+        """Make an already written folder the current version, or with ``append`` a part of it:
+        the one visible step.
 
         ``path`` may also be an existing dataset outside the store (see :meth:`adopt`).
         """
-        latest = self._latest(name)
-        seq = 1 if latest is None else latest[0] + 1
+        seq, folders, known = self._current(name) or (0, [], None)
         entry = self.spark.createDataFrame(
-            [(seq, path, dt.datetime.now().replace(microsecond=0), note)], _MANIFEST_SCHEMA
+            [(seq + 1, path, dt.datetime.now().replace(microsecond=0), note, append)], _MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
-        self._latest_seen[name] = (seq, path, schema)
+        self._written[name] = (seq + 1, [*folders, path], known or schema) if append else (seq + 1, [path], schema)
 
     def replace(
         self,
@@ -141,3 +144,8 @@ class TableStore:
         if not self.exists(name):
             return self.replace(name, empty.limit(0), note="created")
         return self.read(name)
+
+
+def job_store(spark: SparkSession, label: str, tables: str | None = None) -> TableStore:
+    """The store a job writes to: ``tables``, which later runs find again, or a folder of this run alone."""
+    return TableStore(spark, tables) if tables else TableStore(spark, new_run_folder(spark, label), fresh=True)

@@ -10,6 +10,8 @@ a semi join, so no file has to fit in one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,17 @@ BAD = "_bad_line"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def read_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def new_files(spark: SparkSession, path: str, loaded: DataFrame) -> list[str]:
+    """Paths of the files under ``path`` whose ``file_path`` is not in ``loaded``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    fresh = files.select("path", F.col("_metadata.file_path").alias("file_path")).join(loaded, "file_path", "left_anti")
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", r.path) for r in fresh.select("path").collect()]
+
+
+def read_stage(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
     """Every line of the CSV files under ``path`` with its file, text kept exactly."""
+    if not path:
+        return spark.createDataFrame([], f"{schema}, {BAD} string, file_path string")
     return (
         spark.read.schema(f"{schema}, {BAD} string")
         .option("header", True)
@@ -35,16 +46,17 @@ def read_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def strict_load(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def strict_load(spark: SparkSession, path: str, schema: str,
+                loaded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows of files without a bad line, failed files with their bad-line count,
-    the parsed lines).
+    the parsed lines), leaving out the files in ``loaded``.
 
     The parsed lines are persisted with every column, as Spark requires before the
     corrupt-record column is queried on its own; otherwise column pruning could
     skip parsing a value and hide a bad line. Unpersist them once the results are
     written (a lost block is re-parsed from the files).
     """
-    lines = read_stage(spark, path, schema).persist()
+    lines = read_stage(spark, new_files(spark, path, loaded), schema).persist()
     columns = [c for c in lines.columns if c not in (BAD, "file_path")]
     bad = F.col(BAD).isNotNull()
     verdicts = lines.groupBy("file_path").agg(
