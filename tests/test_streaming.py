@@ -1,5 +1,6 @@
 """Streaming jobs fed in several landed files and restarted midway give the batch result."""
 
+import datetime as dt
 import subprocess
 from pathlib import Path
 
@@ -49,6 +50,20 @@ def test_feed_stream_rerun_adds_nothing(spark, sf_dir):
     assert first == again
 
 
+def test_feed_stream_keeps_one_copy_in_any_order(spark):
+    """Copies of one feed line that differ, made up for the test, landed one after the other."""
+    at = dt.datetime(2026, 1, 3)
+    kept = set()
+    for closes in ((5.0, 7.0), (7.0, 5.0)):
+        root = scratch()
+        for close in closes:
+            line = (1, 1, "A", "2026-01-02", 1.0, 9.0, 1.0, close, 10.0, at)
+            spark.createDataFrame([line], BAR_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+            table = feed_upsert.run_feed_upsert(spark, f"{root}/landing", f"{root}/job")
+        kept.add(tuple(r.close for r in table.collect()))
+    assert len(kept) == 1 and len(kept.pop()) == 1
+
+
 def test_session_counts_hourly(spark, sf_dir):
     table = run_in_two_goes(spark, hourly_sessions.run_hourly_counts, f"{sf_dir}/session_times.parquet")
     assert_same(table, duck(sf_dir), hourly_sessions.HOURLY_SESSIONS_SQL)

@@ -23,7 +23,7 @@ from tidewater.workspace import new_run_folder
 COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "fetched_at", "fetch_id"]
 _LOG_SCHEMA = (
     "symbol string, trade_date date, open double, high double, low double, close double, "
-    "volume bigint, fetched_at timestamp_ntz, fetch_id bigint, line_no int"
+    "volume bigint, fetched_at timestamp_ntz, fetch_id bigint, line_no int, copy bigint"
 )
 
 
@@ -36,6 +36,7 @@ def newest_bar_updates(lines: DataFrame) -> DataFrame:
     holds one small row per symbol-day.
     """
     bars = bar_feed.valid_bars(lines)
+    copy = F.xxhash64(bar_feed.copy_order(lines)).alias("copy")
     winner = F.max_by(
         F.struct(
             nan_to_null(F.col("open")).alias("open"),
@@ -46,8 +47,9 @@ def newest_bar_updates(lines: DataFrame) -> DataFrame:
             F.col("fetched_at"),
             F.col("fetch_id"),
             F.col("line_no"),
+            copy,
         ),
-        F.struct(bar_feed.newest_first_order(), F.xxhash64(bar_feed.copy_order(lines)).alias("copy")),
+        F.struct(bar_feed.newest_first_order(), copy),
     )
     return bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(winner.alias("w")).select(
         "symbol", "trade_date", "w.*"
@@ -56,7 +58,7 @@ def newest_bar_updates(lines: DataFrame) -> DataFrame:
 
 def newest_entries(entries: DataFrame) -> DataFrame:
     """The log's view, also its compaction: the newest entry per symbol-day."""
-    order = F.struct("fetched_at", "fetch_id", "line_no")
+    order = F.struct("fetched_at", "fetch_id", "line_no", "copy")
     return relational.keep_last(entries, ["symbol", "trade_date"], order)
 
 
