@@ -45,6 +45,25 @@ def test_verdicts(spark, sf_dir):
     assert sum(sound) > 0.9 * len(sound)
 
 
+def test_small_languages_keep_their_clean_texts(spark, sf_dir):
+    """Two languages made up for the test, far below a hundredth of all words: one with a reference, one too small for it."""
+    rng = random.Random(3)
+    table = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
+    large = table.where("lang = 'en'").crossJoin(spark.range(40)).drop("id")
+
+    def texts(lang, count, first):
+        vocabulary = [f"{lang}{''.join(rng.choices('aeioubdklmnrst', k=rng.randrange(1, 7)))}" for _ in range(300)]
+        weights = [1 / (k + 1) for k in range(300)]
+        return [(first + k, " ".join(rng.choices(vocabulary, weights, k=200)), lang, None) for k in range(count)]
+
+    letters = [(10**9 + 900 + k, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(200)), "qa", None)
+               for k in range(5)]
+    small = spark.createDataFrame(texts("qa", 60, 10**9) + texts("qb", 5, 10**9 + 500) + letters, DOCUMENTS)
+    alone = {r.doc_id: r.kept for r in judge_quality(small).collect()}
+    among = {r.doc_id: r.kept for r in judge_quality(large.union(small)).where("doc_id >= 1000000000").collect()}
+    assert among == alone == {i: i < 10**9 + 900 for i in alone}
+
+
 def test_passing_rows_keep_their_columns(spark):
     docs = spark.createDataFrame(odd_rows(), DOCUMENTS).selectExpr("*", "1 as key", "'yes' as kept")
     kept = {r.doc_id for r in judge_quality(docs).collect() if r.kept}

@@ -1,8 +1,9 @@
 """Quality rules: simple counts, and how far a text's letters and words are from its language.
 
-Each language of the corpus has two reference distributions, counted over all its documents: of
+Each language with enough words has two reference distributions, counted over all its documents: of
 character classes, and of its common words. A document is compared with every reference by
-Jensen-Shannon distance; the nearest language counts, so the document's own label is never needed.
+Jensen-Shannon distance, and the nearest language counts, whatever the document's label. Only a
+document labelled with a language that has no reference is judged by its counts alone.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tidewater.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 COMMON_SHARE = 0.004        # a common word makes up this share of its language's words: at most 250 of them
-LANGUAGE_SHARE = 0.002      # a language makes up this share of all words: at most 500 references
+LANGUAGE_WORDS = 10_000     # words that give a stable reference: chance moves it by a distance of about 0.03
 MIN_WORDS = 50              # shorter texts fail
 REPEAT_PERCENT = 50         # so do texts with a larger share of their words in repeated 3-word windows
 MAX_CHAR_DISTANCE = 0.2     # largest distance of character classes to the nearest language
@@ -76,43 +77,67 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def language_references(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Reference distributions of the languages that make up LANGUAGE_SHARE of the words or more.
-
-    Returns the keys of all ``common`` words and, with a row per language, the shares of the character
-    classes (``chars``) and of those words (``shares``, whose last column is all other words). Both shares bound what
-    reaches the driver, whatever the size of the corpus.
+    """Reference distributions of the languages with LANGUAGE_WORDS words or more.
+
+    Returns the names of these ``langs``, their shares of the character classes (``chars``, a row per
+    language) and their word shares. A language's words are split into its own common words, words
+    common only in other languages, and all others, so that more languages don't blur its reference:
+    ``groups`` holds the sums of the three. ``common`` are the sorted keys of all common words; those
+    from ``first[k]`` to ``first[k + 1]`` in ``owner`` and ``share`` are the languages of word k and its
+    share there. At most 250 words of a language reach the driver, whatever the size of the corpus.
     """
     totals = stored(docs.where("lang is not null and text is not null").select("lang", "text").mapInArrow(_totals, COUNTS)
                     .groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "word-counts")
-    sizes = totals.where("word").groupBy("lang").agg(F.sum("n").alias("words"))
-    everything = sizes.agg(F.sum("words")).first()[0] or 0
-    sizes = {r.lang: r.words for r in sizes.where(F.col("words") >= LANGUAGE_SHARE * everything).collect()}
-    langs = sorted(sizes)
-    if not langs:
-        return {"common": np.zeros(0, np.uint64), "chars": np.zeros((0, CLASSES)), "shares": np.zeros((0, 1))}
-    least = F.create_map(*[F.lit(x) for lang in langs for x in (lang, COMMON_SHARE * sizes[lang])])
-    common = totals.where(F.col("lang").isin(langs)).where(~F.col("word") | (F.col("n") >= least[F.col("lang")])).collect()
-    keys = np.array(sorted({r.key for r in common if r.word}), np.int64)
-    place = {key: k for k, key in enumerate(keys.tolist())}
-    chars, shares = np.zeros((len(langs), CLASSES)), np.zeros((len(langs), len(keys) + 1))
-    for r in common:
-        table, column = (shares, place[r.key]) if r.word else (chars, r.key)
-        table[langs.index(r.lang), column] = r.n
-    shares[:, -1] = [sizes[lang] for lang in langs] - shares.sum(1)
-    order = np.argsort(keys.view(np.uint64))
-    shares[:, :-1] = shares[:, order]
-    return {"common": keys.view(np.uint64)[order], "chars": chars / chars.sum(1, keepdims=True),
-            "shares": shares / shares.sum(1, keepdims=True)}
-
-
-def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row of counts to each reference distribution."""
-    p = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    entropy = lambda x: -(x * np.log2(np.where(x > 0, x, 1))).sum(-1)
-    out = np.empty((len(p), len(references)))
-    for k, q in enumerate(references):
-        out[:, k] = entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
-    return np.sqrt(np.clip(out, 0, 1))
+    sizes = totals.where("word").groupBy("lang").agg(F.sum("n").alias("words")).where(F.col("words") >= LANGUAGE_WORDS)
+    totals = totals.join(F.broadcast(sizes), "lang")
+    found = totals.where(~F.col("word") | (F.col("n") >= COMMON_SHARE * F.col("words"))).collect()
+    langs = sorted({r.lang for r in found})
+    line = {lang: k for k, lang in enumerate(langs)}
+    own = sorted((r.key % 2**64, line[r.lang], r.n / r.words) for r in found if r.word)
+    common, first = np.unique(np.array([key for key, _, _ in own], np.uint64), return_index=True)
+    chars, groups = np.zeros((len(langs), CLASSES)), np.zeros((len(langs), 3))
+    for r in found:
+        if not r.word:
+            chars[line[r.lang], r.key] = r.n
+    for _, k, share in own:
+        groups[k, 0] += share
+    keys = docs.sparkSession.createDataFrame([(key,) for key in common.view(np.int64).tolist()], "key long")
+    for r in totals.where("word").join(F.broadcast(keys), "key", "left_semi").groupBy("lang") \
+            .agg((F.sum("n") / F.first("words")).alias("share")).collect():
+        groups[line[r.lang], 1] = max(0, r.share - groups[line[r.lang], 0])
+    groups[:, 2] = np.maximum(0, 1 - groups.sum(1))
+    return {"langs": np.array(langs, object), "chars": chars / np.maximum(chars.sum(1, keepdims=True), 1), "groups": groups,
+            "common": common, "first": np.append(first, len(own)), "owner": np.array([k for _, k, _ in own], np.int64),
+            "share": np.array([share for _, _, share in own], np.float64)}
+
+
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """What each pair of shares adds to the Jensen-Shannon divergence of their distributions."""
+    weighted = lambda x: x * np.log2(np.where(x > 0, x, 1))
+    return (weighted(p) + weighted(q)) / 2 - weighted((p + q) / 2)
+
+
+def _word_distances(words: Words, groups: np.ndarray, common: np.ndarray, first: np.ndarray, owner: np.ndarray,
+                    share: np.ndarray) -> np.ndarray:
+    """Distance (0 to 1) of each text's words to each language; only the common words it has are visited."""
+    n, langs = len(words.counts), len(groups)
+    total = np.maximum(words.counts, 1)
+    place = np.searchsorted(common, words.key)
+    known = np.append(common, np.uint64(0))[place] == words.key
+    known &= place < len(common)
+    cells, count = np.unique(words.row[known] * len(common) + place[known], return_counts=True)
+    row, word = np.divmod(cells, max(len(common), 1))
+    part = count / total[row]
+    times = first[word + 1] - first[word]
+    at = np.arange(times.sum()) + np.repeat(first[word] - np.cumsum(times) + times, times)
+    cell, p, q = np.repeat(row, times) * langs + owner[at], np.repeat(part, times), share[at]
+    add = lambda values: np.bincount(cell, values, n * langs).reshape(n, langs)
+    in_common = np.bincount(row, part, n)[:, None]
+    elsewhere = np.maximum(in_common - add(p), 0)
+    others = np.maximum((words.counts / total)[:, None] - in_common, 0)
+    # A word that the text lacks adds half its share.
+    sums = groups[:, 0] / 2 + add(divergence(p, q) - q / 2) + divergence(elsewhere, groups[:, 1]) + divergence(others, groups[:, 2])
+    return np.sqrt(np.clip(sums, 0, 1))
 
 
 def _repeated_words(words: Words, rows: int) -> np.ndarray:
@@ -136,25 +161,25 @@ def _repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _verdicts(part: pa.RecordBatch, common: np.ndarray, chars: np.ndarray, shares: np.ndarray) -> dict[str, np.ndarray]:
+def _verdicts(part: pa.RecordBatch, langs: np.ndarray, chars: np.ndarray, **shares: np.ndarray) -> dict[str, np.ndarray]:
     texts, n = part.column("text"), part.num_rows
     words = split_words(texts, lower=True)
     classes = _class_counts(words, _lengths(texts))
     repeats = _repeated_words(split_words(texts), n)
     failed = (words.counts < MIN_WORDS) | (100 * repeats > REPEAT_PERCENT * words.counts)
     by_char, by_word = np.zeros(n), np.zeros(n)
-    if len(chars):
-        place = np.searchsorted(common, words.key)
-        known = np.append(common, np.uint64(0))[place] == words.key
-        cells = words.row * shares.shape[1] + np.where(known, place, shares.shape[1] - 1)
-        found = np.bincount(cells, minlength=n * shares.shape[1]).reshape(n, -1)
-        to_words = distances(found, shares)
+    if len(langs):
+        to_words = _word_distances(words, **shares)
         nearest = np.argmin(to_words, 1)
-        by_char, by_word = (far[np.arange(n), nearest] for far in (distances(classes, chars), to_words))
+        by_word = to_words[np.arange(n), nearest]
+        by_char = np.sqrt(np.clip(divergence(classes / np.maximum(classes.sum(1, keepdims=True), 1), chars[nearest]).sum(1), 0, 1))
+    label = part.column("lang")
+    unknown = pa.compute.and_(label.is_valid(), pa.compute.invert(pa.compute.is_in(label, pa.array(langs.tolist(), label.type))))
     chance = 1 / np.sqrt(np.maximum(words.counts, 1))
     return {"n_words": words.counts, "word_chars": classes[:, 1:].sum(1), "n_symbols": classes[:, 5],
             "n_repeat_words": repeats, "base_failed": failed, "char_distance": by_char, "word_distance": by_word,
-            "kept": ~failed & (by_char <= MAX_CHAR_DISTANCE) & (by_word <= MAX_WORD_DISTANCE + chance)}
+            "kept": ~failed & (unknown.to_numpy(zero_copy_only=False)
+                               | (by_char <= MAX_CHAR_DISTANCE) & (by_word <= MAX_WORD_DISTANCE + chance))}
 
 
 def _judge(batches: Iterator[pa.RecordBatch], **references: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -181,10 +206,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     per row: doc_id, n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines equal to
     an earlier one), n_repeat_words (words in 3-word windows found twice or more), base_failed (too
     short or too repetitive), both distances to the nearest language, and kept. Null and blank texts
-    have no words and fail. Without any labelled text there are no references and only the counts
-    decide. Repeated rows are judged alike; no rows give no rows.
+    have no words and fail. Where a document's language has too few words for a reference, or no
+    language has one, only the counts decide. Repeated rows are judged alike; no rows give no rows.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text") \
+    return docs.select(F.col("doc_id").cast("long"), "text", "lang") \
         .mapInArrow(partial(_judge, **language_references(docs)), RESULT)
 
 
