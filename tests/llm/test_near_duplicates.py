@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.llm import vectors as vectors_module
 from tidewater.llm.components import connected_components
 from tidewater.llm.minhash import near_duplicates
 from tidewater.llm.vectors import near_duplicate_vectors
@@ -98,6 +100,38 @@ def test_vectors_equal_all_pairs(spark, kind):
     assert sorted(map(tuple, found.collect())) == sorted((i, degree[i], low[i], low[i] == i) for i in low)
 
 
+@pytest.mark.parametrize("signs", [None, 6])
+def test_vectors_with_a_common_direction_equal_all_pairs(spark, monkeypatch, signs):
+    """Most vectors have a cosine of about 0.75 to each other; pairs hide among them just above the threshold."""
+    if signs:
+        plan = {"signs": F.lit(signs), "turns": F.lit(vectors_module.passes_needed(signs, 0.93))}
+        monkeypatch.setattr(vectors_module, "_plan", lambda ready, _: ready.select("label", "size").distinct().withColumns(plan))
+        monkeypatch.setattr(vectors_module, "CELL", 200)
+    rng = np.random.default_rng(9)
+    common = rng.standard_normal(64) * 1.75
+    unit = common + rng.standard_normal((2400, 64))
+    unit[1200:1400] = unit[:200] + rng.standard_normal((200, 64)) * 0.7
+    unit[1400:] -= common * (np.arange(1000) % 2)[:, None]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    np.fill_diagonal(near, False)
+    low = components(list(range(2400)), set(zip(*(x.tolist() for x in np.nonzero(near)))))
+    found = near_duplicate_vectors(spark.createDataFrame([(k, v, "a") for k, v in enumerate(unit.tolist())],
+                                                         "vec_id long, embedding array<double>, label string"))
+    assert near.sum() > 100
+    assert sorted(map(tuple, found.collect())) == [(k, int(near[k].sum()), low[k], low[k] == k) for k in range(2400)]
+
+
+def test_only_spread_vectors_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(vectors_module, "CELL", 16)
+    rng = np.random.default_rng(10)
+    spread = rng.standard_normal((3000, 32))
+    rows = [(k % 2, 32, (v + 20 * (k % 2)).tolist()) for k, v in enumerate(np.repeat(spread, 2, axis=0))]
+    plan = vectors_module._plan(spark.createDataFrame(rows, "label long, size int, embedding array<double>"), 0.93)
+    signs = {r.label: r.signs for r in plan.collect()}
+    assert signs[0] > 0 and signs[1] == 0
+
+
 def test_repeated_and_missing_vector_ids(spark):
     rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [1.0, 0.01], "a"), (None, [1.0, 0.0], "a")]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string").selectExpr("*", "0 as block", "0 as size")

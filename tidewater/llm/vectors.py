@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by passes of random cells.
 
-Each pass orders the vectors of a label by the signs of many random projections, read as one long
-number, and compares every vector with a bounded number of its successors. Similar vectors share
-long prefixes and come to lie close together in some pass. Verified pairs of all passes are united
-into components; the links of each vector are then counted exactly within its component.
+Each pass divides the vectors of a label into cells by their signs under a few random projections
+and compares all vectors of a cell. How often two vectors share a cell depends on the angle between
+them alone, so the number of passes holds however crowded the others lie. Links of all passes are
+united into components; the links of each vector are then counted exactly within its component.
 """
 
 from __future__ import annotations
@@ -21,21 +21,19 @@ from tidewater.llm.components import connected_components, local_roots
 from tidewater.llm.store import stored
 from tidewater.sources.tables import read_table
 
-WINDOW = 24         # successors a vector is compared with in a pass
-MISS = 1e-4         # accepted chance that all passes miss a pair at the threshold
+MISS = 1e-4         # accepted chance that no pass brings a pair at the threshold into one cell
+CELL = 1024         # vectors of a cell compared at a time with as many others; sending a vector costs about as much
+SIGNS = 24          # most signs that name a cell
 BLOCK = 64          # vectors of a component compared at a time with as many others
-BITS = 62
 
 
-def passes_needed(largest: int, threshold: float) -> int:
-    """Passes after which a pair at ``threshold`` has been neighbours once, but for MISS.
+def passes_needed(signs: int, threshold: float) -> int:
+    """Passes after which a pair at ``threshold`` has shared all ``signs`` once, but for MISS.
 
-    Among ``largest`` vectors a window is reached by sharing the first log2(largest / WINDOW) signs;
-    two vectors at an angle a share one sign with probability 1 - a / pi.
+    Two vectors at an angle a share one sign with probability 1 - a / pi.
     """
-    signs = max(1.0, math.log2(max(largest, 1) / WINDOW))
     together = (1 - math.acos(threshold) / math.pi) ** signs
-    return max(4, math.ceil(math.log(MISS) / math.log(1 - together)))
+    return math.ceil(math.log(MISS) / math.log(max(MISS, 1 - together)))
 
 
 def _rows(lists: pa.Array) -> np.ndarray:
@@ -47,39 +45,72 @@ def _rows(lists: pa.Array) -> np.ndarray:
     return flat / np.sqrt(np.einsum("ij,ij->i", flat, flat))[:, None]
 
 
-def _hashes(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
-    powers = 2 ** np.arange(BITS - 1, -1, -1, dtype=np.int64)
+def _cells(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The cell of each vector in each of its ``turns``, named by its first ``signs`` signs."""
+    powers = 2 ** np.arange(SIGNS - 1, -1, -1, dtype=np.int64)
     for batch in batches:
         sizes = batch.column("size").to_numpy()
         for size in np.unique(sizes).tolist():
             part = batch.filter(pa.array(sizes == size))
-            unit = _rows(part.column("embedding"))
+            unit, turns = _rows(part.column("embedding")), part.column("turns").to_numpy()
             planes = np.random.default_rng([size, 7])
-            for turn in range(passes):
-                signs = unit @ planes.standard_normal((size, BITS)) > 0
-                yield pa.record_batch([pa.array(np.full(len(unit), turn, np.int32)), pa.array(signs @ powers),
-                                       *part.columns], ["turn", "place", *part.schema.names])
+            for turn in range(turns.max()):
+                cell = (unit @ planes.standard_normal((size, SIGNS)) > 0) @ powers >> SIGNS - part.column("signs").to_numpy()
+                rows = pa.record_batch([pa.array(np.full(len(unit), turn, np.int32)), pa.array(cell),
+                                        *[part.column(c) for c in columns]], ["turn", "cell", *columns])
+                yield rows.filter(pa.array(turns > turn))
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Links from each vector to the first one it reaches among its sorted neighbours."""
-    before = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch] if before is None else [*before.to_batches(), batch])
-        before = table.slice(max(0, table.num_rows - WINDOW))
-        run = np.stack([table.column(c).to_numpy() for c in ("turn", "label", "size")])
-        edges = np.concatenate([[0], np.flatnonzero((run[:, 1:] != run[:, :-1]).any(0)) + 1, [table.num_rows]])
-        ids = table.column("vec_id").to_numpy()
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            unit = _rows(table.column("embedding").slice(a, b - a))
-            left = [np.flatnonzero(np.einsum("ij,ij->i", unit[:-k], unit[k:]) >= threshold) for k in range(1, min(WINDOW + 1, b - a))]
-            if left:
-                right = np.concatenate([x + k for k, x in enumerate(left, 1)])
-                root = local_roots(b - a, np.concatenate(left), right)
-                moved = np.flatnonzero(root != np.arange(b - a))
-                yield pa.record_batch({"src": ids[a + moved], "dst": ids[a + root[moved]]})
+def _neighbours(group: pa.Table, threshold: float) -> pa.Table:
+    """Links between the two blocks of a group, or within its only block; enough of them to connect all that are linked."""
+    unit, ids = _rows(group.column("embedding")), group.column("vec_id").to_numpy()
+    block = group.column("block").to_numpy()
+    low, high = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    others = unit[high].T
+    moved = root = np.zeros(0, np.int64)
+    for first in range(0, len(low), 256):
+        some = low[first:first + 256]
+        left, right = np.nonzero(unit[some] @ others >= threshold)
+        root = local_roots(len(ids), np.concatenate([moved, some[left]]), np.concatenate([root[moved], high[right]]))
+        moved = np.flatnonzero(root != np.arange(len(ids)))
+    return pa.table({"src": ids[moved], "dst": ids[root[moved]]})
+
+
+def _plan(ready: DataFrame, threshold: float) -> DataFrame:
+    """Signs and passes for the vectors of each label and size: those that take the least work.
+
+    Counts how many vectors share each run of signs in one pass. Where they crowd, more signs hardly
+    part them, and a single pass that compares all of them can be the cheapest.
+    """
+    kinds = ["label", "size"]
+    shared = ready.withColumns({"signs": F.lit(SIGNS), "turns": F.lit(1)}) \
+        .mapInArrow(partial(_cells, columns=kinds), "turn int, cell long, label long, size int") \
+        .groupBy(*kinds, "cell").count().withColumn("signs", F.explode(F.sequence(F.lit(0), F.lit(SIGNS), F.lit(2)))) \
+        .groupBy(*kinds, "signs", F.expr(f"shiftright(cell, {SIGNS} - signs)").alias("cell")).agg(F.sum("count").alias("n"))
+    passes = F.array(*[F.lit(passes_needed(k, threshold)) for k in range(SIGNS + 1)])
+    work = shared.groupBy(*kinds, "signs").agg(F.sum(F.col("n").cast("double") * (F.col("n") + CELL)).alias("work")) \
+        .withColumn("turns", F.get(passes, F.col("signs")))
+    return work.groupBy(*kinds).agg(F.min_by(F.struct("signs", "turns"), F.struct(F.col("work") * F.col("turns"), "signs")).alias("plan")) \
+        .select(*kinds, "plan.*")
+
+
+def _links(ready: DataFrame, threshold: float, kind: str) -> DataFrame:
+    """Links within the cells of all passes; a cell larger than CELL is compared in blocks."""
+    planned = ready.join(stored(_plan(ready, threshold), "plan"), ["label", "size"])
+    cell = ["turn", "label", "size", "cell"]
+    large = stored(planned.mapInArrow(partial(_cells, columns=["label", "size"]), "turn int, cell long, label long, size int")
+                   .groupBy(*cell).agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks")).where("blocks > 1"), "cells")
+    placed = planned.mapInArrow(partial(_cells, columns=["label", "size", "vec_id", "embedding"]),
+                                f"turn int, cell long, label long, size int, vec_id long, embedding {kind}") \
+        .join(large, cell, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
+        .select(*cell, "vec_id", "embedding", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        return _neighbours(group, threshold)
+
+    return placed.groupBy(*cell, "low", "high").applyInArrow(compare, "src long, dst long")
 
 
 def _count(group: pa.Table, threshold: float) -> pa.Table:
@@ -101,9 +132,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     row: vec_id, n_links (other vectors linked directly), component_id (smallest vec_id reachable,
     itself included) and kept (vec_id = component_id). A vector that is null, empty or zero or holds
     a null or non-finite component, and one without label or vec_id, links with nothing. Vectors of
-    different length never link. Rows that repeat a vec_id count as one vector. Counting within a
-    component compares all its members in blocks: time grows with the square of a component's size,
-    while each task and each result stays small.
+    different length never link. Rows that repeat a vec_id count as one vector. A pair right at
+    the threshold is missed once in 10,000 times (MISS), closer ones less often. Vectors that crowd
+    around a common direction, and the members of a component, are compared all with all in blocks:
+    time grows with the square of their number, while each task and each result stays small.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     usable = F.expr("""vec_id is not null and label is not null and size(embedding) > 0
@@ -111,16 +143,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
         and exists(embedding, x -> x <> 0)""")
     ready = stored(vectors.where(usable).select("vec_id", "embedding", F.xxhash64("label").alias("label"),
                                                 F.size("embedding").alias("size")).dropDuplicates(["vec_id"]), "vectors")
-    largest = ready.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
     kind = vectors.schema["embedding"].dataType.simpleString()
-    turns = passes_needed(largest, threshold)
-    placed = ready.mapInArrow(partial(_hashes, passes=turns),
-                              f"turn int, place long, vec_id long, embedding {kind}, label long, size int")
-    parts = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tie = F.xxhash64("vec_id", "turn")
-    ordered = placed.repartitionByRange(parts, "turn", "label", "size", "place", tie) \
-        .sortWithinPartitions("turn", "label", "size", "place", tie)
-    found = connected_components(ordered.mapInArrow(partial(_neighbours, threshold=threshold), "src long, dst long"))
+    found = connected_components(_links(ready, threshold, kind))
 
     sizes = stored(found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
     members = ready.join(found.join(sizes, "component").withColumnRenamed("node", "vec_id"), "vec_id") \
