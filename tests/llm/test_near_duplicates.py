@@ -138,3 +138,14 @@ def test_repeated_and_missing_vector_ids(spark):
     found = sorted(map(tuple, near_duplicate_vectors(vectors).collect()), key=str)
     assert found == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)]
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_few_vectors_in_many_partitions(spark):
+    rows = [(k, [1.0, k // 2 * 1.0, (k // 2) ** 2 / 9], k // 2) for k in range(40)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found)) == [(k, 1, k - k % 2, k % 2 == 0) for k in range(40)]
