@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.minhash import near_duplicates
+from tidewater.llm.minhash import without_near_duplicates
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_rules import passing_documents
@@ -26,11 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
-
-    Rows that repeat a doc_id stand or fall together; rows without one stay.
-    """
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest doc_id."""
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

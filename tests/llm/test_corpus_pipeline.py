@@ -1,12 +1,14 @@
 """The pipeline, stage by stage, over odd documents."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from tidewater.llm.minhash import near_duplicates
 from tidewater.llm.repeats import repeat_digests
 
-from .texts import DOCUMENTS, odd_rows, words
+from .texts import DOCUMENTS, odd_rows, sentence, words
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,15 @@ def test_near_duplicates_leave_one(spark, docs):
     assert near_duplicates(left.where("doc_id is not null")).where("not kept").count() == 0
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    rng = random.Random(11)
+    a, b, c, d = (" ".join(sentence(rng, 80)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b + " end"), (None, c), (None, c), (None, c + " end"), (3, d), (None, d), (4, ""), (4, "")]
+    docs = spark.createDataFrame([(*r, "en", "web") for r in rows], DOCUMENTS)
+    left = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (1, b), (None, c), (3, d), (4, ""), (4, "")], key=str)
+
+
 def test_no_passage_stays_twice(spark, docs):
     left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert left.count() == docs.count()

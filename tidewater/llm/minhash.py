@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components, local_roots
@@ -26,7 +26,12 @@ BAND = 5            # signature values a band holds: 24 bands miss a pair at 0.8
 BLOCK = 64          # documents of a large family compared at a time with as many others
 _LOW48 = np.uint64((1 << 48) - 1)
 
-SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SIGNATURES = "doc_id long, row long, n_shingles long, set_a long, set_b long, bands array<long>"
+
+
+def row_key() -> Column:
+    """Identity of a document by doc_id and text together: only equal copies of a row share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +79,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             ends = np.cumsum((count > 0) * len(bands))
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"),
+                "row": part.column("row"),
                 "n_shingles": pa.array(count, pa.int64()),
                 "set_a": pa.array(sums[0].view(np.int64)),
                 "set_b": pa.array(sums[1].view(np.int64)),
@@ -89,13 +95,13 @@ def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             ends = np.cumsum(np.bincount(row, minlength=part.num_rows))
             sets = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
                                             pa.array(key.view(np.int64)))
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "family": part.column("family"),
+            yield pa.record_batch({"row": part.column("row"), "family": part.column("family"),
                                    "blocks": part.column("blocks"), "shingles": sets})
 
 
 def _compare(group: pa.Table, percent: int) -> pa.Table:
     """Compare the shingle sets of a group and link each document to the smallest one it reaches."""
-    group = group.sort_by("doc_id")
+    group = group.sort_by("row")
     sets = group.column("shingles").combine_chunks()
     size = np.diff(sets.offsets.to_numpy()).astype(np.int64)
     _, column, seen = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -115,7 +121,7 @@ def _compare(group: pa.Table, percent: int) -> pa.Table:
         common += present @ present.T
     union = size[:, None] + size[None, :] - common
     left, right = np.nonzero(np.triu(100 * common >= percent * union, 1))
-    ids = group.column("doc_id").to_numpy()
+    ids = group.column("row").to_numpy()
     root = ids[local_roots(len(ids), left, right)]
     linked = root != ids
     return pa.table({"src": ids[linked], "dst": root[linked]})
@@ -137,33 +143,61 @@ def _confirmed(docs: DataFrame, families: DataFrame, length: int, percent: int)
     the family's largest part with all documents.
     """
     sizes = stored(families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
-    members = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks")
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    members = families.join(sizes, "component").select(F.col("node").alias("row"), F.col("component").alias("family"), "blocks")
+    texts = docs.select(row_key().alias("row"), "text").join(members, "row").dropDuplicates(["row"])
     sets = stored(texts.mapInArrow(partial(_sets, length=length),
-                                   "doc_id long, family long, blocks int, shingles array<long>"), "sets")
-    sets = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+                                   "row long, family long, blocks int, shingles array<long>"), "sets")
+    sets = sets.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
     first = sets.where("block = 0 and blocks > 1").withColumn("block", F.explode(F.expr("sequence(1, blocks - 1)")))
     links = stored(_linked(sets.unionByName(first), ["family", "block"], percent), "links")
 
     large = sets.where("blocks > 1")
-    parts = connected_components(links).withColumnRenamed("node", "doc_id")
-    parts = stored(large.select("doc_id", "family").join(parts, "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")), "parts")
+    parts = connected_components(links).withColumnRenamed("node", "row")
+    parts = stored(large.select("row", "family").join(parts, "row", "left")
+                   .withColumn("component", F.coalesce("component", "row")), "parts")
     main = parts.groupBy("family", "component").count().groupBy("family") \
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("members"),
              F.max("count").alias("inside"))
     main = stored(main.where("inside < members")
                   .withColumn("rests", F.ceil((F.col("members") - F.col("inside")) / BLOCK).cast("int")), "main")
     rest = parts.join(main, "family").where("component <> main") \
-        .select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rests")).cast("int").alias("rest"))
+        .select("row", F.pmod(F.xxhash64("row", F.lit(1)), F.col("rests")).cast("int").alias("rest"))
     pairs = F.expr("""array_distinct(concat(
         transform(sequence(0, rests - 1), r -> struct(r as rest, block as block)),
         if(rest is null, array(), transform(sequence(0, blocks - 1), b -> struct(rest as rest, b as block)))))""")
-    again = large.join(main.select("family", "rests"), "family").join(rest, "doc_id", "left") \
-        .select("doc_id", "family", "shingles", F.explode(pairs).alias("pair")).select("doc_id", "family", "shingles", "pair.*")
+    again = large.join(main.select("family", "rests"), "family").join(rest, "row", "left") \
+        .select("row", "family", "shingles", F.explode(pairs).alias("pair")).select("row", "family", "shingles", "pair.*")
     return links.union(_linked(again, ["family", "rest", "block"], percent))
 
 
+def _grouped(docs: DataFrame, length: int, percent: int, nameless: bool) -> DataFrame:
+    """Every row's doc_id, row key, n_shingles and the ``first`` document (doc_id, row) of its group.
+
+    ``first`` is null for texts without shingles and, unless ``nameless``, for rows without doc_id.
+    """
+    marks = stored(docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
+                   .mapInArrow(partial(_signatures, length=length), SIGNATURES), "signatures")
+    alone = F.col("n_shingles") == 0
+    if not nameless:
+        alone = alone | F.col("doc_id").isNull()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row"))
+    classes = stored(marks.where(~alone).groupBy("set_a", "set_b").agg(first.alias("first"))
+                     .withColumn("row", F.col("first.row")), "classes")
+    firsts = marks.join(classes.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    keys = stored(firsts.select("row", F.explode("bands").alias("band")), "bands")
+    hubs = stored(keys.groupBy("band").agg(F.min("row").alias("hub"), F.max("row").alias("last"))
+                  .where("hub < last").select("band", "hub"), "hubs")
+    likely = keys.join(hubs, "band").where("row <> hub").select(F.col("row").alias("src"), F.col("hub").alias("dst"))
+    families = connected_components(likely)
+    groups = connected_components(_confirmed(docs, families, length, percent)).withColumnRenamed("node", "row")
+    linked = stored(groups.join(classes.select("row", "first"), "row"), "groups")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    named = stored(classes.join(linked.select("row", "component").join(leaders, "component"), "row", "left")
+                   .select("set_a", "set_b", F.coalesce("leader", "first").alias("first")), "classes")
+    found = marks.where(~alone).join(named, ["set_a", "set_b"]).select("doc_id", "row", "n_shingles", "first")
+    return found.union(marks.where(alone).select("doc_id", "row", "n_shingles", F.lit(None).cast(named.schema["first"].dataType)))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -171,26 +205,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     doc_id, n_shingles (size of its set), component_id (smallest doc_id reachable over links, itself
     included) and kept (doc_id = component_id). Texts that are null, empty or blank have no shingles
     and link with nothing. Documents with equal sets form one class, compared once, so thousands of
-    copies cost no more than one. Rows that repeat a doc_id come back as often; a row without doc_id is
-    compared with nothing and kept; an empty table gives an empty result.
+    copies cost no more than one. Rows that repeat a doc_id come back as often, each grouped by its own
+    text; a row without doc_id is compared with nothing and kept; an empty table gives an empty result.
     """
-    marks = stored(docs.select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(partial(_signatures, length=shingle_words), SIGNATURES), "signatures")
-    alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
-    classes = stored(marks.where(~alone).groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "classes")
-    firsts = marks.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    keys = stored(firsts.select("doc_id", F.explode("bands").alias("band")), "bands")
-    hubs = stored(keys.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-                  .where("hub < last").select("band", "hub"), "hubs")
-    likely = keys.join(hubs, "band").where("doc_id <> hub").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst"))
-    families = connected_components(likely)
-    groups = connected_components(_confirmed(docs, families, shingle_words, percent))
-    named = stored(classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
-                   .select("set_a", "set_b", F.coalesce("component", "first").alias("component")), "classes")
-    found = marks.where(~alone).join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component")
-    return found.union(marks.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component"))) \
-        .select("doc_id", "n_shingles", F.col("component").alias("component_id"),
-                F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))
+    component = F.coalesce("first.doc_id", "doc_id")
+    return _grouped(docs, shingle_words, percent, nameless=False) \
+        .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``, with all its columns, and all texts without words.
+
+    The row with the smallest doc_id stays. Rows that repeat a doc_id, or have none, are compared like
+    all others, and one of several equal copies stays.
+    """
+    rows = stored(_grouped(docs, shingle_words, percent, nameless=True).where("first is not null")
+                  .groupBy("row").agg(F.count("*").alias("copies"), F.first("first.row").alias("first"))
+                  .where("row <> first or copies > 1"), "surplus")
+    keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("row"))
+    repeated = keyed.join(rows.where("row = first").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return keyed.join(rows.select("row"), "row", "left_anti").unionByName(repeated).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
