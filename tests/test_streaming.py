@@ -4,6 +4,7 @@ import datetime as dt
 import subprocess
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -118,6 +119,22 @@ def test_landed_csv_stream_loads_a_file_once(spark, sf_dir):
     assert files.count() == files.select("file_path").distinct().count()
 
 
+def test_landed_csv_lines_in_two_batches(spark, sf_dir):
+    """Two files made up for the test; the later half of one holds a bad line."""
+    root = scratch()
+    Path(f"{root}/landing").mkdir(parents=True)
+    good, bad = "s/user_session_channel/good.csv", "s/user_session_channel/bad.csv"
+    halves = [[(good, 1, "userid,sessionid,channel"), (good, 2, "1,a,x"), (bad, 1, "userid,sessionid,channel"), (bad, 2, "2,b,x")],
+              [(good, 2, "1,a,x"), (good, 3, "3,c,x"), (bad, 3, "no number,d,x")]]
+    schema = pq.read_schema(f"{sf_dir}/landed_csv.parquet")
+    for k, half in enumerate(halves):
+        lines = [dict(zip(("file_path", "line_no", "line"), row)) for row in half]
+        pq.write_table(pa.Table.from_pylist(lines, schema=schema), f"{root}/landing/{k}.parquet")
+        rows, files = csv_ingest.run_csv_ingest(spark, f"{root}/landing", f"{root}/job")
+    assert sorted((r.file_path, r.line_no) for r in rows.collect()) == [(good, 2), (good, 3)]
+    assert {r.file_path: (r.status, r.first_bad_line) for r in files.collect()} == {good: ("loaded", None), bad: ("rejected", 3)}
+
+
 def test_session_stream_join(spark, sf_dir):
     root = scratch()
     channels = land(f"{sf_dir}/session_channels.parquet", f"{root}/channels", 3, 0, 3)
