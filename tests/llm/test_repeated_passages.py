@@ -49,6 +49,18 @@ def test_digests_equal_a_plain_scan(spark):
         assert sorted(map(tuple, repeat_digests(docs).collect()), key=str) == expected_digests(rows)
 
 
+def test_rows_that_share_a_doc_id_lose_their_own_words_only(spark):
+    rng = random.Random(12)
+    shared = sentence(rng, 40, 10**6)
+    rows = [(1, " ".join(shared), None, None)]
+    rows += [(2, " ".join(sentence(rng, before, 10**9) + shared[cut:] + sentence(rng, 30, 10**9)), None, None)
+             for before, cut in ((0, 0), (3, 5), (90, 0), (200, 20))]
+    rows += [(2, " ".join(sentence(rng, n, 10**9)), None, None) for n in (5, 60, 400)] + rows[-1:]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert sorted(map(tuple, repeat_digests(docs).collect()), key=str) == expected_digests(rows)
+    assert without_repeats(docs).count() == len(rows)
+
+
 def test_rewritten_texts_hold_the_kept_words(spark):
     rows = passages_corpus(3) + [r for r in odd_rows() if r[0] not in (9, 10)]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'kept' as starts", "2 as half")

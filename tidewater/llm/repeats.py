@@ -9,7 +9,6 @@ positions is shuffled instead of all.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import Words, mix, slices, split_words, windows
+from tidewater.llm.words import Words, kept_digests, mix, slices, split_words, windows
 from tidewater.sources.tables import read_table
 
 CANDIDATES = "half int, doc_id long, at int, fulls array<int>, decided boolean"
@@ -44,9 +43,9 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             chosen = at + sliding_window_view(small, reach)[at].argmin(1)
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             doc = ids[words.row[at]]
-            order = np.lexsort((doc, key[at]))
+            order = np.lexsort((words.row[at], doc, key[at]))
             same = key[at][order][1:] == key[at][order][:-1]
-            again = np.concatenate([[False], same & (doc[order][1:] == doc[order][:-1])])
+            again = np.concatenate([[False], same & (words.row[at][order][1:] == words.row[at][order][:-1])])
             leads = np.concatenate([[True], ~same])
             first, decided = np.zeros(len(at), bool), np.zeros(len(at), bool)
             lead = np.maximum.accumulate(np.where(leads, np.arange(len(at)), 0))
@@ -74,15 +73,17 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
                     "half": pa.array(spread.astype(np.uint32).view(np.int32)),
                     "doc_id": pa.array(doc[known], pa.int64()),
                     "at": pa.array(within[known], pa.int32()),
-                    "fulls": pa.array([[0]] * len(known), pa.list_(pa.int32())),
+                    "fulls": pa.ListArray.from_arrays(pa.array(np.arange(len(known) + 1), pa.int32()),
+                                                      pa.array(key[at[known]].astype(np.uint32).view(np.int32))),
                     "decided": pa.array(np.ones(len(known), bool)),
                 })
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Starts (doc_id, at: word number) of windows that also start in a document with a smaller doc_id.
+    """Windows that also start in a document with a smaller doc_id, as (doc_id, at: word number, full: hash).
 
-    A window that a document holds several times is given by its first start there.
+    A window that a document holds several times is given by its first start there. Rows that share a
+    doc_id share these windows too; the hash tells which row a word number belongs to.
     """
     found = docs.where("doc_id is not null and text is not null").select("doc_id", "text") \
         .mapInArrow(partial(_candidates, length=length), CANDIDATES)
@@ -92,19 +93,28 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     fulls = repeated.select("half", "doc_id", "at", "decided", F.posexplode("fulls").alias("step", "full"))
     holder = F.min(F.when(~F.col("decided"), F.col("doc_id"))).over(Window.partitionBy("half", "full"))
     return fulls.withColumn("holder", holder).where("decided or doc_id > holder") \
-        .select("doc_id", (F.col("at") + F.col("step")).alias("at"))
+        .select("doc_id", (F.col("at") + F.col("step")).alias("at"), "full")
 
 
 def _removed(words: Words, starts: pa.Array, length: int) -> np.ndarray:
-    """Mark the words that the given windows cover, at every place of the same text with equal words."""
+    """Mark the words that the given windows cover, at every place of the same text with equal words.
+
+    A start holds the number of the window's first word and, in its low 32 bits, the window's hash. Starts
+    of other rows with the same doc_id don't fit this row's words and are passed over.
+    """
     lists = starts.fill_null([]) if starts.null_count else starts
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     gone = np.zeros(len(words.key) + 1, np.int64)
     if offsets[-1]:
         row = np.repeat(np.arange(len(lists)), np.diff(offsets))
         key, whole = windows(words, length)
+        named = key.astype(np.uint32)
         key = mix(key + words.row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        at = lists.flatten().to_numpy() + (np.cumsum(words.counts) - words.counts)[row]
+        starts = lists.flatten().to_numpy()
+        own = starts >> 32 < words.counts[row]
+        row, starts = row[own], starts[own]
+        at = (starts >> 32) + (np.cumsum(words.counts) - words.counts)[row]
+        at = at[whole[at] & (named[at] == starts.astype(np.uint32))]
         hit = np.flatnonzero(np.isin(key, key[at]) & whole)
         np.add.at(gone, hit, 1)
         np.add.at(gone, hit + length, -1)
@@ -116,21 +126,11 @@ def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         for part in slices(batch):
             words = split_words(part.column("text"))
             gone = _removed(words, part.column("starts"), length)
-            kept = ~gone
-            size = (words.stop - words.start)[kept] + 1
-            ends = np.cumsum(size)
-            source = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size - words.start[kept], size)
-            joined = np.append(words.data, np.uint8(32))[source]
-            joined[ends - 1] = 32
-            rows = np.bincount(words.row[kept], size, part.num_rows).astype(np.int64)
-            bounds = np.concatenate([[0], np.cumsum(rows)])
-            data = joined.tobytes()
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"),
                 "n_words": pa.array(words.counts, pa.int64()),
                 "n_removed": pa.array(np.bincount(words.row[gone], minlength=part.num_rows), pa.int64()),
-                "kept_sha256": pa.array([hashlib.sha256(data[a:max(a, b - 1)]).hexdigest()
-                                         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]),
+                "kept_sha256": pa.array(kept_digests(words, ~gone), pa.string()),
             })
 
 
@@ -157,7 +157,8 @@ def _rewritten(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 
 def _with_starts(docs: DataFrame, length: int, name: str = "starts") -> DataFrame:
-    starts = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("at").alias(name))
+    start = F.expr("shiftleft(bigint(at), 32) | (bigint(full) & 4294967295)")
+    starts = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list(start).alias(name))
     return docs.join(starts, "doc_id", "left")
 
 

@@ -7,6 +7,7 @@ object is made per word. Long texts are handled in blocks, which bounds the work
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
-SLICE_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -134,3 +135,25 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(length):
         key[:n - k] = key[:n - k] * _STEP + words.key[k:]
     return mix(key), whole
+
+
+def kept_words(words: Words, kept: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The kept words of all rows, each followed by a space, and the bounds of each row's part.
+
+    ``kept`` marks the words to keep. The text of row k without its last space is
+    ``data[bounds[k]:max(bounds[k], bounds[k + 1] - 1)]``.
+    """
+    start = words.start[kept]
+    size = words.stop[kept] - start + 1
+    ends = np.cumsum(size)
+    source = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size - start, size)
+    joined = np.append(words.data, np.uint8(32))[source]
+    joined[ends - 1] = 32
+    rows = np.bincount(words.row[kept], size, len(words.counts)).astype(np.int64)
+    return joined.tobytes(), np.concatenate([[0], np.cumsum(rows)])
+
+
+def kept_digests(words: Words, kept: np.ndarray) -> list[str]:
+    """SHA-256, as lower-case hex, of each row's kept words joined by one space."""
+    data, bounds = kept_words(words, kept)
+    return [hashlib.sha256(data[a:max(a, b - 1)]).hexdigest() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
