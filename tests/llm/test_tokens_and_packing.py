@@ -73,6 +73,13 @@ def test_packing_repeated_rows_and_no_rows(spark):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(k, f"some text number {k} " * (k % 40)) for k in range(300)]
+    pieces = pack_documents(spark.createDataFrame(rows * 3, "doc_id long, text string"), path).where("start = 0").collect()
+    assert len({(p.doc_id, p.sequence_id) for p in pieces}) == len(pieces) == 900
+
+
 def test_the_curve_visits_every_cell_in_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(cells, bits=3)

@@ -8,6 +8,7 @@ no sequence needs padding.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import zlib
@@ -29,7 +30,7 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 AXES = 3
 AXIS_BITS = 20
-REMEMBERED = 800_000
+REMEMBERED = 200_000    # words whose ids a worker keeps: about 60 MB
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -88,9 +89,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``dtype``."""
         parts = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        self._learn({w for w in set().union(*parts) if w not in self.known})
+        strings = set().union(*parts)
+        if len(self.known) > REMEMBERED:        # words that come again are the common ones
+            self.known = {"": b""} | {w: self.known[w] for w in strings if w in self.known}
+        self._learn({w for w in strings if w not in self.known})
         return [b"".join(map(self.known.__getitem__, strings)) for strings in parts]
 
 
@@ -143,11 +145,11 @@ def _tokens(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
 class _Packer:
     """Cuts a stream of documents into sequences, holding back less than one sequence."""
 
-    def __init__(self, partition: int) -> None:
+    def __init__(self, numbers: Iterator[int], rows: list[tuple]) -> None:
         self.waiting: list[tuple] = []
         self.held = 0
-        self.sequence = partition << 36
-        self.rows: list[tuple] = []
+        self.numbers = numbers
+        self.rows = rows
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         self.waiting.append((doc_id, 0, ids, len(ids)))
@@ -156,37 +158,43 @@ class _Packer:
             self.cut(SEQUENCE)
 
     def cut(self, size: int) -> None:
-        filled = 0
+        filled, sequence = 0, next(self.numbers)
         while filled < size:
             doc_id, start, ids, total = self.waiting.pop(0)
             piece = ids[:size - filled]
-            self.rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), total, self.sequence, filled))
+            self.rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), total, sequence, filled))
             filled += len(piece)
             if len(piece) < len(ids):
                 self.waiting.insert(0, (doc_id, start + len(piece), ids[len(piece):], total))
         self.held -= size
-        self.sequence += 1
 
     def finish(self) -> None:
         for power in range(SEQUENCE.bit_length() - 1, -1, -1):
             if self.held >> power & 1:
                 self.cut(1 << power)
 
-    def take(self) -> pa.RecordBatch:
-        names = [field.split()[0] for field in PIECES.split(", ")]
-        columns = list(zip(*self.rows)) or [[]] * len(names)
-        self.rows = []
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)
-
 
 def _pack(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordBatch]:
-    packer = _Packer(TaskContext.get().partitionId())
-    for batch in batches:
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-            packer.add(doc_id, np.frombuffer(ids.as_buffer(), dtype))
-        yield packer.take()
-    packer.finish()
-    yield packer.take()
+    """Pack sorted documents. The second copies of documents share sequences of their own, and so on, so
+    that no sequence holds a document twice."""
+    names = [field.split()[0] for field in PIECES.split(", ")]
+    numbers = itertools.count(TaskContext.get().partitionId() << 36)
+    rows: list[tuple] = []
+    packers: list[_Packer] = []
+    copy, last = 0, None
+    for batch in itertools.chain(batches, [None]):
+        if batch is None:
+            for packer in packers:
+                packer.finish()
+        else:
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                copy = copy + 1 if (doc_id, ids) == last else 0
+                last = doc_id, ids
+                if copy == len(packers):
+                    packers.append(_Packer(numbers, rows))
+                packers[copy].add(doc_id, np.frombuffer(ids, dtype))
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * len(names)], names)
+        rows.clear()
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -196,7 +204,8 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     of a document: doc_id, start (ids of the document before it), length, ids_crc32 (of the ids as
     little-endian unsigned 32-bit integers), doc_tokens (with the last id), sequence_id and offset.
     Sequences have no gaps; their lengths are 4,096 or, at the end of a partition, smaller powers of
-    two. Every row is packed, also rows that repeat a doc_id or have none; no rows give no pieces.
+    two. Every row is packed, also rows that repeat a doc_id or have none; copies of a row go to different
+    sequences; no rows give no pieces.
     """
     tokens = stored(docs.select(F.col("doc_id").cast("long"), "text")
                     .mapInArrow(partial(_tokens, path=tokenizer), "doc_id long, curve long, ids binary"), "tokens")
