@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.minhash import without_near_duplicates
+from tidewater.llm.minhash import row_key, without_near_duplicates
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_rules import passing_documents
@@ -21,17 +21,26 @@ from tidewater.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or far from every language of the corpus."""
+    """Drop documents that are short, repetitive or far from every language of the corpus.
+
+    Null and blank texts go; repeated rows share one verdict; an empty table stays empty.
+    """
     return passing_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each near-duplicate group, that with the smallest doc_id."""
+    """Keep one row of each near-duplicate group, that with the smallest doc_id.
+
+    Null and blank texts have no group and stay; of repeated rows one stays; an empty table stays empty.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 13 words and more that an earlier document holds; n_chars follows the text."""
+    """Cut passages of 13 words and more that an earlier document holds; n_chars follows the text.
+
+    No row goes, and null texts stay null. Rows that share a doc_id keep what they have in common.
+    """
     left = without_repeats(docs)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -41,16 +50,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gives about its share of the words.
 
-    A document comes as often as the mix takes it, to the nearest whole copy. Texts without words go.
+    A document comes as often as the mix takes it, to the nearest whole copy. Null and blank texts go;
+    rows that share a doc_id are counted each by its own text; an empty table stays empty.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = mix_sources(docs).where("size > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max(copies).alias("copies"))
-    return docs.select(F.struct("*").alias("doc")).join(copies.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("of"))) \
+    copies = F.round(F.avg(F.round(F.col("taken") / F.col("size")))).cast("int")
+    copies = mix_sources(docs.select(row_key().alias("doc_id"), "source", "text")).where("size > 0") \
+        .groupBy(F.col("doc_id").alias("of")).agg(copies.alias("copies"))
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row")).join(copies.where("copies > 0"), F.col("row") == F.col("of")) \
         .withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences, related documents side by side."""
+    """Pack the tokens of all documents into sequences, related documents side by side.
+
+    Copies of a document go to different sequences. A null text is packed as an empty one.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
