@@ -22,20 +22,15 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_feed")
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with each delivered line once."""
-    return bar_feed.unique_lines(feed(spark, data_dir))
-
-
 def parsed_bar_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed line once with its bar time as a zone-less wall-clock timestamp."""
-    return bar_feed.with_bar_time(lines(spark, data_dir)).select("fetch_id", "line_no", "bar_ts")
+    """Each feed line once with its bar time as a zone-less wall-clock timestamp: the earliest that a copy gives."""
+    return bar_feed.with_bar_time(feed(spark, data_dir)).groupBy("fetch_id", "line_no").agg(F.min("bar_ts").alias("bar_ts"))
 
 
 def quarantined_bar_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed lines whose bar time is missing or not a real date-time."""
-    parsed = bar_feed.with_bar_time(lines(spark, data_dir))
-    return parsed.where(F.col("bar_ts").isNull()).select("fetch_id", "line_no", "bar_time")
+    """Feed lines of which no copy has a real bar time."""
+    parsed = bar_feed.with_bar_time(feed(spark, data_dir)).groupBy("fetch_id", "line_no")
+    return parsed.agg(F.min("bar_time").alias("bar_time"), F.max("bar_ts").alias("bar_ts")).where("bar_ts is null").drop("bar_ts")
 
 
 def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +63,10 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_bar_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed as one batch: the first valid bar per symbol and day in input
     order (fetch_id, then line_no)."""
-    bars = bar_feed.valid_bars(lines(spark, data_dir)).select(
+    bars = bar_feed.valid_bars(feed(spark, data_dir)).select(
         F.col("symbol_norm").alias("symbol"), "trade_date", "fetch_id", "line_no", "close"
     )
-    return relational.keep_first(bars, ["symbol", "trade_date"], F.struct("fetch_id", "line_no"))
+    return relational.keep_first(bars, ["symbol", "trade_date"], F.struct("fetch_id", "line_no", -F.col("close")))
 
 
 def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +87,7 @@ def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days whose close differs between deliveries: spread and newest value."""
-    bars = bar_feed.valid_bars(lines(spark, data_dir))
+    bars = bar_feed.valid_bars(feed(spark, data_dir))
     per_day = bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(
         F.count_distinct("fetch_id").alias("fetches"),
         F.min("close").alias("min_close"),
@@ -105,7 +100,7 @@ def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_price_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days where the newest feed close differs from a stored close."""
-    newest = bar_feed.newest_bar_per_day(lines(spark, data_dir)).select(
+    newest = bar_feed.newest_bar_per_day(feed(spark, data_dir)).select(
         "symbol", "trade_date", F.col("close").alias("feed_close")
     )
     stored = (
@@ -139,8 +134,8 @@ def price_feed_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_merge_batch(feed_rows: DataFrame) -> DataFrame:
-    """The merge batch: the newest valid bar per symbol-day, each line once."""
-    return bar_feed.newest_bar_per_day(bar_feed.unique_lines(feed_rows)).select(
+    """The merge batch: the newest valid bar per symbol-day."""
+    return bar_feed.newest_bar_per_day(feed_rows).select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume"
     )
 
@@ -185,9 +180,8 @@ def recent_fetch_batches(feed_rows: DataFrame, keep: int = RECENT_BARS) -> tuple
     final window as at most ``keep`` rows per task; the later windows work on those
     few rows and reuse the same partitioning.
     """
-    lines = bar_feed.with_bar_time(bar_feed.unique_lines(feed_rows)).withColumns(
-        {"symbol": F.col("symbol_norm"), "trade_datetime": F.col("bar_ts")}
-    ).where(F.col("trade_datetime").isNotNull())
+    dated = bar_feed.with_bar_time(feed_rows).where("bar_ts is not null")
+    lines = bar_feed.unique_lines(dated).withColumns({"symbol": F.col("symbol_norm"), "trade_datetime": F.col("bar_ts")})
     latest = Window.partitionBy("fetch_id").orderBy(F.desc("trade_datetime"), F.desc("line_no"))
     kept = lines.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= keep)
     prices_ok = F.lit(True)
@@ -198,9 +192,10 @@ def recent_fetch_batches(feed_rows: DataFrame, keep: int = RECENT_BARS) -> tuple
     flagged = usable.withColumn("_dupe", F.count(F.lit(1)).over(same_key) > 1)
     per_fetch = Window.partitionBy("fetch_id")
     flagged = flagged.withColumn("_rejected", F.max("_dupe").over(per_fetch))
-    batch = flagged.where(~F.col("_rejected")).select(
+    runs = feed_rows.groupBy("fetch_id").agg(F.max("fetched_at").alias("run_at"))
+    batch = flagged.where(~F.col("_rejected")).join(runs, "fetch_id").select(
         "fetch_id",
-        "fetched_at",
+        "run_at",
         "symbol",
         "trade_datetime",
         "open",
@@ -216,7 +211,7 @@ def recent_fetch_batches(feed_rows: DataFrame, keep: int = RECENT_BARS) -> tuple
 
 
 def replay_recent_fetches(feed_rows: DataFrame, run_ts=RUN_TS, keep: int = RECENT_BARS) -> DataFrame:
-    """The bar table after merging every accepted fetch in (fetched_at, fetch_id) order.
+    """The bar table after merging every accepted fetch, in the order of their latest fetched_at, then fetch_id.
 
     Each merge overwrites matched keys and inserts new ones with ``load_ts = run_ts``,
     so after all runs a key holds the values of the last accepted fetch that carried
@@ -225,9 +220,9 @@ def replay_recent_fetches(feed_rows: DataFrame, run_ts=RUN_TS, keep: int = RECEN
     """
     batch, _ = recent_fetch_batches(feed_rows, keep)
     last = relational.keep_last(
-        batch.select("symbol", "trade_datetime", "open", "high", "low", "close", "volume", "fetched_at", "fetch_id"),
+        batch.select("symbol", "trade_datetime", "open", "high", "low", "close", "volume", "run_at", "fetch_id"),
         ["symbol", "trade_datetime"],
-        F.struct("fetched_at", "fetch_id"),
+        F.struct("run_at", "fetch_id"),
     )
     return last.select(
         "symbol", "trade_datetime", "open", "high", "low", "close", "volume",
@@ -236,8 +231,12 @@ def replay_recent_fetches(feed_rows: DataFrame, run_ts=RUN_TS, keep: int = RECEN
 
 
 def recent_bars_merge(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, tables: str | None = None) -> DataFrame:
-    """Replay per-ticker fetches into the recent-bars table and publish it."""
+    """Replay per-ticker fetches into the recent-bars table and publish it.
+
+    Fetches that were rejected are kept beside it, as ``rejected_fetches``.
+    """
     store = job_store(spark, "recent_bars", tables)
+    store.replace("rejected_fetches", recent_fetch_batches(feed(spark, data_dir))[1])
     return store.replace("recent_bars", replay_recent_fetches(feed(spark, data_dir), run_ts))
 
 
@@ -247,8 +246,8 @@ def watched_symbol_bars(spark: SparkSession, data_dir: str, as_of: str = RUN_DAT
     each line once: what a per-ticker daily download reads before keeping its
     latest bars. Tickers with no line are skipped."""
     symbols = watched_symbols(read_table(spark, data_dir, "watchlists"))
-    bars = bar_feed.symbol_bars(lines(spark, data_dir), symbols, as_of, days)
-    return bars.select(
+    bars = bar_feed.symbol_bars(feed(spark, data_dir), symbols, as_of, days)
+    return bar_feed.unique_lines(bars).select(
         F.col("symbol_norm").alias("symbol"), F.col("bar_ts").alias("trade_datetime"), "open", "high", "low",
         "close", "volume", "fetch_id", "line_no", "fetched_at",
     )
@@ -256,33 +255,30 @@ def watched_symbol_bars(spark: SparkSession, data_dir: str, as_of: str = RUN_DAT
 
 # ---------------------------------------------------------------- reference SQL
 # What the jobs above return, as plain SQL over the stored tables (run on DuckDB
-# by the tests). FEED_CTES parse the feed: lines once, normalized symbol, the
-# wall-clock bar time, the valid bars and the newest valid line per symbol-day.
+# by the tests). FEED_CTES parse the feed: normalized symbol, the wall-clock bar
+# time, the valid bars and the newest valid line per symbol-day. _COPY_ORDER picks
+# one of several copies of a line that differ.
 
-_LINES_CTE = """
-lines AS (SELECT * FROM bar_feed QUALIFY row_number() OVER (PARTITION BY fetch_id, line_no
-          ORDER BY symbol NULLS FIRST, bar_time NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
-                   close NULLS FIRST, volume NULLS FIRST, fetched_at NULLS FIRST) = 1),"""
+_COPY_ORDER = ", ".join(f"CASE WHEN CAST({c} AS VARCHAR) <> 'nan' THEN {c} END DESC NULLS LAST" for c in bar_feed.VALUES)
 
-_PARSED_CTES = r"""
+FEED_CTES = r"""
 parsed AS (
   SELECT *, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS sym,
          CASE WHEN regexp_matches(bar_time, '^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$')
               THEN TRY_CAST(replace(regexp_extract(bar_time, '^\s*(\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ')
                             AS TIMESTAMP) END AS bar_ts
-  FROM lines),
+  FROM bar_feed),
 valid AS (SELECT *, CAST(bar_ts AS DATE) AS trade_date FROM parsed
           WHERE bar_ts IS NOT NULL AND close IS NOT NULL AND NOT (CAST(close AS VARCHAR) = 'nan')),
 newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sym, trade_date
-                                   ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) AS r FROM valid) WHERE r = 1)
-"""
-
-FEED_CTES = _LINES_CTE + _PARSED_CTES
-EVERY_COPY_CTES = "lines AS (SELECT * FROM bar_feed)," + _PARSED_CTES
+                                   ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC, {COPY_ORDER}) AS r FROM valid) WHERE r = 1)
+""".replace("{COPY_ORDER}", _COPY_ORDER)
 
-PARSED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, bar_ts FROM parsed"
+PARSED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, min(bar_ts) AS bar_ts FROM parsed GROUP BY ALL"
 
-QUARANTINED_BAR_TIMES_SQL = "WITH " + FEED_CTES + " SELECT fetch_id, line_no, bar_time FROM parsed WHERE bar_ts IS NULL"
+QUARANTINED_BAR_TIMES_SQL = "WITH " + FEED_CTES + """
+SELECT fetch_id, line_no, min(bar_time) AS bar_time FROM parsed GROUP BY ALL HAVING max(bar_ts) IS NULL
+"""
 
 SYMBOL_SPELLINGS_SQL = r"""
 SELECT raw_symbol, upper(regexp_replace(raw_symbol, '^\s+|\s+$', '', 'g')) AS symbol FROM (
@@ -297,10 +293,10 @@ FROM bar_feed GROUP BY fetch_id, line_no HAVING count(*) > 1
 
 FIRST_BAR_PER_DAY_SQL = "WITH " + FEED_CTES + """
 SELECT sym AS symbol, trade_date, fetch_id, line_no, close FROM (
-  SELECT *, row_number() OVER (PARTITION BY sym, trade_date ORDER BY fetch_id, line_no) AS k FROM valid) WHERE k = 1
+  SELECT *, row_number() OVER (PARTITION BY sym, trade_date ORDER BY fetch_id, line_no, close DESC) AS k FROM valid) WHERE k = 1
 """
 
-FETCH_COUNTS_SQL = "WITH " + EVERY_COPY_CTES + """
+FETCH_COUNTS_SQL = "WITH " + FEED_CTES + """
 SELECT p.fetch_id, count(DISTINCT p.line_no) AS lines, coalesce(any_value(v.valid_lines), 0) AS valid_lines,
        any_value(v.first_date) AS first_date, any_value(v.last_date) AS last_date
 FROM parsed p LEFT JOIN (SELECT fetch_id, count(DISTINCT line_no) AS valid_lines, min(trade_date) AS first_date,
@@ -324,12 +320,12 @@ WHERE s.lo <> n.close OR s.hi <> n.close
 
 _FEED_KEYS_CTE = "feed_keys AS (SELECT DISTINCT sym AS symbol, CAST(bar_ts AS DATE) AS trade_date FROM parsed WHERE bar_ts IS NOT NULL)"
 
-PRICES_WITHOUT_FEED_SQL = "WITH " + EVERY_COPY_CTES + ", " + _FEED_KEYS_CTE + """
+PRICES_WITHOUT_FEED_SQL = "WITH " + FEED_CTES + ", " + _FEED_KEYS_CTE + """
 SELECT p.* FROM prices p WHERE NOT EXISTS (
   SELECT 1 FROM feed_keys k WHERE k.symbol = p.symbol AND k.trade_date = p.trade_date)
 """
 
-PRICE_FEED_KEY_STATUS_SQL = "WITH " + EVERY_COPY_CTES + ", " + _FEED_KEYS_CTE + """,
+PRICE_FEED_KEY_STATUS_SQL = "WITH " + FEED_CTES + ", " + _FEED_KEYS_CTE + """,
 target AS (SELECT DISTINCT symbol, trade_date FROM prices WHERE symbol IS NOT NULL AND trade_date IS NOT NULL)
 SELECT coalesce(t.symbol, k.symbol) AS symbol, coalesce(t.trade_date, k.trade_date) AS trade_date,
        CASE WHEN t.symbol IS NOT NULL AND k.symbol IS NOT NULL THEN 'matched'
@@ -364,8 +360,9 @@ FROM typed t WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.symbol = t.symbol
 NEWEST_BAR_TABLE_SQL = "WITH " + FEED_CTES + ", " + _NEWEST_TYPED + " SELECT * FROM typed"
 
 RECENT_BARS_SQL = "WITH " + FEED_CTES + """,
-bars AS (SELECT fetch_id, fetched_at, line_no, sym AS symbol, bar_ts AS trade_datetime, open, high, low, close, volume
-         FROM parsed WHERE bar_ts IS NOT NULL),
+bars AS (SELECT fetch_id, (SELECT max(fetched_at) FROM bar_feed f WHERE f.fetch_id = p.fetch_id) AS fetched_at, line_no,
+                sym AS symbol, bar_ts AS trade_datetime, open, high, low, close, volume FROM parsed p WHERE bar_ts IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY fetch_id, line_no ORDER BY """ + _COPY_ORDER + """, symbol DESC, bar_time DESC) = 1),
 top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY trade_datetime DESC, line_no DESC) AS k
                        FROM bars) WHERE k <= 180),
 usable AS (SELECT * FROM top WHERE open IS NOT NULL AND NOT (CAST(open AS VARCHAR) = 'nan') AND high IS NOT NULL AND NOT (CAST(high AS VARCHAR) = 'nan')
@@ -383,6 +380,7 @@ WATCHED_SYMBOL_BARS_SQL = "WITH " + FEED_CTES + ", " + WATCHED_SYMBOLS_CTE + """
 SELECT sym AS symbol, bar_ts AS trade_datetime, open, high, low, close, volume, fetch_id, line_no, fetched_at
 FROM valid WHERE sym IN (SELECT symbol FROM watched)
   AND trade_date >= DATE '2026-07-01' - INTERVAL 420 DAY AND trade_date <= DATE '2026-07-01'
+QUALIFY row_number() OVER (PARTITION BY fetch_id, line_no ORDER BY """ + _COPY_ORDER + """, symbol DESC, bar_time DESC) = 1
 """
 
 

@@ -14,25 +14,24 @@ from pyspark.sql import functions as F
 from tidewater.functions import nan_to_null, normalize_symbol, truncate_to_long, wall_clock_timestamp
 
 LINE_KEY = ["fetch_id", "line_no"]
+VALUES = ["close", "open", "high", "low", "volume"]
 
 
-def copy_order(feed: DataFrame) -> Column:
-    """The order that picks one copy of a line delivered more than once: the smallest
-    by its content (nulls first, NaN last), so the choice never depends on arrival."""
-    return F.struct(*[F.col(c) for c in feed.columns if c not in LINE_KEY])
+def copy_order() -> Column:
+    """Order among copies of one line that differ: the greatest counts, by price first; a missing value
+    or NaN is least."""
+    return F.struct(*[nan_to_null(F.col(c)).alias(c) for c in VALUES], "symbol", "bar_time")
 
 
 def unique_lines(feed: DataFrame) -> DataFrame:
     """Each (fetch_id, line_no) once: a line delivered twice counts once.
 
-    Copies are normally identical; when they differ, the smallest by content is
-    kept. ``min`` of a struct is a partial aggregate, and when the feed is stored
-    bucketed by fetch the exchange disappears.
+    Drop invalid lines first, so that a line is valid if any of its copies is. ``max_by`` is a partial
+    aggregate, and when the feed is stored bucketed by fetch the exchange disappears.
     """
     others = [c for c in feed.columns if c not in LINE_KEY]
-    return feed.groupBy(*LINE_KEY).agg(F.min(copy_order(feed)).alias("_copy")).select(
-        *LINE_KEY, *[F.col(f"_copy.{c}").alias(c) for c in others]
-    ).select(*feed.columns)
+    return feed.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*others), copy_order()).alias("_copy")) \
+        .select(*LINE_KEY, "_copy.*").select(*feed.columns)
 
 
 def with_bar_time(feed: DataFrame) -> DataFrame:
@@ -57,35 +56,21 @@ def valid_bars(feed: DataFrame) -> DataFrame:
 
 
 def newest_first_order() -> Column:
-    """Delivery order of a line: later fetch time, then later fetch, then later line."""
-    return F.struct("fetched_at", "fetch_id", "line_no")
+    """Delivery order of a line: later fetch time, then later fetch, then later line, then the copy that counts."""
+    return F.struct("fetched_at", "fetch_id", "line_no", *[nan_to_null(F.col(c)).alias(c) for c in VALUES])
 
 
 def newest_bar_per_day(lines: DataFrame) -> DataFrame:
     """Per (symbol, trade_date) the valid line with the latest delivery order.
 
-    ``lines`` holds each line once (see :func:`unique_lines`). ``max_by`` is a
-    partial aggregate: each task reduces its own lines before the shuffle, so a
-    ticker holding a large share of the feed does not load one task.
+    Copies of a line need no removal first: they tie, and the greatest counts, in batches and streams
+    alike. ``max`` is a partial aggregate: each task reduces its own lines before the shuffle, so a ticker
+    holding a large share of the feed does not load one task.
     """
-    bars = valid_bars(lines)
-    winner = F.max_by(
-        F.struct(
-            nan_to_null(F.col("open")).alias("open"),
-            nan_to_null(F.col("high")).alias("high"),
-            nan_to_null(F.col("low")).alias("low"),
-            F.col("close"),
-            truncate_to_long(F.col("volume")).alias("volume"),
-            F.col("fetched_at"),
-            F.col("fetch_id"),
-            F.col("line_no"),
-        ),
-        newest_first_order(),
-    )
-    return (
-        bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date")
-        .agg(winner.alias("w"))
-        .select("symbol", "trade_date", "w.*")
+    newest = valid_bars(lines).groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(F.max(newest_first_order()).alias("w"))
+    return newest.select(
+        "symbol", "trade_date", "w.open", "w.high", "w.low", "w.close", truncate_to_long(F.col("w.volume")).alias("volume"),
+        "w.fetched_at", "w.fetch_id", "w.line_no",
     )
 
 

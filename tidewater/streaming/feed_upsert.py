@@ -11,9 +11,7 @@ newest entry per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewater.functions import nan_to_null, truncate_to_long
 from tidewater.operators import relational
 from tidewater.sources import bar_feed
 from tidewater.sources.tables import BAR_FEED_SCHEMA, table_path
@@ -23,43 +21,13 @@ from tidewater.workspace import new_run_folder
 COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "fetched_at", "fetch_id"]
 _LOG_SCHEMA = (
     "symbol string, trade_date date, open double, high double, low double, close double, "
-    "volume bigint, fetched_at timestamp_ntz, fetch_id bigint, line_no int, copy bigint"
+    "volume bigint, fetched_at timestamp_ntz, fetch_id bigint, line_no int"
 )
 
 
-def newest_bar_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: per symbol-day, the winning line so far.
-
-    A line delivered twice needs no separate de-duplication state: its copies tie on
-    (fetched_at, fetch_id, line_no) and a hash of the copy's values breaks the tie,
-    so the winner is the same whatever the arrival order or batching, and the state
-    holds one small row per symbol-day.
-    """
-    bars = bar_feed.valid_bars(lines)
-    copy = F.xxhash64(bar_feed.copy_order(lines)).alias("copy")
-    winner = F.max_by(
-        F.struct(
-            nan_to_null(F.col("open")).alias("open"),
-            nan_to_null(F.col("high")).alias("high"),
-            nan_to_null(F.col("low")).alias("low"),
-            F.col("close"),
-            truncate_to_long(F.col("volume")).alias("volume"),
-            F.col("fetched_at"),
-            F.col("fetch_id"),
-            F.col("line_no"),
-            copy,
-        ),
-        F.struct(bar_feed.newest_first_order(), copy),
-    )
-    return bars.groupBy(F.col("symbol_norm").alias("symbol"), "trade_date").agg(winner.alias("w")).select(
-        "symbol", "trade_date", "w.*"
-    )
-
-
 def newest_entries(entries: DataFrame) -> DataFrame:
     """The log's view, also its compaction: the newest entry per symbol-day."""
-    order = F.struct("fetched_at", "fetch_id", "line_no", "copy")
-    return relational.keep_last(entries, ["symbol", "trade_date"], order)
+    return relational.keep_last(entries, ["symbol", "trade_date"], bar_feed.newest_first_order())
 
 
 def current_table(log: BatchLog) -> DataFrame:
@@ -74,7 +42,7 @@ def compact_log(spark: SparkSession, folder: str) -> None:
 def run_feed_upsert(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int | None = None):
     """Process every landed feed file; return the table after the last micro-batch."""
     log = BatchLog(spark, f"{folder}/newest_bars")
-    updates = newest_bar_updates(stream_parquet(spark, source_path, BAR_FEED_SCHEMA, max_files_per_trigger))
+    updates = bar_feed.newest_bar_per_day(stream_parquet(spark, source_path, BAR_FEED_SCHEMA, max_files_per_trigger))
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(df, batch_id))
     run_available(writer, f"{folder}/_checkpoint")
     return current_table(log)
