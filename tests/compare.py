@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "bar_feed", "wide_bars", "series_payloads", "prices", "forecasts", "watchlists",
     "session_channels", "session_times", "landed_csv", "summary_runs",
+    "recent_bars", "daily_fetches", "session_versions", "header_csv",
 ]
 
 

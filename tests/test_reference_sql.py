@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import feed, forecasting, prices, sessions, wide
+from tidewater.plans import activity, feed, forecasting, prices, recent_bars, sessions, wide
 
 CASES = [
     (sessions.audit_channel_primary_key, sessions.CHANNEL_PRIMARY_KEY_SQL),
@@ -52,6 +52,12 @@ CASES = [
     (feed.watched_symbol_bars, feed.WATCHED_SYMBOL_BARS_SQL),
     (sessions.session_summary_build, sessions.SESSION_SUMMARY_SQL),
     (wide.long_bars, wide.LONG_BARS_SQL),
+    (activity.monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL),
+    (activity.user_retention, activity.USER_RETENTION_SQL),
+    (activity.channel_attribution, activity.CHANNEL_ATTRIBUTION_SQL),
+    (recent_bars.recent_bars_daily_merge, recent_bars.RECENT_BARS_DAILY_MERGE_SQL),
+    (recent_bars.recent_bars_load_report, recent_bars.RECENT_BARS_LOAD_REPORT_SQL),
+    (recent_bars.recent_bars_gaps, recent_bars.RECENT_BARS_GAPS_SQL),
 ]
 
 

@@ -14,6 +14,10 @@ PRICES_SCHEMA = (
     "trade_date date, symbol string, open double, high double, low double, close double, "
     "adj_close double, volume bigint, load_ts timestamp_ntz"
 )
+RECENT_BARS_SCHEMA = (
+    "symbol string, trade_datetime timestamp_ntz, open double, high double, low double, close double, "
+    "volume bigint, load_ts timestamp_ntz"
+)
 FORECASTS_SCHEMA = (
     "symbol string, ts date, predicted_close double, model_name string, "
     "trained_at timestamp_ntz, horizon_d int, load_ts timestamp_ntz"
