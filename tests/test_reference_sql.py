@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import activity, feed, forecasting, prices, recent_bars, sessions, wide
+from tidewater.plans import activity, backtest, feed, forecasting, header_exports, nightly, prices, recent_bars, sessions, wide
 
 CASES = [
     (sessions.audit_channel_primary_key, sessions.CHANNEL_PRIMARY_KEY_SQL),
@@ -52,6 +52,9 @@ CASES = [
     (feed.watched_symbol_bars, feed.WATCHED_SYMBOL_BARS_SQL),
     (sessions.session_summary_build, sessions.SESSION_SUMMARY_SQL),
     (wide.long_bars, wide.LONG_BARS_SQL),
+    (backtest.forecast_backtest, backtest.FORECAST_BACKTEST_SQL),
+    (nightly.nightly_market_run, nightly.NIGHTLY_MARKET_RUN_SQL),
+    (header_exports.two_header_bars_upsert, header_exports.TWO_HEADER_BARS_SQL),
     (activity.monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL),
     (activity.user_retention, activity.USER_RETENTION_SQL),
     (activity.channel_attribution, activity.CHANNEL_ATTRIBUTION_SQL),

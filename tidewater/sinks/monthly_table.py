@@ -116,14 +116,16 @@ class MonthlyTable:
                 F.col(self.date_col) < F.lit(end.isoformat()).cast("date")))
         return self.read().where(in_range & month_of(self.date_col).isin(months))
 
-    def upsert(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+    def upsert(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+               sort_by: list[str] | None = None) -> list[str]:
         """Rewrite the months the batch touches with ``combine(current rows, batch)``.
 
         ``combine`` must keep every output row in the month of its date (true when
         the date is part of the key) and keep the batch's rows (true for an upsert or
         a merge), so every touched month gets a folder. Rows without a date are kept
         under ``undated``. Months that the batch does not touch keep their files,
-        however many months it does touch. Returns the rewritten months.
+        however many months it does touch. With ``sort_by``, each file is sorted by these columns,
+        so that reading one of their values skips most row groups. Returns the rewritten months.
         """
         # The batch is computed once: its months and the rewrite both read the persisted
         # rows (a lost block is recomputed from the batch's lineage).
@@ -137,6 +139,8 @@ class MonthlyTable:
         # Rebalance by month: few files per month, while adaptive execution still splits
         # a month that is too large for one task.
         by_month = nxt.withColumn(PART, month_of(self.date_col)).hint("rebalance", PART)
+        if sort_by:
+            by_month = by_month.sortWithinPartitions(PART, *sort_by)
         by_month.write.mode("errorifexists").partitionBy(PART).parquet(version)
         staged.unpersist()
         self._append([("month", m, f"{version}/{PART}={m}") for m in months])
