@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import activity, backtest, feed, forecasting, header_exports, nightly, prices, recent_bars, sessions, wide
+from tidewater.plans import activity, backtest, feed, forecasting, header_exports, history, nightly, prices, recent_bars, sessions, wide
 
 CASES = [
     (sessions.audit_channel_primary_key, sessions.CHANNEL_PRIMARY_KEY_SQL),
@@ -55,6 +55,9 @@ CASES = [
     (backtest.forecast_backtest, backtest.FORECAST_BACKTEST_SQL),
     (nightly.nightly_market_run, nightly.NIGHTLY_MARKET_RUN_SQL),
     (header_exports.two_header_bars_upsert, header_exports.TWO_HEADER_BARS_SQL),
+    (history.session_history_next_run, history.NEXT_RUN_SQL),
+    (prices.repaired_price_table, prices.PRICE_TABLE_REPAIR_SQL),
+    (forecasting.chosen_forecasts, forecasting.FORECAST_CHOICE_SQL),
     (activity.monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL),
     (activity.user_retention, activity.USER_RETENTION_SQL),
     (activity.channel_attribution, activity.CHANNEL_ATTRIBUTION_SQL),

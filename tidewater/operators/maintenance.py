@@ -94,3 +94,8 @@ def merge_upsert(
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
+
+
+def sorted_for_reading(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows in the order of ``keys`` across all files, so that reading one key's rows skips most row groups."""
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -261,6 +261,23 @@ def watchlist_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbols_table(read_table(spark, data_dir, "watchlists"))
 
 
+def chosen_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forecast per symbol and day: that of the model with the least error for the symbol so far.
+
+    A model's forecast for a day is the mean of those it trained last. Models without an actual to compare
+    come last; ties go to the first name. Errors are one row per symbol and model.
+    """
+    finite = lambda c: F.abs(c) < float("inf")
+    rows = read_table(spark, data_dir, "forecasts").where(finite(F.col("predicted_close")))
+    runs = rows.groupBy("symbol", "ts", "model_name", "trained_at").agg(F.avg("predicted_close").alias("predicted_close")) \
+        .groupBy("symbol", "ts", "model_name").agg(F.max_by("predicted_close", F.struct("trained_at")).alias("predicted_close"))
+    mae = forecast.accuracy(runs, read_table(spark, data_dir, "prices").where(finite(F.col("close")))).select("symbol", "model_name", "mae")
+    rank = F.struct(F.col("mae").isNull(), F.round("mae", 6), "model_name")
+    best = F.min_by(F.struct("predicted_close", "model_name", "mae"), rank).alias("best")
+    return runs.join(mae, ["symbol", "model_name"], "left").groupBy("symbol", "ts").agg(best, F.count("*").alias("models")) \
+        .select("symbol", "ts", "best.*", "models")
+
+
 # ---------------------------------------------------------------- reference SQL
 # What the jobs above return, as plain SQL over the stored tables (run on DuckDB
 # by the tests), for as_of 2026-07-01, run_ts 2026-07-01 00:00:00, lookback 365
@@ -391,3 +408,12 @@ UNION ALL
 SELECT symbol, ts, predicted_close, 'FORECAST', model_name, TIMESTAMP '2026-07-01 00:00:00'
 FROM merged WHERE symbol IN (SELECT symbol FROM watched)
 """
+
+FORECAST_CHOICE_SQL = """
+WITH given AS (SELECT symbol, ts, model_name, avg(predicted_close) AS predicted_close FROM forecasts f WHERE trained_at = (
+  SELECT max(trained_at) FROM forecasts g WHERE g.symbol = f.symbol AND g.ts = f.ts AND g.model_name = f.model_name) GROUP BY ALL),
+actuals AS (SELECT symbol, trade_date AS ts, avg(close) AS actual FROM prices WHERE close IS NOT NULL GROUP BY ALL),
+errors AS (SELECT symbol, model_name, avg(abs(predicted_close - actual)) AS mae FROM given JOIN actuals USING (symbol, ts) GROUP BY ALL)
+SELECT symbol, ts, predicted_close, model_name, mae, count(*) OVER (PARTITION BY symbol, ts) AS models FROM given LEFT JOIN errors USING (symbol, model_name)
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY round(mae, 6) NULLS LAST, model_name) = 1
+"""

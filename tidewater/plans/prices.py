@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import date_literal
-from tidewater.operators import quality, relational, sketches
+from tidewater.functions import date_literal, nan_to_null, normalize_symbol
+from tidewater.operators import maintenance, quality, relational, sketches
 from tidewater.plans.settings import LOOKBACK_DAYS, RECENT_BARS, RUN_DATE
-from tidewater.sources.tables import read_table
+from tidewater.sinks import job_store
+from tidewater.sources.tables import PRICE_COLUMNS, read_table
 from tidewater.sources.watchlists import watched_symbols
 
 KEY = ["symbol", "trade_date"]
@@ -85,6 +86,35 @@ def close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def one_row_per_day(price_rows: DataFrame) -> DataFrame:
+    """One stored row, whole, for each (symbol, trade_date): one with a close if there is any, then the latest
+    loaded, then the greatest values. ``max`` reduces the rows of a key inside each task first."""
+    order = ["load_ts", "close", "open", "high", "low", "adj_close", "volume"]
+    has_close = nan_to_null(F.col("close")).isNotNull().alias("has_close")
+    return price_rows.groupBy(normalize_symbol(F.col("symbol")).alias("symbol"), "trade_date") \
+        .agg(F.max(F.struct(has_close, *order)).alias("row")).select("symbol", "trade_date", "row.*").select(*PRICE_COLUMNS)
+
+
+def repaired_price_table(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Rebuild the price table so that its key holds, sorted by symbol and date.
+
+    The key is checked on what was written, before it replaces the table in one step. ``repair_report``
+    keeps the rows removed and the table's total.
+    """
+    store = job_store(spark, "price_table_repair", tables)
+    before = prices(spark, data_dir)
+
+    def key_holds(written: DataFrame) -> dict | None:
+        row = relational.count_having(written, KEY, 2, "rows").first()
+        return row and row.asDict()
+
+    table = store.replace("prices", maintenance.sorted_for_reading(one_row_per_day(before), KEY), [("unique key", key_holds)])
+    total = table.count()
+    report = [("rows_removed", before.count() - total), ("price_rows", total)]
+    store.replace("repair_report", spark.createDataFrame(report, "measure string, value long"))
+    return table
+
+
 # ---------------------------------------------------------------- reference SQL
 # What the jobs above return, as plain SQL over the stored tables (run on DuckDB
 # by the tests). WATCHED_SYMBOLS_CTE expands the watchlists' symbol text.
@@ -135,3 +165,10 @@ UNION ALL SELECT 'key_repeated', count(*) FROM (SELECT symbol, trade_date FROM p
 WATCHED_PRICES_SQL = "WITH " + WATCHED_SYMBOLS_CTE + """
 SELECT * FROM prices WHERE symbol IN (SELECT symbol FROM watched)
 """
+
+PRICE_TABLE_REPAIR_SQL = r"""
+SELECT trade_date, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, open, high, low, close, adj_close, volume, load_ts FROM prices
+QUALIFY row_number() OVER (PARTITION BY upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')), trade_date
+  ORDER BY close IS NOT NULL AND CAST(close AS VARCHAR) <> 'nan' DESC, load_ts DESC NULLS LAST, close DESC NULLS LAST, open DESC NULLS LAST,
+           high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) = 1
+"""

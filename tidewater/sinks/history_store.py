@@ -47,10 +47,10 @@ class HistoryStore:
 
     def open_versions(self) -> DataFrame:
         entries = self.entries()
-        return self._read([entries[-1].open_path] if entries else [])
+        return self._read([entries[-1].open_path] if entries else []).where("valid_to is null")
 
     def closed_versions(self) -> DataFrame:
-        return self._read([e.closed_path for e in self.entries()])
+        return self._read([e.closed_path for e in self.entries()]).where("valid_to is not null")
 
     def read(self) -> DataFrame:
         return self.closed_versions().unionByName(self.open_versions())
@@ -60,8 +60,14 @@ class HistoryStore:
         run_folder = f"{self.root}/run-{run_id}-{uuid.uuid4().hex[:12]}"
         newly_closed.write.mode("errorifexists").parquet(f"{run_folder}/closed")
         still_open.write.mode("errorifexists").parquet(f"{run_folder}/open")
-        seq = len(self.entries()) + 1
-        row = (seq, run_id, f"{run_folder}/closed", f"{run_folder}/open", dt.datetime.now().replace(microsecond=0))
+        self._append(run_id, f"{run_folder}/closed", f"{run_folder}/open")
+
+    def adopt(self, path: str) -> None:
+        """Start from a history stored elsewhere: its closed versions stay in their files."""
+        self._append(None, path, path)
+
+    def _append(self, run_id: int | None, closed: str, open_: str) -> None:
+        row = (len(self.entries()) + 1, run_id, closed, open_, dt.datetime.now().replace(microsecond=0))
         self.spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").parquet(self._manifest())
         fields = ["seq", "run_id", "closed_path", "open_path", "written_at"]
         self._entries = self.entries() + [Row(**dict(zip(fields, row)))]

@@ -25,8 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = tempfile.mkdtemp(prefix="tidewater-")    # found again through the context
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
