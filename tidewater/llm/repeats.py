@@ -68,7 +68,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             })
             known = np.flatnonzero(decided)
             if len(known):
-                spread = mix(doc[known].astype(np.uint64) * np.uint64(1 << 20) + within[known].astype(np.uint64))
+                spread = mix(doc[known].astype(np.uint64))      # by document: rows with much in common take little room
                 yield pa.record_batch({
                     "half": pa.array(spread.astype(np.uint32).view(np.int32)),
                     "doc_id": pa.array(doc[known], pa.int64()),
