@@ -28,7 +28,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
     """Half windows of each text, each with the full windows around it that name it.
 
     A full window that several texts of a batch share is sent once, for the smallest doc_id; for the
-    others it is decided here, so a passage in very many texts makes few rows with its key.
+    others it is decided here, so a passage in very many texts makes few rows with its key. Windows that
+    follow each other and have the same key share a row.
     """
     half = (length + 1) // 2
     reach = length - half + 1
@@ -54,28 +55,20 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             decided[order[~again & later]] = True
 
             within = at - np.concatenate([[0], np.cumsum(words.counts)])[words.row[at]]
-            open_ = np.flatnonzero(first & ~decided)
-            new = np.concatenate([[True], (chosen[open_][1:] != chosen[open_][:-1]) | (at[open_][1:] != at[open_][:-1] + 1)])
-            heads = open_[new[:len(open_)]]
-            ends = np.concatenate([np.flatnonzero(new[:len(open_)]), [len(open_)]])
-            yield pa.record_batch({
-                "half": pa.array(small[chosen[heads]].astype(np.uint32).view(np.int32)),
-                "doc_id": pa.array(doc[heads], pa.int64()),
-                "at": pa.array(within[heads], pa.int32()),
-                "fulls": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                  pa.array(key[at[open_]].astype(np.uint32).view(np.int32))),
-                "decided": pa.array(np.zeros(len(heads), bool)),
-            })
-            known = np.flatnonzero(decided)
-            if len(known):
-                spread = mix(doc[known].astype(np.uint64))      # by document: rows with much in common take little room
+            spread = mix(doc.astype(np.uint64))     # decided ones go by document: those have much in common and take little room
+            for named, picked, known in [(small[chosen], first & ~decided, False), (spread, decided, True)]:
+                sent = np.flatnonzero(picked)
+                if not len(sent):
+                    continue
+                new = np.flatnonzero((np.diff(named[sent]) != 0) | (np.diff(at[sent]) != 1)) + 1
+                runs = np.concatenate([[0], new, [len(sent)]])
+                heads = sent[runs[:-1]]
                 yield pa.record_batch({
-                    "half": pa.array(spread.astype(np.uint32).view(np.int32)),
-                    "doc_id": pa.array(doc[known], pa.int64()),
-                    "at": pa.array(within[known], pa.int32()),
-                    "fulls": pa.ListArray.from_arrays(pa.array(np.arange(len(known) + 1), pa.int32()),
-                                                      pa.array(key[at[known]].astype(np.uint32).view(np.int32))),
-                    "decided": pa.array(np.ones(len(known), bool)),
+                    "half": pa.array(named[heads].astype(np.uint32).view(np.int32)),
+                    "doc_id": pa.array(doc[heads], pa.int64()),
+                    "at": pa.array(within[heads], pa.int32()),
+                    "fulls": pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.array(key[at[sent]].astype(np.uint32).view(np.int32))),
+                    "decided": pa.array(np.full(len(heads), known)),
                 })
 
 
