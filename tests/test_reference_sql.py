@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import activity, backtest, feed, forecasting, header_exports, history, nightly, prices, recent_bars, sessions, wide
+from tidewater.plans import activity, backtest, feed, forecasting, header_exports, history, market, nightly, prices, recent_bars, sessions, wide
 
 CASES = [
     (sessions.audit_channel_primary_key, sessions.CHANNEL_PRIMARY_KEY_SQL),
@@ -64,6 +64,10 @@ CASES = [
     (recent_bars.recent_bars_daily_merge, recent_bars.RECENT_BARS_DAILY_MERGE_SQL),
     (recent_bars.recent_bars_load_report, recent_bars.RECENT_BARS_LOAD_REPORT_SQL),
     (recent_bars.recent_bars_gaps, recent_bars.RECENT_BARS_GAPS_SQL),
+    (market.consolidated_prices, market.CONSOLIDATED_PRICES_SQL),
+    (market.price_indicators, market.PRICE_INDICATORS_SQL),
+    (market.watchlist_index, market.WATCHLIST_INDEX_SQL),
+    (activity.session_history_by_day, activity.SESSION_HISTORY_BY_DAY_SQL),
 ]
 
 

@@ -1,13 +1,16 @@
-"""Who is active when: monthly users, how cohorts return, and which channel won them.
+"""Who is active when: monthly users, how cohorts return, which channel won them, and what each day held.
 
-All three start from the session summary: channel rows joined with session times on the session id.
+The first three start from the session summary: channel rows joined with session times on the session id.
+The last one reads the summary's stored history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions import date_literal
+from tidewater.plans.settings import HISTORY_DATE
 from tidewater.sources.tables import read_table
 
 
@@ -65,6 +68,41 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("returns").alias("returning_users"), F.count_if("switches").alias("switching_users"))
 
 
+def held_by_day(versions: DataFrame, until: str) -> DataFrame:
+    """Distinct sessions and users per channel among the versions that hold at the end of each day up to ``until``.
+
+    No version is repeated for every day that it holds. Each session and user of a channel is reduced to
+    one row per day on which versions begin; of these, only the days not covered before count, as one
+    change up and one down. Running sums over the changes then give the numbers of every day.
+    """
+    first = versions.agg(F.to_date(F.min("valid_from"))).first()[0]
+    end = F.date_add(date_literal(until), 1)
+
+    def day(moment: str) -> Column:     # the first day that ends at or after the moment
+        return F.to_date(F.col(moment) - F.expr("interval 1 microsecond"))
+
+    who = F.explode(F.array(F.struct(F.lit("session").alias("kind"), F.col("sessionid").alias("id")),
+                            F.struct(F.lit("user").alias("kind"), F.col("userid").cast("string").alias("id")))).alias("who")
+    channel = F.lower(F.regexp_replace("channel", r"^\s+|\s+$", "")).alias("channel")
+    spans = versions.select(channel, who, F.greatest(day("valid_from"), F.lit(first)).alias("start"),
+                            F.least(F.coalesce(day("valid_to"), end), end).alias("end")) \
+        .where("who.id is not null and start < end").groupBy("channel", "who", "start").agg(F.max("end").alias("end"))
+    earlier = Window.partitionBy("channel", "who").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = spans.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+    change = F.explode(F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("by")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("by"))))
+    changes = fresh.select("channel", "who.kind", change.alias("change")).groupBy("channel", "change.day") \
+        .agg(*[F.sum(F.when(F.col("kind") == kind, F.col("change.by")).otherwise(0)).alias(name) for kind, name in [("session", "sessions"), ("user", "users")]])
+    line = Window.partitionBy("channel").orderBy("day")
+    return changes.select("channel", F.sum("sessions").over(line).alias("sessions"), F.sum("users").over(line).alias("users"),
+                          "day", F.lead("day").over(line).alias("next")).where("sessions > 0") \
+        .select(F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "channel", "sessions", "users")
+
+
+def session_history_by_day(spark: SparkSession, data_dir: str, as_of: str = HISTORY_DATE) -> DataFrame:
+    """The sessions and users per channel that the session summary held at the end of each day up to ``as_of``."""
+    return held_by_day(read_table(spark, data_dir, "session_versions"), as_of)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _SUMMARY = """WITH summary AS (SELECT c.userid, c.sessionid, c.channel, t.ts, CAST(date_trunc('month', t.ts) AS DATE) AS month
@@ -92,3 +130,9 @@ did AS (SELECT userid, count(DISTINCT sessionid) AS sessions, count(DISTINCT CAS
 SELECT channel, count(*) AS users, sum(sessions)::BIGINT AS sessions, count(*) FILTER (WHERE returns) AS returning_users,
        count(*) FILTER (WHERE switches) AS switching_users FROM won JOIN did USING (userid) GROUP BY channel
 """
+
+SESSION_HISTORY_BY_DAY_SQL = r"""
+WITH days AS (SELECT CAST(unnest(generate_series((SELECT min(valid_from)::DATE FROM session_versions)::TIMESTAMP, TIMESTAMP '2026-05-31', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day, lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel, count(DISTINCT sessionid) AS sessions, count(DISTINCT userid) AS users
+FROM days JOIN session_versions ON valid_from <= day + INTERVAL 1 DAY AND (valid_to IS NULL OR valid_to > day + INTERVAL 1 DAY) GROUP BY ALL
+"""

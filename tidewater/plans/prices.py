@@ -115,6 +115,12 @@ def repaired_price_table(spark: SparkSession, data_dir: str, tables: str | None
     return table
 
 
+def replace_price_rows(target: DataFrame, batch: DataFrame, tables: str | None = None) -> DataFrame:
+    """Delete the rows of every (symbol, trade_date) in the batch, insert the batch, and show the new table in one step."""
+    store = job_store(target.sparkSession, "price_rows", tables)
+    return store.replace("prices", maintenance.upsert_delete_insert(target, batch, KEY))
+
+
 # ---------------------------------------------------------------- reference SQL
 # What the jobs above return, as plain SQL over the stored tables (run on DuckDB
 # by the tests). WATCHED_SYMBOLS_CTE expands the watchlists' symbol text.
