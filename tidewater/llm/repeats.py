@@ -3,8 +3,8 @@
 Windows of half the length are matched first. Only those that occur in two documents or more are
 extended to the full length, and only full windows that also start in a document with a smaller
 doc_id are removed. Half windows are chosen by content: every full window names the one with the
-smallest hash inside it, so equal passages name equal half windows, and about a quarter of the
-positions is shuffled instead of all.
+smallest hash inside it, so equal passages name equal half windows, and two of nine positions are
+shuffled instead of all.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
     others it is decided here, so a passage in very many texts makes few rows with its key. Windows that
     follow each other and have the same key share a row.
     """
-    half = (length + 1) // 2
+    half = max(length // 2, 1)
     reach = length - half + 1
     for batch in batches:
         for part in slices(batch):
