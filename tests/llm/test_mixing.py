@@ -1,5 +1,6 @@
 """Source mixes: targets, whole copies and reruns."""
 
+import math
 import random
 from collections import defaultdict
 
@@ -49,3 +50,23 @@ def test_no_rows_and_no_words(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, " ", None, "a")], DOCUMENTS)
     assert {(r.doc_id, r.size, r.taken) for r in mix_sources(docs).collect()} == {(1, 0, 0), (2, 0, 0)}
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rates_solve_the_entropy_problem(spark):
+    """Among documents of one size, the mean number of copies is exp(tilt * size), two at most."""
+    rows = [(k, "w " * size, None, source) for source, base in [("a", 0), ("b", 50000)]
+            for k, size in enumerate([5, 50, 500, 20000] * 500, base) if size < 20000 or k % 100 == 3]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for share in (0.6, 1.5):
+        mixed = mix_sources(docs, (5, 2), share).collect()
+        for base in (0, 50000):
+            own = [r for r in mixed if base <= r.doc_id < base + 50000]
+            low, high = -1.0, 1.0
+            for _ in range(200):        # plain bisection
+                tilt = (low + high) / 2
+                given = sum(r.size * math.exp(min(math.log(2), tilt * r.size)) for r in own)
+                low, high = (tilt, high) if given < own[0].target else (low, tilt)
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+            for size in (5, 50, 500):
+                copies = [r.taken / size for r in own if r.size == size]
+                assert sum(copies) / len(copies) == pytest.approx(min(2, math.exp(tilt * size)), abs=0.1)

@@ -1,9 +1,10 @@
 """Mixing sources to target weights by entropy balancing.
 
-Document rates are the exponentially tilted ones that stay closest to taking every document once
-while each source gives its target number of words. Their dual is convex with one unknown per
-source; Newton steps solve it, each with one distributed sum over the documents. Rates are then
-rounded into whole copies, plus one partial copy per source that makes the total exact.
+Document rates are those that stay closest to taking every document once, by relative entropy, while
+each source gives its target number of words and no document is taken more than twice. They grow or
+fall exponentially with a document's size, so most documents of a source change little and its longest
+ones change most. The dual is convex with one unknown per source; Newton steps solve it with distributed
+sums. Rates are then rounded into whole copies, plus one partial copy per source that makes the total exact.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import stored
@@ -21,8 +22,8 @@ from tidewater.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)     # of the sources in order of their names, repeating
 SHARE = 1.5             # words of the mix for each word of the corpus
-MOST = 2.0              # copies of a source at most
-GROUPS = 4096           # random groups in which the documents of a source are lined up
+MOST = 2.0              # copies of a document at most
+GROUPS = 4096           # parts in which the documents of a source are lined up
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,23 +53,38 @@ def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, share: float =
     return targets
 
 
-def tilts(documents: DataFrame, targets: dict[str | None, float]) -> dict[str | None, float]:
-    """Solve for each source's multiplier m, so that words times exp(m), summed, meet its target.
+def _rate(most: float) -> Column:
+    """Copies of a document by its size and its source's tilt."""
+    return F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size")))
 
-    Newton's method on the dual of the entropy problem: every step sums words and rates over all
-    documents in Spark. Only sums per source reach the driver.
+
+def tilts(counts: DataFrame, sizes: dict[str | None, int], targets: dict[str | None, float], most: float) -> dict[str | None, float]:
+    """Solve for each source's tilt: with it, the rates times the sizes, summed, meet the source's target.
+
+    ``counts`` holds the number of documents per source and size. Newton's method on the dual; each step
+    sums words and their slope in Spark, and only these sums per source reach the driver. A step that
+    leaves the interval known to hold the answer is replaced by the interval's middle.
     """
-    found = {name: 0.0 for name, target in targets.items() if target > 0}
-    for _ in range(60):
-        if not found:
-            break
-        now = documents.sparkSession.createDataFrame(list(found.items()), "name string, tilt double")
-        sums = documents.join(F.broadcast(now), F.col("source").eqNullSafe(F.col("name"))) \
-            .groupBy("name").agg(F.sum(F.col("size") * F.exp("tilt")).alias("words")).collect()
-        steps = {r.name: (targets[r.name] - r.words) / r.words for r in sums}
-        found = {name: found[name] + max(-2.0, min(2.0, step)) for name, step in steps.items()}
-        if max(map(abs, steps.values())) < 1e-10:
-            break
+    found = {name: 0.0 for name in targets}
+    low = {name: min(0.0, math.log(targets[name] / size)) for name, size in sizes.items() if size}
+    high = {name: math.log(most) if targets[name] > sizes[name] else 0.0 for name in low}
+    found |= {name: high[name] for name in low if targets[name] >= most * sizes[name]}      # everything as often as allowed
+    open_ = {name for name in low if targets[name] < most * sizes[name]}
+    rate = _rate(most)
+    words = F.col("size") * F.col("count")
+    while open_:
+        now = counts.sparkSession.createDataFrame([(name, found[name]) for name in open_], "name string, tilt double")
+        sums = counts.join(F.broadcast(now), F.col("source").eqNullSafe(F.col("name"))).groupBy("name") \
+            .agg(F.sum(words * rate).alias("words"), F.sum(F.when(rate < most, words * F.col("size") * rate).otherwise(0.0)).alias("slope")).collect()
+        for name, given, slope in sums:
+            short = targets[name] - given
+            (low if short > 0 else high)[name] = found[name]
+            if abs(short) <= 1e-7 * targets[name] or high[name] - low[name] <= 1e-15:
+                open_.remove(name)
+                continue
+            found[name] += short / slope if slope else math.inf
+            if not low[name] < found[name] < high[name]:
+                found[name] = (low[name] + high[name]) / 2
     return found
 
 
@@ -77,9 +93,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: fl
 
     Takes doc_id (long), text and source. The number of distinct sources must fit the driver: it
     keeps one row of sums for each. Returns per row: doc_id, size (words), source_size, target (both
-    of its source) and taken: a whole number of copies, the same for all documents of a source or
-    one more. The documents with one more are the first in a random order that depends on doc_id
-    only, so reruns agree; the last of them may be taken in part. Null texts have no words, null is a
+    of its source) and taken: a whole number of copies, the document's rate rounded down or up. Up are
+    rounded the documents whose random number, drawn from doc_id, exceeds the rate's fraction least, as many
+    as the source's target asks for, so reruns agree; the last of them may be taken in part. Null texts have no words, null is a
     source of its own, repeated rows are documents of their own, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
@@ -87,26 +103,30 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: fl
     spark = docs.sparkSession
     sizes = {r.source: r.size for r in documents.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, share, most)
-    rates = {name: min(most, math.exp(tilt)) for name, tilt in tilts(documents, targets).items()}
-    plan = []
-    for name, size in sizes.items():
-        copies = math.floor(rates.get(name, 0.0) + 1e-9)
-        plan.append((name, size, targets[name], copies, max(0, round(rates.get(name, 0.0) * size) - copies * size)))
-    plan = spark.createDataFrame(plan, "name string, source_size long, target double, copies int, extra long")
-
-    lined = documents.withColumn("place", F.xxhash64("doc_id", F.lit(6))) \
-        .withColumn("group", F.pmod("place", F.lit(GROUPS)).cast("int"))
-    groups = lined.groupBy("source", "group").agg(F.sum("size").alias("words"))
+    counts = stored(documents.groupBy("source", "size").count(), "size-counts")
+    plan = [(name, size, targets[name], tilt) for name, tilt in tilts(counts, sizes, targets, most).items() for size in [sizes[name]]]
+    plan = spark.createDataFrame(plan, "name string, source_size long, target double, tilt double")
+    of_source = F.col("source").eqNullSafe(F.col("name"))
+    whole = F.floor(_rate(most) + 1e-9)
+    extra = counts.join(F.broadcast(plan), of_source).groupBy("name", "source_size", "target", "tilt") \
+        .agg(F.sum(whole * F.col("size") * F.col("count")).alias("whole")) \
+        .withColumn("extra", F.round(F.col("target") - F.col("whole")).cast("long")).drop("whole")
+
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(1 << 40)) / float(1 << 40)
+    lined = documents.join(F.broadcast(extra), of_source).drop("name").withColumn("copies", whole) \
+        .withColumn("room", F.least("size", F.floor((most - F.col("copies")) * F.col("size")))) \
+        .withColumn("place", drawn - (_rate(most) - F.col("copies"))) \
+        .withColumn("group", F.floor((F.col("place") + 1) * (GROUPS // 2)).cast("int"))
+    groups = lined.groupBy("source", "group").agg(F.sum("room").alias("words"))
     ahead = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select(F.col("source").alias("name"), F.col("group").alias("of"),
                            F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("before"))
     inside = Window.partitionBy("source", "group").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = lined.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))) \
-        .join(groups, F.col("source").eqNullSafe(F.col("name")) & (F.col("group") == F.col("of"))).drop("name", "of")
+    placed = lined.withColumn("inside", F.coalesce(F.sum("room").over(inside), F.lit(0))) \
+        .join(groups, of_source & (F.col("group") == F.col("of")))
     left = F.col("extra") - F.col("before") - F.col("inside")
-    return placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))) \
-        .select("doc_id", "size", "source_size", "target",
-                (F.col("copies") * F.col("size") + F.greatest(F.lit(0), F.least(left, "size"))).cast("long").alias("taken"))
+    return placed.select("doc_id", "size", "source_size", "target",
+                         (F.col("copies") * F.col("size") + F.greatest(F.lit(0), F.least(left, "room"))).cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
