@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewater.functions import iso_text
-from tidewater.operators import quality
+from tidewater.operators import forecast, quality
 from tidewater.sinks import TableStore
-from tidewater.sources import bar_feed, wide_bars
+from tidewater.sources import bar_feed, series_json, wide_bars
 from tidewater.workspace import new_run_folder
 
 D = dt.date
@@ -65,3 +65,25 @@ def test_contract_violations(spark):
     df = spark.createDataFrame([("a", "x" * 65), ("a", None), (None, "y")], "k string, v string")
     got = {r.rule: r.violations for r in quality.contract_violations(df, ["k"], {"v": 64}, ["k"]).collect()}
     assert got == {"k_null": 1, "v_length": 1, "key_repeated": 1}
+    none = quality.contract_violations(df.limit(0), ["k"], {"v": 64}, ["k"]).collect()
+    assert {r.rule: r.violations for r in none} == dict.fromkeys(got, 0)
+
+
+def test_repeated_json_keys_keep_their_last_value_under_the_default_policy(spark):
+    body = """{"Time Series (Daily)": {"2024-01-02": {"4. close": "1"}, "2024-01-03": {"4. close": "5", "4. close": "6"},
+               "2024-01-02": {"4. close": "2"}}}"""    # made up for the test
+    responses = spark.createDataFrame([(1, "AAA", body)], "payload_id long, symbol string, body string")
+    assert spark.conf.get("spark.sql.mapKeyDedupPolicy") == "EXCEPTION"
+    found = series_json.raw_series_rows(responses).select("date_key", "close").collect()
+    assert sorted(map(tuple, found)) == [("2024-01-02", "2"), ("2024-01-03", "6")]
+
+
+def test_longest_lookback_bounds_the_scan(spark, tmp_path):
+    """Prices older than any watchlist looks back are left out before the join."""
+    days = [(D(2020 + k, 1, 2), "AAA", 1.0) for k in range(5)]
+    spark.createDataFrame(days, "trade_date date, symbol string, close double").write.parquet(f"{tmp_path}/prices")
+    lists = spark.createDataFrame([(1, "AAA", 30), (2, "AAA", 400)], "watchlist_id long, symbol string, lookback_days int")
+    found = forecast.training_set(spark.read.parquet(f"{tmp_path}/prices"), lists, "2024-01-10", 0, ["watchlist_id"])
+    assert sorted((r.watchlist_id, r.trade_date.year) for r in found.collect()) == [(1, 2024), (2, 2023), (2, 2024)]
+    scan = found._jdf.queryExecution().executedPlan().toString().split("Join")[-1]
+    assert "trade_date" in scan and "ubquery" in scan

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import date_literal, ntz_literal
-from tidewater.sources.watchlists import DEFAULT_HORIZON_DAYS
 
 DRIFT = "drift"
 LINEAR_TREND = "linear_trend"
@@ -42,14 +41,15 @@ def training_set(
     Repeated price rows stay. Symbols compare as stored in the price table.
     """
     group = group or []
-    joined = prices.where(F.col("close").isNotNull() & F.col("trade_date").isNotNull()).join(
-        symbols.select(*group, "symbol", *(["lookback_days"] if group else [])), "symbol", "inner"
-    )
+    usable = prices.where("close is not null and trade_date is not null")
     if group:
-        start = F.date_sub(date_literal(as_of), F.col("lookback_days"))
+        # The longest lookback of any group bounds the scan; each group's own one decides after the join.
+        days = F.col("lookback_days")
+        usable = usable.where(F.col("trade_date") >= F.date_sub(date_literal(as_of), symbols.agg(F.max(days)).scalar()))
     else:
-        start = F.date_sub(date_literal(as_of), lookback_days)
-    return joined.where(F.col("trade_date") >= start).select(
+        days = F.lit(lookback_days)
+    joined = usable.join(symbols.select(*group, "symbol", *(["lookback_days"] if group else [])), "symbol", "inner")
+    return joined.where(F.col("trade_date") >= F.date_sub(date_literal(as_of), days)).select(
         *group, F.col("symbol").alias("series"), "trade_date", "close"
     )
 
@@ -157,19 +157,6 @@ def forecast_rows(predictions: DataFrame, model_name: str, trained_at) -> DataFr
     )
 
 
-def drift_forecast(
-    prices: DataFrame,
-    symbols: DataFrame,
-    as_of,
-    lookback_days: int,
-    horizon: int = DEFAULT_HORIZON_DAYS,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(forecast rows without trained_at, fit, skipped) for one symbol set."""
-    stats = series_stats(training_set(prices, symbols, as_of, lookback_days))
-    fit = fit_drift(stats)
-    return predict_drift(fit, horizon), fit, skipped_series(stats)
-
-
 def accuracy(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Per (symbol, model_name): compared rows, mean absolute error and mean bias.
 

@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import ntz_literal
-from tidewater.operators.quality import CheckFailed
-from tidewater.operators.relational import count_having
 
 HISTORY_SCHEMA = (
     "userid bigint, sessionid string, channel string, ts timestamp_ntz, "
@@ -36,19 +34,6 @@ def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def run_violation(source: DataFrame, key: str) -> dict | None:
-    """The first reason to reject a run (a null key or a repeated key), or None."""
-    counts = source.agg(
-        F.count_if(F.col(key).isNull()).alias("null_keys"),
-    ).first()
-    if counts.null_keys:
-        return {"check": "not_null", key: None, "rows": counts.null_keys}
-    repeated = count_having(source.where(F.col(key).isNotNull()), [key], 2, "rows").first()
-    if repeated is not None:
-        return {"check": "unique", key: repeated[key], "rows": repeated["rows"]}
-    return None
-
-
 def apply_snapshot_run(
     history: DataFrame,
     source: DataFrame,
@@ -153,12 +138,6 @@ def run_checks(runs: DataFrame, key: str = "sessionid") -> DataFrame:
     )
 
 
-def reject_if_invalid(source: DataFrame, key: str = "sessionid") -> None:
-    violation = run_violation(source, key)
-    if violation is not None:
-        raise CheckFailed(f"snapshot_source_{violation['check']}", violation)
-
-
 def replay_history(runs: DataFrame, hard_deletes: bool = True, key: str = "sessionid") -> DataFrame:
     """The history after applying every accepted run in ``run_id`` order, in one pass.
 

@@ -1,11 +1,8 @@
-"""Data-quality checks. Each returns a DataFrame of violations or a one-row verdict.
-
-``require_empty`` is the thin wrapper that turns a violations frame into an error.
-"""
+"""Data-quality checks. Each returns a DataFrame of violations or a one-row verdict."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.relational import count_by_key, count_having, first_witness
@@ -18,13 +15,6 @@ class CheckFailed(RuntimeError):
         self.witness = witness
 
 
-def require_empty(check: str, violations: DataFrame) -> None:
-    """Raise :class:`CheckFailed` with one witness row when there is any violation."""
-    row = violations.first()
-    if row is not None:
-        raise CheckFailed(check, row.asDict())
-
-
 def primary_key_audit(df: DataFrame, key: str) -> DataFrame:
     """One row: the most frequent key value, its row count and whether it is 1.
 
@@ -58,63 +48,31 @@ def not_null_violations(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def rule_counts(rules: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack one-row count frames into (rule, violations), one row per rule."""
-    frames = [df.select(F.lit(name).alias("rule"), F.col("violations").cast("bigint")) for name, df in rules]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def count_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """One row with the number of rows meeting ``condition``."""
-    return df.agg(F.count_if(condition).alias("violations"))
-
-
-def count_repeated_keys(df: DataFrame, keys: list[str], non_null: bool = True) -> DataFrame:
-    """One row with the number of distinct keys on two or more rows."""
-    if non_null:
-        for k in keys:
-            df = df.where(F.col(k).isNotNull())
-    repeated = count_having(df, keys, 2, "rows")
-    return repeated.agg(F.count(F.lit(1)).alias("violations"))
-
-
-def max_length_violations(df: DataFrame, column: str, limit: int) -> DataFrame:
-    """One row with the number of values longer than ``limit`` characters (nulls pass)."""
-    return count_rows(df, F.coalesce(F.char_length(F.col(column)) > limit, F.lit(False)))
-
-
 def contract_violations(
     df: DataFrame,
     not_null: list[str] = [],
     max_length: dict[str, int] = {},
-    key: list[str] | None = None,
+    key: list[str] = [],
     prefix: str = "",
+    key_rule: str = "key_repeated",
 ) -> DataFrame:
     """Check a table against its declared contract: one row per rule with its count.
 
     Rules are ``<col>_null`` for each required column, ``<col>_length`` for each
-    length limit (characters, nulls pass) and ``key_repeated`` (distinct non-null
-    keys on two or more rows). Parquet tables do not enforce any of these.
+    length limit (characters, nulls pass) and ``key_rule`` (distinct non-null
+    keys on two or more rows). Parquet tables do not enforce any of these. One scan
+    answers all: each task first reduces its rows to one per key.
     """
-    counts = df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"{c}_null") for c in not_null],
-        *[F.count_if(F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))).alias(f"{c}_length")
-          for c, n in max_length.items()],
-    ) if (not_null or max_length) else None
-    rules = []
-    if counts is not None:
-        names = [f"{c}_null" for c in not_null] + [f"{c}_length" for c in max_length]
-        stacked = counts.select(F.inline(F.array(*[
-            F.struct(F.lit(prefix + n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in names
-        ])))
-        rules.append(stacked)
+    broken = {f"{c}_null": F.col(c).isNull() for c in not_null}
+    broken |= {f"{c}_length": F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in max_length.items()}
+    counts = [F.count_if(rule).alias(name) for name, rule in broken.items()]
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in broken]
     if key:
-        rules.append(count_repeated_keys(df, key).select(
-            F.lit(prefix + "key_repeated").alias("rule"), F.col("violations").cast("bigint")))
-    out = rules[0]
-    for frame in rules[1:]:
-        out = out.unionByName(frame)
-    return out
+        whole = F.lit(True)
+        for k in key:
+            whole &= F.col(k).isNotNull()
+        counts.append(F.count("*").alias("_rows"))
+        totals.append(F.count_if(whole & (F.col("_rows") > 1)).alias(key_rule))
+    names = [*broken, *([key_rule] if key else [])]
+    return df.groupBy(*key).agg(*counts).agg(*totals).select(F.inline(F.array(*[
+        F.struct(F.lit(prefix + name).alias("rule"), F.col(name).alias("violations")) for name in names])))

@@ -96,7 +96,7 @@ def per_watchlist_forecasts(spark: SparkSession, data_dir: str, as_of: str = RUN
 def unknown_watchlist_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist symbols with no row at all in the price table."""
     listed = symbols_table(read_table(spark, data_dir, "watchlists"))
-    known = read_table(spark, data_dir, "prices").select("symbol")
+    known = read_table(spark, data_dir, "prices").select("symbol").distinct()
     return relational.anti_join(listed, known, ["symbol"])
 
 

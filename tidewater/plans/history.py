@@ -3,7 +3,8 @@
 ``summary_runs`` holds the full source as each run saw it. Runs apply in
 ``run_id`` order; each accepted run's history is written before the next run
 reads it, which also cuts the lineage so the plan stays small however many runs
-there are. Only the list of run ids and times reaches the driver.
+there are. Several runs are first stored by run, so each reads its own rows only.
+Only the list of run ids and times reaches the driver.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ def build_history(
     incremental = isinstance(store, HistoryStore)
     applied = store.applied_runs() if incremental else set()
     current = None if incremental else store.ensure(name, history.empty_history(spark))
+    runs = runs.select("run_id", "userid", "sessionid", "channel", "ts")
+    if len([run for run in run_list if run.run_id not in applied]) > 1:
+        by_run = new_run_folder(spark, "snapshot-runs")
+        runs.write.partitionBy("run_id").parquet(by_run)
+        runs = spark.read.schema(runs.schema).parquet(by_run)
     for run in run_list:
         if run.run_id in applied:
             report.append({"run_id": run.run_id, "status": "already applied"})

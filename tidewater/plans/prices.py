@@ -62,14 +62,7 @@ def latest_bar_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the price table's required columns and its (symbol, trade_date) key."""
-    p = prices(spark, data_dir)
-    return quality.rule_counts(
-        [
-            ("trade_date_null", quality.count_rows(p, F.col("trade_date").isNull())),
-            ("symbol_null", quality.count_rows(p, F.col("symbol").isNull())),
-            ("key_repeated", quality.count_repeated_keys(p, KEY)),
-        ]
-    )
+    return quality.contract_violations(prices(spark, data_dir), not_null=["trade_date", "symbol"], key=KEY)
 
 
 def watched_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,17 +62,12 @@ def channel_rows_without_session(spark: SparkSession, data_dir: str) -> DataFram
 
 def session_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the raw session tables' declared 64-character limits and keys."""
-    c = channels(spark, data_dir)
-    t = times(spark, data_dir)
-    return quality.rule_counts(
-        [
-            ("user_session_channel.sessionid_length", quality.max_length_violations(c, "sessionid", MAX_TEXT)),
-            ("user_session_channel.channel_length", quality.max_length_violations(c, "channel", MAX_TEXT)),
-            ("session_timestamp.sessionid_length", quality.max_length_violations(t, "sessionid", MAX_TEXT)),
-            ("user_session_channel.sessionid_repeated", quality.count_repeated_keys(c, ["sessionid"])),
-            ("session_timestamp.sessionid_repeated", quality.count_repeated_keys(t, ["sessionid"])),
-        ]
-    )
+    limits = {"sessionid": MAX_TEXT, "channel": MAX_TEXT}
+    of_channels = quality.contract_violations(channels(spark, data_dir), max_length=limits, key=["sessionid"],
+                                              prefix="user_session_channel.", key_rule="sessionid_repeated")
+    of_times = quality.contract_violations(times(spark, data_dir), max_length={"sessionid": MAX_TEXT}, key=["sessionid"],
+                                           prefix="session_timestamp.", key_rule="sessionid_repeated")
+    return of_channels.unionByName(of_times)
 
 
 def session_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,10 +399,6 @@ SELECT 'unique' AS test, sessionid, count(*) AS rows FROM s WHERE sessionid IS N
 GROUP BY sessionid HAVING count(*) > 1
 """
 
-DISTINCT_USERS_PER_CHANNEL_EXACT_SQL = """
-SELECT channel, count(DISTINCT userid) AS users FROM session_channels GROUP BY channel
-"""
-
 
 def cleaned_channels(channel_rows: DataFrame) -> DataFrame:
     """The channel model: rows with a sessionid, columns in order."""

@@ -32,8 +32,8 @@ def long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted close filled from close for tickers whose fetch has none at all."""
-    rows = wide_bars.wide_to_long(wide(spark, data_dir), ["close", "adj_close"])
-    return wide_bars.adj_close_fallback(rows).select("fetch_id", "row_no", "symbol", "close", "adj_close")
+    rows = wide_bars.wide_to_long(wide_bars.adj_close_fallback(wide(spark, data_dir)), ["close", "adj_close"])
+    return rows.select("fetch_id", "row_no", "symbol", "close", "adj_close")
 
 
 def cleaned_batches(spark: SparkSession, data_dir: str) -> DataFrame:

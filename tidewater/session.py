@@ -19,8 +19,6 @@ RECOMMENDED_CONF = {
     # Zone-less timestamps everywhere; the session zone only matters for display.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
-    # JSON responses may repeat a date key; like JSON decoders, the last one wins.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Keyed stream state lives in RocksDB, off the JVM heap; each micro-batch
     # checkpoints only the changed keys.
     "spark.sql.streaming.stateStore.providerClass":
@@ -47,8 +45,3 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def use_last_win_maps(spark: SparkSession) -> None:
-    """Let repeated JSON object keys resolve to the last value instead of failing."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")

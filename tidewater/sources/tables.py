@@ -22,10 +22,8 @@ FORECASTS_SCHEMA = (
     "symbol string, ts date, predicted_close double, model_name string, "
     "trained_at timestamp_ntz, horizon_d int, load_ts timestamp_ntz"
 )
-FINAL_SCHEMA = "symbol string, ts date, close double, source string, model_name string, load_ts timestamp_ntz"
 SESSION_CHANNEL_SCHEMA = "userid bigint, sessionid string, channel string"
 SESSION_TIME_SCHEMA = "sessionid string, ts timestamp_ntz"
-SUMMARY_SCHEMA = "userid bigint, sessionid string, channel string, ts timestamp_ntz"
 
 # Landed tables that the streaming jobs read as files arrive.
 BAR_FEED_SCHEMA = (

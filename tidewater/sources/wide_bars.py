@@ -60,17 +60,20 @@ def wide_to_long(wide: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     return dated.select("fetch_id", "row_no", "trade_date", F.inline(per_ticker))
 
 
-def adj_close_fallback(long_bars: DataFrame, group: list[str] = ["fetch_id", "symbol"]) -> DataFrame:
+def adj_close_fallback(wide: DataFrame) -> DataFrame:
     """Copy close into adj_close for a ticker whose fetch has no adjusted value at all.
 
-    A fetch with at least one adjusted value keeps its nulls. Which (fetch, ticker)
-    pairs have no adjusted value is a partial aggregate (one row per pair), joined
-    back to the rows; a pair with very many rows is never gathered into one task.
+    A fetch with at least one adjusted value keeps its nulls. Adjusted values are counted on the wide
+    rows with a real date, into one row per fetch, which is joined back before the tickers become rows;
+    a fetch with very many rows is never gathered into one task.
     """
-    has_adjusted = long_bars.groupBy(*group).agg((F.count("adj_close") > 0).alias("_has_adj"))
-    joined = long_bars.join(has_adjusted, group, "inner")
-    filled = F.when(F.col("_has_adj"), F.col("adj_close")).otherwise(F.col("close"))
-    return joined.withColumn("adj_close", filled).select(*long_bars.columns)
+    filled = {p: f"{p}_adj_close" for p in ticker_prefixes(wide.columns, ["close", "adj_close"])}
+    if not filled:
+        return wide
+    counts = wide.where(leading_date(F.col("bar_date")).isNotNull()).groupBy("fetch_id") \
+        .agg(*[F.count(nan_to_null(F.col(f"`{c}`").cast("double"))).alias(f"_{p}") for p, c in filled.items()])
+    values = {c: F.when(F.col(f"`_{p}`") > 0, F.col(f"`{c}`")).otherwise(F.col(f"`{p}_close`")) for p, c in filled.items()}
+    return wide.join(counts, "fetch_id").withColumns(values).select(*[f"`{c}`" for c in wide.columns])
 
 
 def clean_wide_batch(wide: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def clean_wide_batch(wide: DataFrame) -> DataFrame:
     rows before null closes drop; then per (fetch_id, symbol, trade_date) the lowest
     ``row_no`` stays and volume is truncated toward zero.
     """
-    long_bars = adj_close_fallback(wide_to_long(wide))
+    long_bars = wide_to_long(adj_close_fallback(wide))
     first_rows = keep_first(long_bars.where(F.col("close").isNotNull()), ["fetch_id", "symbol", "trade_date"],
                             F.col("row_no"))
     return (

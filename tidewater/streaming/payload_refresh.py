@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import decimal_text, leading_date, normalize_symbol, truncated_text
 from tidewater.operators import relational
-from tidewater.session import use_last_win_maps
 from tidewater.sources import series_json
 from tidewater.sources.tables import SERIES_PAYLOADS_SCHEMA, table_path
 from tidewater.streaming.common import BatchLog, run_available, stream_parquet
@@ -36,14 +35,13 @@ def _typed_bars(series):
     entries = F.map_entries(series)
 
     def bar(e):
-        fields = F.transform_keys(e["value"], lambda k, v: F.split_part(k, F.lit(" "), F.lit(2)))
         return F.struct(
             leading_date(e["key"]).alias("date"),
-            decimal_text(fields.getItem("open")).alias("open"),
-            decimal_text(fields.getItem("high")).alias("high"),
-            decimal_text(fields.getItem("low")).alias("low"),
-            decimal_text(fields.getItem("close")).alias("close"),
-            truncated_text(fields.getItem("volume")).alias("volume"),
+            decimal_text(series_json.field_text(e["value"], "open")).alias("open"),
+            decimal_text(series_json.field_text(e["value"], "high")).alias("high"),
+            decimal_text(series_json.field_text(e["value"], "low")).alias("low"),
+            decimal_text(series_json.field_text(e["value"], "close")).alias("close"),
+            truncated_text(series_json.field_text(e["value"], "volume")).alias("volume"),
         )
 
     real = F.filter(entries, lambda e: leading_date(e["key"]).isNotNull() & (F.length(e["key"]) == 10))
@@ -53,7 +51,6 @@ def _typed_bars(series):
 def run_payload_refresh(spark: SparkSession, source_path: str, folder: str,
                         max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Process every landed payload file; return (bar table, quarantined payloads)."""
-    use_last_win_maps(spark)
     winners = BatchLog(spark, f"{folder}/winners")
     quarantine = BatchLog(spark, f"{folder}/quarantine")
     newest = F.struct("requested_at", "payload_id")
