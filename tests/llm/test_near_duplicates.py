@@ -149,3 +149,16 @@ def test_few_vectors_in_many_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, found)) == [(k, 1, k - k % 2, k % 2 == 0) for k in range(40)]
+
+
+def test_many_copies_of_few_vectors(spark):
+    """Copies are counted, not compared: thousands of equal vectors, with near ones and an unrelated one beside them."""
+    kinds = [([1.0, 0.0], 3000), ([1.0, 0.2], 40), ([1.0, 0.5], 2), ([-1.0, 0.0], 5), ([0.0, -1.0], 1)]
+    near = {0: [1], 1: [0, 2], 2: [1], 3: [], 4: []}
+    of = random.Random(11).sample([k for k, (_, n) in enumerate(kinds) for _ in range(n)], 3048)
+    first = {k: of.index(k) for k in near}
+    low = {k: min(first[j] for j in (0, 1, 2)) if k < 3 else first[k] for k in near}
+    found = near_duplicate_vectors(spark.createDataFrame([(i, kinds[k][0], 1) for i, k in enumerate(of)],
+                                                         "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect())) == [
+        (i, kinds[k][1] - 1 + sum(kinds[j][1] for j in near[k]), low[k], low[k] == i) for i, k in enumerate(of)]

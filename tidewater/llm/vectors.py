@@ -4,6 +4,7 @@ Each pass divides the vectors of a label into cells by their signs under a few r
 and compares all vectors of a cell. How often two vectors share a cell depends on the angle between
 them alone, so the number of passes holds however crowded the others lie. Links of all passes are
 united into components; the links of each vector are then counted exactly within its component.
+Equal vectors are merged first and only counted, so copies cost nothing beyond that.
 """
 
 from __future__ import annotations
@@ -113,16 +114,31 @@ def _links(ready: DataFrame, threshold: float, kind: str) -> DataFrame:
     return placed.groupBy(*cell, "low", "high").applyInArrow(compare, "src long, dst long")
 
 
+def _merged(ready: DataFrame) -> DataFrame:
+    """Add ``first``, the smallest vec_id among equal vectors of a label, and ``copies``, their number.
+
+    Two 64-bit hashes stand for a vector, so counting moves no embeddings. Only vectors that come again are
+    joined back, one row for each, and Spark can split the rows of a very common one.
+    """
+    equal = ["label", "size", "hash", "check"]
+    hashed = ready.withColumns({"hash": F.xxhash64("embedding"), "check": F.xxhash64(F.lit("check"), "embedding")})
+    again = hashed.groupBy(*equal).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return hashed.join(again, equal, "left").select(
+        *ready.columns, F.coalesce("first", "vec_id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
 def _count(group: pa.Table, threshold: float) -> pa.Table:
-    """Links of each vector across the two blocks of a group, or within its only block."""
+    """Links of each vector, copies counted, across the two blocks of a group, or within its only block."""
     unit = _rows(group.column("embedding"))
     block = group.column("block").to_numpy()
     near = unit @ unit.T >= threshold
-    if block.min() < block.max():
-        near &= block[:, None] != block[None, :]
+    alone = block.min() == block.max()
+    if alone:
+        np.fill_diagonal(near, True)
     else:
-        np.fill_diagonal(near, False)
-    return pa.table({"vec_id": group.column("vec_id"), "links": near.sum(1).astype(np.int64)})
+        near &= block[:, None] != block[None, :]
+    links = np.where(near, group.column("copies").to_numpy(), 0).sum(1) - int(alone)    # not with itself
+    return pa.table({"first": group.column("vec_id"), "links": links})
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -135,7 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     different length never link. Rows that repeat a vec_id count as one vector. A pair right at
     the threshold is missed once in 10,000 times (MISS), closer ones less often. Vectors that crowd
     around a common direction, and the members of a component, are compared all with all in blocks:
-    time grows with the square of their number, while each task and each result stays small.
+    time grows with the square of their number, while each task and each result stays small. Equal vectors
+    count as one there. An empty table gives no rows.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     usable = F.expr("""vec_id is not null and label is not null and size(embedding) > 0
@@ -144,21 +161,25 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     ready = stored(vectors.where(usable).select("vec_id", "embedding", F.xxhash64("label").alias("label"),
                                                 F.size("embedding").alias("size")).dropDuplicates(["vec_id"]), "vectors")
     kind = vectors.schema["embedding"].dataType.simpleString()
-    found = connected_components(_links(ready, threshold, kind))
+    merged = stored(_merged(ready), "merged")
+    distinct = merged.where("vec_id = first").drop("first")
+    found = connected_components(_links(distinct.drop("copies"), threshold, kind))
 
     sizes = stored(found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
-    members = ready.join(found.join(sizes, "component").withColumnRenamed("node", "vec_id"), "vec_id") \
+    members = distinct.join(found.join(sizes, "component").withColumnRenamed("node", "vec_id"), "vec_id") \
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
-        .select("vec_id", "embedding", "component", "block",
+        .select("vec_id", "embedding", "copies", "component", "block",
                 F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def count(group: pa.Table) -> pa.Table:
         return _count(group, threshold)
 
-    links = stored(members.groupBy("component", "low", "high").applyInArrow(count, "vec_id long, links long")
-                   .groupBy("vec_id").agg(F.sum("links").alias("n_links")), "counts")
-    return vectors.select("vec_id").join(links.join(found.withColumnRenamed("node", "vec_id"), "vec_id"), "vec_id", "left") \
+    links = stored(members.groupBy("component", "low", "high").applyInArrow(count, "first long, links long")
+                   .groupBy("first").agg(F.sum("links").alias("n_links")), "counts")
+    linked = merged.select("vec_id", "first", "copies").join(links.join(found.withColumnRenamed("node", "first"), "first"), "first", "left") \
+        .select("vec_id", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
+    return vectors.select("vec_id").join(linked, "vec_id", "left") \
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"),
                 F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))
