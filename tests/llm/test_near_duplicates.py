@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import components as components_module
 from tidewater.llm import vectors as vectors_module
 from tidewater.llm.components import connected_components
 from tidewater.llm.minhash import near_duplicates
+from tidewater.llm.store import stored
 from tidewater.llm.vectors import near_duplicate_vectors
 
 from .texts import DOCUMENTS, components, odd_rows, sentence, words
@@ -78,6 +80,23 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
+def test_many_links_a_node_become_one(spark, monkeypatch):
+    """A dense group is not carried through every round: its links shrink to one for each node."""
+    sizes = []
+
+    def counted(df, label):
+        table = stored(df, label)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(components_module, "stored", counted)
+    rng = random.Random(13)
+    links = [(k, j) for k in range(1, 400) for j in rng.sample(range(k), min(k, 24))]
+    found = connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
+    assert sorted(map(tuple, found)) == [(k, 0) for k in range(400)]
+    assert max(sizes) == len(links) and sizes[-1] == 399 and sum(sizes) < 2 * len(links)
+
+
 @pytest.mark.parametrize("kind", ["float", "double"])
 def test_vectors_equal_all_pairs(spark, kind):
     rng, rows = np.random.default_rng(8), []

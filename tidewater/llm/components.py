@@ -26,32 +26,31 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every node of ``links`` (src, dst: long) the smallest node it reaches.
 
-    Returns (node, component). Each round passes the smallest label over the links, hands it on to
-    the node that the old label names, and then replaces labels by their labels' labels, so long
-    chains shrink by a factor each round. Joins read written tables, so Spark can split the
+    Returns (node, component). Links point from the larger node to the smaller one. Each round first
+    moves their lower ends to the smallest node linked below these, then links everything below a node
+    to the smallest node there (R. Kiveris et al., "Connected components in MapReduce and beyond", 2014).
+    Links that become equal are merged, so a group with many links a node soon has one for each node, and
+    long chains shrink by a factor each round. Joins read written tables, so Spark can split the
     partition of a node with very many links. Self-links are allowed; no links give no rows.
     """
-    both = stored(links.select("src", "dst").union(links.select("dst", "src")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("src").alias("node"))
-                    .agg(F.least(F.min("dst"), F.col("node")).alias("label")), "labels")
-    total = _total(labels)
-    while total is not None:
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("old"))
-        heard = labels.select("node", "label", F.col("label").alias("old")).union(sent) \
-            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        handed = heard.select("node", "label") \
-            .union(heard.where("label < old").select(F.col("old").alias("node"), "label")) \
-            .groupBy("node").agg(F.min("label").alias("label"))
-        handed = stored(handed, "labels")
-        ahead = handed.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        labels = stored(handed.join(ahead, "label").select("node", F.col("next").alias("label")), "labels")
-        before, total = total, _total(labels)
-        if total == before:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
-def _total(labels: DataFrame):
-    """Sum of all labels: labels only ever fall, so an equal sum means that none changed."""
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    given = stored(links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "links")
+    down = given.where("src <> dst")
+    while not _settled(down):
+        below = _lowest(down).select(F.col("node").alias("dst"), "low")
+        down = stored(down.join(below, "dst", "left").select("src", F.coalesce("low", "dst").alias("dst")).distinct(), "links")
+        lowest = stored(_lowest(down), "lowest")
+        beside = down.join(lowest.withColumnRenamed("node", "src"), "src").where("dst <> low").select("dst", "low")
+        down = stored(lowest.union(beside).distinct().toDF("src", "dst"), "links")
+    return down.union(down.select("dst", "dst")).union(given.where("src = dst")) \
+        .groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
+
+
+def _lowest(down: DataFrame) -> DataFrame:
+    return down.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("low"))
+
+
+def _settled(down: DataFrame) -> bool:
+    """Whether every node has either one link down, to the smallest node of its group, or none."""
+    ends = down.select(F.col("src").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")) \
+        .union(down.select("dst", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").count() == 0
