@@ -1,6 +1,7 @@
 """Token counts and packed sequences against the tokenizers' own results."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -8,7 +9,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tidewater.llm.packing import hilbert_keys, pack_documents
+from tidewater.llm import packing
+from tidewater.llm.packing import WordEncoder, hilbert_keys, pack_documents
 from tidewater.llm.token_counts import token_counts
 
 from .texts import DOCUMENTS, odd_rows
@@ -66,6 +68,31 @@ def test_packing_keeps_every_token_once(spark, rows):
         assert at <= 4096 and at & (at - 1) == 0
 
 
+def test_remembered_strings_give_the_ids_of_whole_texts(monkeypatch):
+    """Letters of many scripts, marks and punctuation in made-up order, with room for few strings."""
+    monkeypatch.setattr(packing, "REMEMBERED", 400)
+    rng = random.Random(12)
+    parts = ["a", "B", "Cat", "'s", "'", "’s", "é", "É", "e\u0301", "ß", "İ", "Σ", "ΟΔΟΣ", "Привет", "한", "\u1112\u1161", "日本", "\u0338", "ﬁ",
+             "1", "²", "_", "-", "...", "!?", "<", "<|", "|>", "<|endoftext|>", " ", " ", "  ", "\n", "\t", "\xa0"]
+    texts = ["".join(rng.choices(parts, k=12)) for _ in range(5000)]
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert len(encoder) < 300
+
+
+def test_common_words_are_encoded_once(monkeypatch):
+    """Rare words push out each other, not the words that come in every text."""
+    monkeypatch.setattr(packing, "REMEMBERED", 400)
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    letters = "abcdefghij"
+    for k in range(2000):
+        encoder.encode("the cat, the Straße! " + "".join(letters[int(d)] for d in str(10_000 + k)))
+    assert len(merged) == 2003
+
+
 def test_packing_repeated_rows_and_no_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")

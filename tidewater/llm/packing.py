@@ -15,6 +15,8 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,11 @@ REMEMBERED = 200_000    # words whose ids a worker keeps: about 60 MB
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-class WordEncoder:
-    """Token ids of texts, remembering the ids of each string between spaces.
+class WordEncoder(dict):
+    """Token ids of strings without white space, worked out when first looked up and then remembered.
 
     For tokenizers that drop white space and mark the end of each word: there the ids of a text are
-    those of its space-separated strings, one after the other.
+    those of its space-separated strings, one after the other. Ids are little-endian integers of ``dtype``.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,52 +50,62 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            suffix = json.load(file)["model"].get("end_of_word_suffix")
-        if not suffix:
-            raise ValueError(f"{path} does not mark the ends of words")
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
+            if not json.load(file)["model"].get("end_of_word_suffix"):
+                raise ValueError(f"{path} does not mark the ends of words")
+        self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.ends_word = np.zeros(self.size, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _Letters(self.tokenizer)
+        self.before: dict[str, bytes] = {}      # what was remembered when strings were last forgotten
+        self.common: dict[str, bytes] = {}      # what was looked up again since then
+
+    def __missing__(self, string: str) -> bytes:
+        ids = self.before.get(string)
+        if ids is None:
+            ids = self._ids(string)
+        else:
+            self.common[string] = ids
+        self[string] = ids
+        return ids
 
-    def _learn(self, strings: set[str]) -> None:
-        """Encode new strings.
+    def _ids(self, string: str) -> bytes:
+        """Ids of a new string.
 
-        Words of ASCII letters pass through everything before the merges unchanged but for case, so they
-        go straight to those; other words of letters go in long runs, which is faster than one by one.
+        Words of letters pass through everything before the merges letter by letter, so they go straight to
+        those. Punctuation after such a word is apart from it.
         """
-        stems = {s: s.rstrip(".,") for s in strings}
-        plain = [w for w in set(stems.values()) if w not in self.known and w.isalpha() and w.lower().isalpha()]
-        tokenize, code = self.tokenizer.model.tokenize, self.dtype.char
-        self.known.update((w, array(code, [t.id for t in tokenize(w.lower())]).tobytes()) for w in plain if w.isascii())
-        plain = [w for w in plain if not w.isascii()]
-        runs = self._encode([" ".join(plain[k:k + 256]) for k in range(0, len(plain), 256)])
-        ids = np.concatenate(runs) if runs else np.zeros(0, self.dtype)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(plain):
-            data, width = ids.tobytes(), self.dtype.itemsize
-            cuts = (np.concatenate([[0], ends]) * width).tolist()
-            self.known.update(zip(plain, (data[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
-        rest = {s[len(stem):] if stem in self.known else s for s, stem in stems.items()}
-        rest = [w for w in rest if w not in self.known]
-        self.known.update(zip(rest, (x.tobytes() for x in self._encode(rest))))
-        for s, stem in stems.items():
-            if s not in self.known:
-                self.known[s] = self.known[stem] + self.known[s[len(stem):]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian integers of ``dtype``."""
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        strings = set().union(*parts)
-        if len(self.known) > REMEMBERED:        # words that come again are the common ones
-            self.known = {"": b""} | {w: self.known[w] for w in strings if w in self.known}
-        self._learn({w for w in strings if w not in self.known})
-        return [b"".join(map(self.known.__getitem__, strings)) for strings in parts]
+        if string.isalpha():
+            if string.isascii():
+                return array(self.dtype.char, [t.id for t in self.merge(string.lower())]).tobytes()
+            if string.lower().isalpha() and is_normalized("NFC", string):
+                return array(self.dtype.char, [t.id for t in self.merge(string.translate(self.letters))]).tobytes()
+        else:
+            stem = string.rstrip(punctuation)
+            if stem != string and stem.isalpha() and stem.lower().isalpha():
+                return self[stem] + self[string[len(stem):]]
+        return np.array(self.tokenizer.encode(string, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text. Strings that do not come again are forgotten first."""
+        if len(self) > REMEMBERED // 2:
+            self.before = dict(self)
+            self.clear()
+            if len(self.common) > REMEMBERED // 4:
+                self.common = {}
+            self.update(self.common)
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+class _Letters(dict):
+    """What each letter, by code point, has become when a tokenizer's merges begin."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __missing__(self, point: int) -> str:
+        letter = self.tokenizer.normalizer.normalize_str(chr(point))
+        self[point] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return self[point]
 
 
 @lru_cache(maxsize=1)
@@ -133,7 +145,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     last = np.array([END_OF_TEXT], encoder.dtype).tobytes()
     for batch in batches:
         for part in slices(batch, limit=2 << 20):
-            data = [ids + last for ids in encoder.encode(part.column("text").fill_null("").to_pylist())]
+            data = [encoder.encode(text) + last for text in part.column("text").fill_null("").to_pylist()]
             lengths = np.array([len(x) for x in data]) // encoder.dtype.itemsize
             ids = np.frombuffer(b"".join(data), encoder.dtype)
             sums = np.add.reduceat(directions[ids], np.cumsum(lengths) - lengths)
