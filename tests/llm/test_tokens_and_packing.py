@@ -93,6 +93,18 @@ def test_common_words_are_encoded_once(monkeypatch):
     assert len(merged) == 2003
 
 
+def test_spellings_of_a_word_are_merged_once():
+    """Capitals and punctuation after a word cost no further merges, and a rare word takes one place."""
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    text = "Cat, cat CAT. Über über! ÜBER ΟΔΟΣ οδος Σ"
+    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(merged) == 5
+    encoder.encode("Harbour.")
+    assert "harbour" in encoder and "Harbour" not in encoder and "Harbour." not in encoder
+
+
 def test_packing_repeated_rows_and_no_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")

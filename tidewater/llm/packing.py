@@ -32,7 +32,7 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 AXES = 3
 AXIS_BITS = 20
-REMEMBERED = 200_000    # words whose ids a worker keeps: about 60 MB
+REMEMBERED = 800_000    # words whose ids a worker keeps: about 200 MB
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -62,7 +62,10 @@ class WordEncoder(dict):
     def __missing__(self, string: str) -> bytes:
         ids = self.before.get(string)
         if ids is None:
+            known = len(self)
             ids = self._ids(string)
+            if len(self) > known:       # a part of it was new and is remembered, which is enough for a rare word
+                return ids
         else:
             self.common[string] = ids
         self[string] = ids
@@ -72,13 +75,15 @@ class WordEncoder(dict):
         """Ids of a new string.
 
         Words of letters pass through everything before the merges letter by letter, so they go straight to
-        those. Punctuation after such a word is apart from it.
+        those, and only in lower case. Punctuation after such a word is apart from it.
         """
         if string.isalpha():
-            if string.isascii():
-                return array(self.dtype.char, [t.id for t in self.merge(string.lower())]).tobytes()
-            if string.lower().isalpha() and is_normalized("NFC", string):
-                return array(self.dtype.char, [t.id for t in self.merge(string.translate(self.letters))]).tobytes()
+            lower = string.lower()
+            if lower.isalpha() and is_normalized("NFC", string):
+                if lower != string and "Σ" not in string:       # the only letter whose lower case depends on its place
+                    return self[lower]
+                letters = string if string.isascii() else string.translate(self.letters)
+                return array(self.dtype.char, [t.id for t in self.merge(letters)]).tobytes()
         else:
             stem = string.rstrip(punctuation)
             if stem != string and stem.isalpha() and stem.lower().isalpha():
